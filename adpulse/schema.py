@@ -83,3 +83,5 @@ DEVICE_ID_COLUMNS = (
 )
 
 AREA_KEYS = ("provincename", "cityname")
+
+NUM_FIELDS_SET = frozenset(NUMERIC_FIELDS)
