@@ -1,0 +1,22 @@
+"""Join helpers: broadcast a side only when its size is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be shipped to every task.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``side`` for broadcast if it has at most ``max_rows`` rows.
+
+    The check is a bounded count (``limit(max_rows + 1)``), so it stops early
+    on a large side. A side over the limit is returned unchanged and the join
+    falls back to a shuffle join, where adaptive execution can still split
+    skewed keys.
+    """
+    if side.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(side)
+    return side
