@@ -86,3 +86,16 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the checkpoint root and read it back.
+
+    Used to cut lineage between the rounds of iterative jobs: the next round
+    plans over a plain scan, and a lost executor never forces a recompute of
+    earlier rounds. One write job, unlike ``checkpoint()`` which computes the
+    data once for the action and once more for the checkpoint file.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
