@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.session import tune
 from adpulse.sources.logs import read_log
 
 
@@ -18,9 +19,12 @@ def table_path(base: str, name: str) -> str:
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read one input table. Also applies the planner settings the queries need."""
+    tune(spark)
     return spark.read.parquet(table_path(base, name))
 
 
 def log(spark: SparkSession, base: str) -> DataFrame:
     """The typed ad log of a folder, in canonical form (no NULLs)."""
+    tune(spark)
     return read_log(spark, table_path(base, "adlog"))

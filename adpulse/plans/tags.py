@@ -181,3 +181,15 @@ def user_profiles_with_business(spark: SparkSession, base: str) -> DataFrame:
     """User profiles whose tags also include business districts of each event's cell."""
     labels = _labels(spark, base)
     return prof.user_profiles(prof.user_tag_counts(_primary_counts(spark, base, True), labels), labels)
+
+
+def _users_sql() -> str:
+    from adpulse.plans.identity import RESOLVE_IDENTITIES_SQL
+    return RESOLVE_IDENTITIES_SQL
+
+
+# Per-user tag counts, users being the merged device-id components.
+USER_TAG_COUNTS_SQL = _user_tags_sql(_users_sql())
+
+TAG_AUDIENCE_SQL = (f"SELECT tag, count(*) AS users, sum(count)::BIGINT AS events "
+                    f"FROM ({USER_TAG_COUNTS_SQL}) GROUP BY tag")

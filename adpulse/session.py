@@ -14,6 +14,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Optimizer settings the log queries need. Constraint propagation derives
+# every implied predicate from each alias; over the wide per-event
+# expressions of this package (85 canonical columns feeding device-id
+# arrays, geohash bit arithmetic and tag arrays) that inference grows
+# combinatorially and can take minutes or exhaust the heap while planning.
+# Turning it off changes no result, only which redundant filters get added.
+PLANNER_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -21,6 +31,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    **PLANNER_CONF,
 }
 
 
@@ -41,6 +52,14 @@ def build_session(master: str | None = None, app_name: str = "adpulse",
     return spark
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``PLANNER_CONF`` to a session (runtime settings only)."""
+    for key, value in PLANNER_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -29,7 +29,7 @@ def test_tag_queries_match_sql(spark, sf_mid, odd_dir):
 def test_user_tags_match_sql(spark, sf_small, odd_dir):
     for base in (sf_small, odd_dir):
         con = duck(base)
-        want = duck_rows(con, tags.user_tags_sql(id_plans.RESOLVE_IDENTITIES_SQL))
+        want = duck_rows(con, tags.USER_TAG_COUNTS_SQL)
         got = spark_rows(tags.user_tag_counts(spark, base))
         assert_same_rows(got, want)
         profiles = tags.user_profiles(spark, base).collect()
