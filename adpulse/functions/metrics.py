@@ -114,3 +114,10 @@ def merge_partials(rules: str) -> list[Column]:
         else:
             out.append(F.sum(name).cast("bigint").alias(name))
     return out
+
+
+def finalize_partials(rules: str) -> list[Column]:
+    """Final metric columns from one already-complete ``metric_partials`` row per group."""
+    order = EXCLUSIVE_METRICS if rules == "exclusive" else INDEPENDENT_METRICS
+    return [((F.col(n) / 1000.0) if n in MONEY_METRICS else F.col(n).cast("bigint")).alias(n)
+            for n in order]
