@@ -24,59 +24,55 @@ INDEPENDENT_METRICS = ("valid_requests", "ad_requests", "bids", "wins",
 MONEY_METRICS = frozenset({"spend", "cost"})
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
+# A qualifying bid and a paid win, as SQL conditions over the canonical log.
+BID_SQL = "(iseffective = 1 AND isbilling = 1 AND isbid = 1 AND adorderid <> 0)"
+WIN_SQL = "(iseffective = 1 AND isbilling = 1 AND iswin = 1)"
 
 
-def is_bid() -> Column:
-    return ((_c("iseffective") == 1) & (_c("isbilling") == 1) & (_c("isbid") == 1)
-            & (_c("adorderid") != 0))
-
-
-def is_win() -> Column:
-    return (_c("iseffective") == 1) & (_c("isbilling") == 1) & (_c("iswin") == 1)
-
-
-def metric_conditions(rules: str) -> dict[str, Column]:
-    """The row condition behind each metric under ``rules``."""
-    request = _c("requestmode") == 1
-    node = _c("processnode")
+def metric_condition_sql(rules: str) -> dict[str, str]:
+    """The row condition behind each metric under ``rules``, as SQL text."""
     common = {
-        "ad_requests": request & (node == 3),
-        "bids": is_bid(),
-        "impressions": (_c("requestmode") == 2) & (_c("iseffective") == 1),
-        "clicks": (_c("requestmode") == 3) & (_c("iseffective") == 1),
+        "ad_requests": "(requestmode = 1 AND processnode = 3)",
+        "bids": BID_SQL,
+        "impressions": "(requestmode = 2 AND iseffective = 1)",
+        "clicks": "(requestmode = 3 AND iseffective = 1)",
     }
     if rules == "exclusive":
-        paid = is_win() & ~is_bid()
-        return {"raw_requests": request & node.isin(1, 2, 3),
-                "valid_requests": request & node.isin(2, 3),
+        paid = f"({WIN_SQL} AND NOT {BID_SQL})"
+        return {"raw_requests": "(requestmode = 1 AND processnode IN (1, 2, 3))",
+                "valid_requests": "(requestmode = 1 AND processnode IN (2, 3))",
                 "wins": paid, "spend": paid, "cost": paid, **common}
     if rules == "independent":
-        paid = is_win()
-        return {"valid_requests": request & (node >= 2),
-                "wins": paid, "spend": paid, "cost": paid, **common}
+        return {"valid_requests": "(requestmode = 1 AND processnode >= 2)",
+                "wins": WIN_SQL, "spend": WIN_SQL, "cost": WIN_SQL, **common}
     raise ValueError(f"unknown rules: {rules!r}")
 
 
+def metric_conditions(rules: str) -> dict[str, Column]:
+    """The row condition behind each metric under ``rules``."""
+    return {k: F.expr(v) for k, v in metric_condition_sql(rules).items()}
+
+
+_PRICE = {"spend": "winprice", "cost": "adpayment"}
+
+
+def _metric_sql(name: str, cond: str, divide: bool) -> str:
+    if name in _PRICE:
+        total = f"sum(CASE WHEN {cond} THEN {_PRICE[name]} ELSE 0.0D END)"
+        return f"{total} / 1000.0D" if divide else total
+    return f"count_if({cond})"
+
+
 def metric_aggregate_map(rules: str, suffix: str = "") -> dict[str, Column]:
     """Metric name -> aggregate column, in the report's column order.
 
     Counts are ``count_if``; money is the sum of the raw price over the
-    qualifying rows, divided by 1000 once at the end.
+    qualifying rows, divided by 1000 once at the end. Each aggregate is
+    given to Spark as SQL text.
     """
-    cond = metric_conditions(rules)
+    cond = metric_condition_sql(rules)
     order = EXCLUSIVE_METRICS if rules == "exclusive" else INDEPENDENT_METRICS
-    out = {}
-    for name in order:
-        if name == "spend":
-            expr = F.sum(F.when(cond[name], _c("winprice")).otherwise(F.lit(0.0))) / 1000.0
-        elif name == "cost":
-            expr = F.sum(F.when(cond[name], _c("adpayment")).otherwise(F.lit(0.0))) / 1000.0
-        else:
-            expr = F.count_if(cond[name])
-        out[name] = expr.alias(name + suffix)
-    return out
+    return {name: F.expr(_metric_sql(name, cond[name], True)).alias(name + suffix) for name in order}
 
 
 def metric_aggregates(rules: str, suffix: str = "") -> list[Column]:
@@ -90,18 +86,9 @@ def metric_partials(rules: str) -> list[Column]:
     Money stays in raw units (not divided) so partial results can be summed
     across groups and batches without rounding twice.
     """
-    cond = metric_conditions(rules)
+    cond = metric_condition_sql(rules)
     order = EXCLUSIVE_METRICS if rules == "exclusive" else INDEPENDENT_METRICS
-    out = []
-    for name in order:
-        if name == "spend":
-            expr = F.sum(F.when(cond[name], _c("winprice")).otherwise(F.lit(0.0)))
-        elif name == "cost":
-            expr = F.sum(F.when(cond[name], _c("adpayment")).otherwise(F.lit(0.0)))
-        else:
-            expr = F.count_if(cond[name])
-        out.append(expr.alias(name))
-    return out
+    return [F.expr(_metric_sql(name, cond[name], False)).alias(name) for name in order]
 
 
 def merge_partials(rules: str) -> list[Column]:

@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     # Materialise the input first: the rounds then plan over two plain
     # columns, however large the expressions that produced the edges were.
     base = materialize(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "cc-input")
-    e = materialize(_oriented(base, "src", "dst"), "cc-edges")
+    e = _oriented(base, "src", "dst")
     rounds = 0
     while True:
         rounds += 1

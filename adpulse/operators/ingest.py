@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse import schema as S
-from adpulse.functions.parsing import double_or_zero, int_or_zero, unreadable
+from adpulse.functions.parsing import DOUBLE_PATTERN, EDGE_CONTROL, INT_PATTERN, unreadable
 
 FIELDS = "fields"
 FIELD_COUNT = "field_count"
@@ -26,14 +26,22 @@ def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn(FIELDS, fields).withColumn(FIELD_COUNT, F.size(F.col(FIELDS)).cast("int"))
 
 
-def _typed_field(name: str, index: int):
-    raw = F.get(F.col(FIELDS), index)
+def _typed_field_sql(name: str, index: int) -> str:
+    """SQL for one typed field of the split line (the rules of ``functions.parsing``)."""
+    raw = f"get({FIELDS}, {index})"
     kind = S.type_name(name)
     if kind == "int":
-        return int_or_zero(raw).alias(name)
+        return (f"coalesce(CASE WHEN {raw} RLIKE '{INT_PATTERN}' THEN try_cast({raw} AS INT) END, 0) "
+                f"AS `{name}`")
     if kind == "double":
-        return double_or_zero(raw).alias(name)
-    return raw.alias(name)
+        trimmed = f"regexp_replace({raw}, '{_sql_escape(EDGE_CONTROL)}', '')"
+        return (f"coalesce(CASE WHEN {trimmed} RLIKE '{_sql_escape(DOUBLE_PATTERN)}' "
+                f"THEN try_cast(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) END, 0.0D) AS `{name}`")
+    return f"{raw} AS `{name}`"
+
+
+def _sql_escape(pattern: str) -> str:
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")
 
 
 def parse_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -43,8 +51,8 @@ def parse_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     front of the log columns.
     """
     split = split_lines(lines, line_col).where(F.col(FIELD_COUNT) >= S.NUM_FIELDS)
-    cols = [F.col(k) for k in keep] + [_typed_field(n, i) for i, n in enumerate(S.LOG_FIELDS)]
-    return split.select(*cols)
+    exprs = [f"`{k}`" for k in keep] + [_typed_field_sql(n, i) for i, n in enumerate(S.LOG_FIELDS)]
+    return split.selectExpr(*exprs)
 
 
 def dropped_lines(lines: DataFrame) -> DataFrame:

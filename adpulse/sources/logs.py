@@ -15,13 +15,17 @@ from pyspark.sql import types as T
 from adpulse import schema as S
 
 
-def _canonical(col: Column, name: str) -> Column:
+def _canonical_sql(source: str | None, name: str, source_type: T.DataType | None) -> str:
+    """SQL for one canonical column: the right type, and '' or 0 for NULL."""
     kind = S.type_name(name)
-    if kind == "int":
-        return F.coalesce(col.try_cast("int"), F.lit(0)).alias(name)
-    if kind == "double":
-        return F.coalesce(col.try_cast("double"), F.lit(0.0)).alias(name)
-    return F.coalesce(col.cast("string"), F.lit("")).alias(name)
+    default = {"int": "0", "double": "0.0D", "string": "''"}[kind]
+    if source is None:
+        value = "NULL"
+    else:
+        ref = f"`{source}`"
+        same = {"int": T.IntegerType, "double": T.DoubleType, "string": T.StringType}[kind]
+        value = ref if isinstance(source_type, same) else f"try_cast({ref} AS {kind.upper()})"
+    return f"coalesce({value}, {default}) AS `{name}`"
 
 
 def normalize_log(log: DataFrame) -> DataFrame:
@@ -30,20 +34,18 @@ def normalize_log(log: DataFrame) -> DataFrame:
     Accepts ``longT`` for ``long``, casts every column to its fixed type,
     turns NULL into '' or 0 and drops columns outside the layout. A column the
     input lacks entirely is filled with '' or 0. Only a projection is added,
-    so column pruning and filters still reach the scan.
+    so column pruning and filters still reach the scan. The projection is
+    handed over as SQL text in one call, which keeps building it cheap.
     """
-    present = set(log.columns)
-    cols = []
+    types = {f.name: f.dataType for f in log.schema.fields}
+    exprs = []
     for name in S.LOG_FIELDS:
-        source = name
-        if name not in present:
-            legacy = [old for old, new in S.LEGACY_NAMES.items() if new == name and old in present]
-            source = legacy[0] if legacy else None
+        source = name if name in types else None
         if source is None:
-            cols.append(_canonical(F.lit(None), name))
-        else:
-            cols.append(_canonical(F.col(f"`{source}`"), name))
-    return log.select(*cols)
+            legacy = [old for old, new in S.LEGACY_NAMES.items() if new == name and old in types]
+            source = legacy[0] if legacy else None
+        exprs.append(_canonical_sql(source, name, types.get(source) if source else None))
+    return log.selectExpr(*exprs)
 
 
 def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -54,16 +56,17 @@ def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     stays ``001`` and an empty value, stored as the default partition, becomes ''.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    found = spark.read.parquet(*paths).schema
-    fields = []
-    for f in found:
+    raw = spark.read.parquet(*paths)
+    fields, retyped = [], False
+    for f in raw.schema.fields:
         name = S.LEGACY_NAMES.get(f.name, f.name)
         dtype = f.dataType
         if name in S.LOG_FIELDS and S.type_name(name) == "string" and not isinstance(dtype, T.StringType):
             # a partition column whose values were inferred as numbers: keep the text
-            dtype = T.StringType()
+            dtype, retyped = T.StringType(), True
         fields.append(T.StructField(f.name, dtype, True))
-    raw = spark.read.schema(T.StructType(fields)).parquet(*paths)
+    if retyped:
+        raw = spark.read.schema(T.StructType(fields)).parquet(*paths)
     return normalize_log(raw)
 
 
