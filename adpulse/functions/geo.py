@@ -52,17 +52,34 @@ def _axis_index(value: Column, lo: float, hi: float, bits: int) -> Column:
     return clamp(fixed)
 
 
+def axis_bits(precision: int = 8) -> tuple[int, int]:
+    """Bits of longitude and of latitude in a geohash of ``precision`` characters."""
+    total = precision * 5
+    return (total + 1) // 2, total // 2
+
+
+def lon_index(long: Column, precision: int = 8) -> Column:
+    """Cell index along the longitude axis."""
+    return _axis_index(long, -180.0, 180.0, axis_bits(precision)[0])
+
+
+def lat_index(lat: Column, precision: int = 8) -> Column:
+    """Cell index along the latitude axis."""
+    return _axis_index(lat, -90.0, 90.0, axis_bits(precision)[1])
+
+
 def geohash(lat: Column, long: Column, precision: int = 8) -> Column:
     """Standard geohash of (lat, long) with ``precision`` characters.
 
     Bits alternate longitude then latitude from the top; each 5 bits pick one
     character of the base-32 alphabet.
     """
-    total = precision * 5
-    lon_bits = (total + 1) // 2
-    lat_bits = total // 2
-    x = _axis_index(long, -180.0, 180.0, lon_bits)
-    y = _axis_index(lat, -90.0, 90.0, lat_bits)
+    return geohash_of_indexes(lon_index(long, precision), lat_index(lat, precision), precision)
+
+
+def geohash_of_indexes(x: Column, y: Column, precision: int = 8) -> Column:
+    """Geohash text from the two axis cell indexes."""
+    lon_bits, lat_bits = axis_bits(precision)
     chars = []
     for c in range(precision):
         idx = F.lit(0).cast("long")

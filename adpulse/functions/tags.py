@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adpulse.functions.geo import decimal_value, geohash, in_box
 from adpulse.functions.parsing import EDGE_CONTROL
 
 # Prefix of a reference tag; no real tag starts with it.
@@ -93,10 +92,16 @@ def app_ref() -> Column:
     return F.array(_tag_if((_c("appname") == "") & (_c("appid") != ""), APP_REF, _c("appid")))
 
 
-def cell_ref(precision: int = 8) -> Column:
-    """Reference to the event's geohash cell, for events inside the bounding box."""
-    cell = geohash(decimal_value(_c("lat")), decimal_value(_c("long")), precision)
-    return F.array(_tag_if(in_box(_c("lat"), _c("long")), CELL_REF, cell))
+CELL_COLUMN = "__cell"
+
+
+def cell_ref() -> Column:
+    """Reference to the event's geohash cell, for events inside the bounding box.
+
+    Reads the ``__cell`` column, which ``operators.geo.with_cell(...,
+    only_in_box=True)`` adds before tagging.
+    """
+    return F.array(_tag_if(_c(CELL_COLUMN).isNotNull(), CELL_REF, _c(CELL_COLUMN)))
 
 
 TAGGERS = {

@@ -23,10 +23,29 @@ def log_points(log: DataFrame) -> DataFrame:
             .groupBy("lat", "long").agg(F.count(F.lit(1)).alias("events")))
 
 
+def with_cell(df: DataFrame, precision: int = 8, out: str = "geohash", only_in_box: bool = False) -> DataFrame:
+    """Add the geohash cell of each row's (lat, long) strings (NULL when not decimal).
+
+    The work is staged in three projections (decimal values, axis indexes,
+    text) so each intermediate is computed once per row rather than inlined
+    into every bit of the hash. With ``only_in_box`` rows outside the box get NULL.
+    """
+    tmp = ["__lat", "__long", "__x", "__y"]
+    staged = (df.withColumn("__lat", geo.decimal_value(F.col("lat")))
+              .withColumn("__long", geo.decimal_value(F.col("long"))))
+    staged = (staged.withColumn("__x", geo.lon_index(F.col("__long"), precision))
+              .withColumn("__y", geo.lat_index(F.col("__lat"), precision)))
+    cell = geo.geohash_of_indexes(F.col("__x"), F.col("__y"), precision)
+    if only_in_box:
+        la, lo = F.col("__lat"), F.col("__long")
+        box = (la > geo.LAT_MIN) & (la < geo.LAT_MAX) & (lo > geo.LONG_MIN) & (lo < geo.LONG_MAX)
+        cell = F.when(box, cell)
+    return staged.withColumn(out, F.when(F.col("__x").isNotNull() & F.col("__y").isNotNull(), cell)).drop(*tmp)
+
+
 def with_geohash(points: DataFrame, precision: int = 8, out: str = "geohash") -> DataFrame:
     """Add the geohash cell of each point's numeric (lat, long)."""
-    return points.withColumn(out, geo.geohash(geo.decimal_value(F.col("lat")),
-                                              geo.decimal_value(F.col("long")), precision))
+    return with_cell(points, precision, out)
 
 
 def with_business(responses: DataFrame, nested_pois: bool = False) -> DataFrame:

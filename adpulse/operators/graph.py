@@ -40,10 +40,10 @@ def _large_star(e: DataFrame) -> DataFrame:
             .unionByName(e.select(F.col("u").alias("n"), F.col("v").alias("nb"))))
     mins = both.groupBy("n").agg(F.min("nb").alias("m"))
     mins = mins.select("n", F.least(F.col("n"), F.col("m")).alias("m"))
+    # repeats are left for the small-star step, whose final distinct removes them
     return (both.where(F.col("nb") > F.col("n"))
             .join(mins, "n")
-            .select(F.col("nb").alias("v"), F.col("m").alias("u"))
-            .distinct())
+            .select(F.col("nb").alias("v"), F.col("m").alias("u")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
@@ -56,12 +56,16 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 def _is_star_forest(e: DataFrame) -> bool:
     """True when every component is a star around its smallest vertex."""
-    per_leaf = e.groupBy("v").agg(F.min("u").alias("lo"), F.max("u").alias("hi"))
-    split_leaf = per_leaf.where(F.col("lo") != F.col("hi")).select(F.lit(1).alias("x"))
-    centre_is_leaf = (e.select("u").distinct()
-                      .join(per_leaf.select(F.col("v").alias("u")), "u", "left_semi")
-                      .select(F.lit(1).alias("x")))
-    return split_leaf.unionByName(centre_is_leaf).isEmpty()
+    # One aggregate per vertex: its smaller neighbours (as a leaf) and whether
+    # it is also somebody's smaller neighbour (a centre).
+    roles = (e.select(F.col("v").alias("x"), F.col("u").alias("partner"), F.lit(False).alias("centre"))
+             .unionByName(e.select(F.col("u").alias("x"), F.lit(None).cast(e.schema["u"].dataType).alias("partner"),
+                                   F.lit(True).alias("centre"))))
+    per_vertex = roles.groupBy("x").agg(F.min("partner").alias("lo"), F.max("partner").alias("hi"),
+                                        F.max(F.col("centre").cast("int")).alias("centre"))
+    leaf = F.col("lo").isNotNull()
+    bad = per_vertex.where(leaf & ((F.col("lo") != F.col("hi")) | (F.col("centre") == 1)))
+    return bad.isEmpty()
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,

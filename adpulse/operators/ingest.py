@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse import schema as S
-from adpulse.functions.parsing import DOUBLE_PATTERN, EDGE_CONTROL, INT_PATTERN, unreadable
+from adpulse.functions.parsing import DOUBLE_PATTERN, EDGE_CONTROL, INT_PATTERN
 
 FIELDS = "fields"
 FIELD_COUNT = "field_count"
@@ -40,6 +40,18 @@ def _typed_field_sql(name: str, index: int) -> str:
     return f"{raw} AS `{name}`"
 
 
+def _unreadable_sql(name: str, index: int) -> str:
+    """SQL: the field is non-empty but not a valid number of its column's type."""
+    raw = f"get({FIELDS}, {index})"
+    if S.type_name(name) == "int":
+        ok = f"({raw} RLIKE '{INT_PATTERN}' AND try_cast({raw} AS INT) IS NOT NULL)"
+    else:
+        trimmed = f"regexp_replace({raw}, '{_sql_escape(EDGE_CONTROL)}', '')"
+        ok = (f"({trimmed} RLIKE '{_sql_escape(DOUBLE_PATTERN)}' AND "
+              f"try_cast(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) IS NOT NULL)")
+    return f"({raw} <> '' AND NOT {ok})"
+
+
 def _sql_escape(pattern: str) -> str:
     return pattern.replace("\\", "\\\\").replace("'", "\\'")
 
@@ -80,11 +92,8 @@ def parse_errors(lines: DataFrame) -> DataFrame:
     single result row is then turned into one row per column.
     """
     kept = split_lines(lines).where(F.col(FIELD_COUNT) >= S.NUM_FIELDS)
-    counts = []
-    for index, name in enumerate(S.LOG_FIELDS):
-        if name in S.NUM_FIELDS_SET:
-            counts.append(F.count_if(unreadable(F.get(F.col(FIELDS), index), S.type_name(name)))
-                          .alias(f"bad_{name}"))
+    counts = [F.expr(f"count_if({_unreadable_sql(name, index)})").alias(f"bad_{name}")
+              for index, name in enumerate(S.LOG_FIELDS) if name in S.NUM_FIELDS_SET]
     totals = kept.agg(*counts)
     entries = [F.struct(F.lit(name).alias("column"), F.lit(index).alias("position"),
                         F.lit(S.type_name(name)).alias("type"),

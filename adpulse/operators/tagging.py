@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import has_device_id
-from adpulse.functions.tags import APP_REF, CELL_REF, PROFILE_TAGGERS, REF, event_tags
+from adpulse.functions.tags import APP_REF, CELL_COLUMN, CELL_REF, PROFILE_TAGGERS, REF, event_tags
+from adpulse.operators.geo import with_cell
 from adpulse.operators.joins import broadcast_if_small
 
 
@@ -56,7 +57,10 @@ def tag_counts(log: DataFrame, keys: Sequence[str] = (), taggers: Sequence[str]
     references into business-district tags. Returns ``*keys, tag, count``.
     """
     keys = list(keys)
-    exploded = (log.where(has_device_id())
+    rows = log.where(has_device_id())
+    if "business" in taggers:
+        rows = with_cell(rows, out=CELL_COLUMN, only_in_box=True)
+    exploded = (rows
                 .select(*keys, F.explode(event_tags(taggers)).alias("tag")))
     counted = exploded.groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n"))
     resolution = resolution_table(names, stop, cells)
