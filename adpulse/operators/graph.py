@@ -35,15 +35,17 @@ def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
 
 
 def _large_star(e: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the smallest node of its closed neighbourhood."""
-    both = (e.select(F.col("v").alias("n"), F.col("u").alias("nb"))
-            .unionByName(e.select(F.col("u").alias("n"), F.col("v").alias("nb"))))
-    mins = both.groupBy("n").agg(F.min("nb").alias("m"))
-    mins = mins.select("n", F.least(F.col("n"), F.col("m")).alias("m"))
+    """Link every larger neighbour of a node to the smallest node of its closed neighbourhood.
+
+    With edges stored as (v, u), v > u, the larger neighbours of ``u`` are
+    exactly the ``v`` of its edges, and the smallest node around ``u`` is the
+    least ``u'`` of the edges (u, u') it has as the larger end, or ``u``
+    itself. So every edge (v, u) becomes (v, m(u)).
+    """
+    mins = e.groupBy("v").agg(F.min("u").alias("m")).withColumnRenamed("v", "n")
+    joined = e.join(mins, e["u"] == mins["n"], "left")
     # repeats are left for the small-star step, whose final distinct removes them
-    return (both.where(F.col("nb") > F.col("n"))
-            .join(mins, "n")
-            .select(F.col("nb").alias("v"), F.col("m").alias("u")))
+    return joined.select(e["v"].alias("v"), F.coalesce(mins["m"], e["u"]).alias("u"))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
