@@ -87,9 +87,15 @@ def keyword_tags() -> Column:
     return F.transform(F.array_distinct(kept), lambda w: F.concat(F.lit("K"), w))
 
 
-def app_ref() -> Column:
-    """Reference to the dictionary name of the event's app, for events without a name."""
-    return F.array(_tag_if((_c("appname") == "") & (_c("appid") != ""), APP_REF, _c("appid")))
+def app_ref(include_named: bool = False) -> Column:
+    """Reference to the dictionary name of the event's app, for events without a name.
+
+    With ``include_named`` an event that has a name is tagged ``APP`` + that name.
+    """
+    ref = _tag_if((_c("appname") == "") & (_c("appid") != ""), APP_REF, _c("appid"))
+    if include_named:
+        ref = F.when(_c("appname") != "", F.concat(F.lit("APP"), _c("appname"))).otherwise(ref)
+    return F.array(ref)
 
 
 CELL_COLUMN = "__cell"
@@ -108,6 +114,7 @@ TAGGERS = {
     "ad_slot": ad_slot_tags,
     "channel": channel_tags,
     "app": app_ref,
+    "app_named": lambda: app_ref(include_named=True),
     "device": device_tags,
     "area": area_tags,
     "keyword": keyword_tags,

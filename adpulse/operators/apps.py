@@ -25,6 +25,21 @@ def _lookup_id() -> Column:
     return F.when(F.col("appname") == "", F.col("appid"))
 
 
+def resolve_app_name(log: DataFrame, names: DataFrame, default: str | None = "unknown") -> DataFrame:
+    """Fill an empty ``appname`` from the dictionary, row by row.
+
+    Rows with a name keep it; others take the mapped name of their
+    ``appid``, else ``default``. The dictionary is broadcast only when its
+    size is proven small; otherwise the join shuffles (and adaptive
+    execution splits a hot app id).
+    """
+    lookup = broadcast_if_small(names.select(F.col("appid").alias("__id"), F.col("appname").alias("__mapped")))
+    joined = log.join(lookup, log["appid"] == lookup["__id"], "left")
+    name = F.when(F.col("appname") != "", F.col("appname")).otherwise(
+        F.coalesce(F.col("__mapped"), F.lit(default).cast("string")))
+    return joined.withColumn("appname", name).drop("__id", "__mapped")
+
+
 def app_report(log: DataFrame, names: DataFrame, default: str | None = "unknown",
                rules: str = "exclusive") -> DataFrame:
     """Funnel metrics per resolved app name; apps sharing a name merge.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions import geo, jsonp
+from adpulse.operators.joins import broadcast_if_small
 
 
 def log_points(log: DataFrame) -> DataFrame:
@@ -48,6 +49,21 @@ def with_geohash(points: DataFrame, precision: int = 8, out: str = "geohash") ->
     return with_cell(points, precision, out)
 
 
+def with_districts(log: DataFrame, cells: DataFrame, precision: int = 8) -> DataFrame:
+    """Attach the business districts of each event's geohash cell (NULL when none).
+
+    ``cells`` is ``key, value`` (a store snapshot) or ``geohash, business``.
+    Adds ``geohash`` (in-box events only) and ``districts``, the distinct
+    non-empty comma-separated pieces of the cell's value.
+    """
+    if "key" in cells.columns:
+        cells = cells.select(F.col("key").alias("geohash"), F.col("value").alias("business"))
+    pieces = F.array_distinct(F.filter(F.split(F.col("business"), ",", -1), lambda p: p != ""))
+    lookup = broadcast_if_small(cells.select("geohash", pieces.alias("districts")))
+    located = with_cell(log, precision, "geohash", only_in_box=True)
+    return located.join(lookup, "geohash", "left")
+
+
 def with_business(responses: DataFrame, nested_pois: bool = False) -> DataFrame:
     """Add ``business`` (NULL when the answer has none) to each geocoder response."""
     return responses.withColumn("business", jsonp.business_text(F.col("status"), F.col("body"), nested_pois))

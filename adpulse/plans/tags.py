@@ -193,3 +193,27 @@ USER_TAG_COUNTS_SQL = _user_tags_sql(_users_sql())
 
 TAG_AUDIENCE_SQL = (f"SELECT tag, count(*) AS users, sum(count)::BIGINT AS events "
                     f"FROM ({USER_TAG_COUNTS_SQL}) GROUP BY tag")
+
+
+# ---- jobs ----------------------------------------------------------------
+
+def user_profiles_job(spark: SparkSession, log_path: str, dict_path: str, stop_path: str, out_path: str,
+                      store_path: str | None = None, fmt: str = "json", mode: str = "errorifexists") -> None:
+    """Profiles path to path: typed log + dictionary file + stop-word file -> one record per user.
+
+    ``dict_path`` and ``stop_path`` are the raw text files; with
+    ``store_path`` (a key-value snapshot table) business-district tags are
+    added from each event's geohash cell. Ids and tags are written sorted.
+    """
+    from adpulse.sources import sinks
+    from adpulse.sources.logs import read_log
+    log = read_log(spark, log_path)
+    names = dictionaries.read_app_dict(spark, dict_path)
+    stop = dictionaries.read_stopwords(spark, stop_path)
+    cells = dictionaries.kv_pairs(spark.read.parquet(store_path)) if store_path else None
+    taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
+    labels = identity.resolve_identities(identity.identified_events(log, keep=()))
+    counts = tag_counts(log.withColumn("primary_id", F.get(device_ids(), 0)), ["primary_id"], taggers,
+                        names=names, stop=stop, cells=cells)
+    profiles = prof.user_profiles(prof.user_tag_counts(counts, labels), labels)
+    sinks.write_profiles(profiles, out_path, fmt=fmt, mode=mode)

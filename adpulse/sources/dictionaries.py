@@ -36,3 +36,20 @@ def stop_words(lines: DataFrame, word_col: str = "word") -> DataFrame:
 def kv_pairs(snapshot: DataFrame) -> DataFrame:
     """The key-value store snapshot as ``key, value``."""
     return snapshot.select("key", "value")
+
+
+def read_app_dict(spark, path, key_index: int = 4, name_index: int = 1) -> DataFrame:
+    """Read a tab-separated app dictionary file (or folder) into ``appid, appname``.
+
+    Line numbers decide which listing of a repeated id wins (the last one);
+    files are ordered by path.
+    """
+    from adpulse.sources.logs import read_text_lines
+    lines = read_text_lines(spark, path)
+    ordered = lines.select("line", F.struct("file_name", "line_no").alias("line_no"))
+    return parse_app_dict(ordered, key_index, name_index)
+
+
+def read_stopwords(spark, path) -> DataFrame:
+    """Read a stop-word file: each whole line, untrimmed, is one word."""
+    return stop_words(spark.read.text(path).select(F.col("value").alias("word")))

@@ -104,3 +104,37 @@ def test_profiles_json_sorted(spark, tmp_out):
     lines = [line for f in part_files(out) for line in open(f).read().splitlines() if line]
     line = json.loads(lines[0])
     assert line["ids"] == ["A", "B"] and list(line["tags"]) == ["a", "z"]
+
+
+def test_profiles_job_from_text_files(spark, sf_small, tmp_out):
+    from adpulse.plans import tags
+    dict_file = os.path.join(tmp_out, "apps.tsv")
+    stop_file = os.path.join(tmp_out, "stop.txt")
+    lines = spark.read.parquet(os.path.join(sf_small, "app_dict_lines.parquet")).orderBy("line_no").collect()
+    with open(dict_file, "w") as fh:
+        fh.write("\n".join(r.line for r in lines) + "\n")
+    words = spark.read.parquet(os.path.join(sf_small, "stopword_lines.parquet")).orderBy("line_no").collect()
+    with open(stop_file, "w") as fh:
+        fh.write("\n".join(r.word for r in words) + "\n")
+    out = os.path.join(tmp_out, "profiles")
+    tags.user_profiles_job(spark, os.path.join(sf_small, "adlog.parquet"), dict_file, stop_file, out)
+    records = [json.loads(line) for f in part_files(out) for line in open(f).read().splitlines() if line]
+    want = tags.user_profiles(spark, sf_small)
+    got = {(r["user_key"], tuple(r["ids"]), tuple(sorted(r["tags"].items()))) for r in records}
+    assert all(list(r["tags"]) == sorted(r["tags"]) for r in records)
+    exp = {(r.user_key, tuple(r.ids), tuple(sorted(r.tags.items()))) for r in want.collect()}
+    assert got == exp
+
+
+def test_row_level_lookups(spark):
+    from adpulse.operators.apps import resolve_app_name
+    from adpulse.operators.geo import with_districts
+    log = normalize_log(spark.createDataFrame(
+        [("1", "a1", "", "39.90", "116.38"), ("2", "a9", "", "abc", "1"), ("3", "a1", "Own", "39.90", "116.38")],
+        "sessionid string, appid string, appname string, lat string, long string"))
+    names = spark.createDataFrame([("a1", "Reader")], "appid string, appname string")
+    got = {r.sessionid: r.appname for r in resolve_app_name(log, names).collect()}
+    assert got == {"1": "Reader", "2": "unknown", "3": "Own"}
+    cells = spark.createDataFrame([("wx4fbr96", "A,B,,A")], "key string, value string")
+    placed = {r.sessionid: (r.geohash, r.districts) for r in with_districts(log, cells).collect()}
+    assert placed == {"1": ("wx4fbr96", ["A", "B"]), "2": (None, None), "3": ("wx4fbr96", ["A", "B"])}
