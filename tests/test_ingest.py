@@ -92,3 +92,28 @@ def test_partitioned_round_trip(spark, tmp_out):
     assert got == sorted((v, v) for v in values)
     pruned = back.where(F.col("provincename") == "001")
     assert pruned.count() == 1
+
+
+def test_legacy_longitude_and_nulls(spark, tmp_out):
+    path = os.path.join(tmp_out, "legacy")
+    df = spark.createDataFrame([("s1", "116.4", None, None), ("s2", None, "P", 3)],
+                               "sessionid string, longT string, provincename string, requestmode int")
+    df.write.parquet(path)
+    back = read_log(spark, path)
+    assert back.columns == list(S.LOG_FIELDS)
+    rows = {r.sessionid: (r.long, r.provincename, r.requestmode, r.adprice) for r in back.collect()}
+    assert rows == {"s1": ("116.4", "", 0, 0.0), "s2": ("", "P", 3, 0.0)}
+    assert dict(back.dtypes)["adprice"] == "double" and dict(back.dtypes)["requestmode"] == "int"
+
+
+def test_scan_reads_only_used_columns(spark, sf_small):
+    plan = ingest.area_funnel_from_lines(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    from adpulse.plans import reports
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    try:
+        plan = reports.area_funnel_exclusive(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
+    assert "keywords" not in schema and "provincename" in schema and schema.count(":") == 11
