@@ -1,10 +1,12 @@
 """User profiles kept current as ad log files arrive.
 
-State, written per micro-batch as versioned snapshots:
+State, written per micro-batch under ``<state>/<table>/batch=<id>``:
 
-* ``labels``: every device id seen so far with its user key;
-* ``counts``: tag counts per primary id over all rows so far;
-* ``profiles``: one row per user (sorted ids, tag -> count map).
+* ``labels``: every device id seen so far with its user key (a snapshot);
+* ``counts``: the batch's tag counts per primary id (a delta; the current
+  counts are the sum over batches);
+* ``profiles``: one row per user (sorted ids, tag -> count map), a snapshot
+  in which only the users the batch touched are rebuilt.
 
 A batch only re-runs the component search on the part of the id graph it
 touches: the new events' edges plus the old users that share an id with
@@ -30,11 +32,17 @@ from adpulse.sources.logs import normalize_log
 from adpulse.streaming.snapshots import read_latest, read_snapshot, write_snapshot
 
 
-def _merge_labels(previous: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Labels after adding ``events``: components recomputed only where the new edges reach."""
+def _merge_labels(previous: DataFrame | None, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Labels after adding ``events``, recomputing components only where the new edges reach.
+
+    Returns ``(labels, local, gone)``: the full id -> user table, the part
+    that was recomputed (every id of every user the batch touched), and the
+    user keys those users had before (None on the first batch).
+    """
     new_edges = identity.identity_edges(events)
     if previous is None:
-        return connected_components(new_edges).select("id", F.col("component").alias("user_key"))
+        labels = connected_components(new_edges).select("id", F.col("component").alias("user_key"))
+        return labels, labels, None
     touched_ids = new_edges.select(F.col("dst").alias("id")).distinct()
     touched_users = previous.join(touched_ids, "id", "left_semi").select("user_key").distinct()
     old_members = previous.join(touched_users, "user_key", "left_semi")
@@ -42,39 +50,56 @@ def _merge_labels(previous: DataFrame | None, events: DataFrame) -> DataFrame:
     local = connected_components(new_edges.unionByName(stars)).select(
         "id", F.col("component").alias("user_key"))
     kept = previous.join(local.select("id"), "id", "left_anti")
-    return kept.unionByName(local)
+    return kept.unionByName(local), local, touched_users
 
 
-def _merge_counts(previous: DataFrame | None, batch_counts: DataFrame) -> DataFrame:
-    if previous is None:
-        return batch_counts
-    return (previous.unionByName(batch_counts)
+def _counts_for(spark: SparkSession, root: str, batch_id: int, ids: DataFrame) -> DataFrame:
+    """Tag counts per primary id over all batches so far, for the given ids only.
+
+    Counts are stored as one delta table per batch; batches up to
+    ``batch_id`` are read and the rows of other ids are skipped before the sum.
+    """
+    deltas = spark.read.parquet(f"{root}/counts").where(F.col("batch") <= batch_id)
+    wanted = ids.select(F.col("id").alias("primary_id"))
+    return (deltas.join(wanted, "primary_id", "left_semi")
             .groupBy("primary_id", "tag").agg(F.sum("count").cast("bigint").alias("count")))
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFrame,
                   stop: DataFrame, cells: DataFrame | None = None) -> None:
-    """Fold one batch of typed log rows into the stored labels, counts and profiles."""
+    """Fold one batch of typed log rows into the stored labels, counts and profiles.
+
+    Writes, for this batch id: the new labels snapshot, the batch's tag-count
+    delta, and the profiles snapshot, in which only the users the batch
+    touched are rebuilt; every other user's row is carried over unchanged.
+    """
     spark = batch.sparkSession
     root = state_dir.rstrip("/")
     log = normalize_log(batch)
-    prev_labels = read_snapshot(spark, f"{root}/labels", batch_id - 1) if batch_id > 0 else None
-    prev_counts = read_snapshot(spark, f"{root}/counts", batch_id - 1) if batch_id > 0 else None
+    prev_labels = prev_profiles = None
+    if batch_id > 0:
+        prev_labels = read_snapshot(spark, f"{root}/labels", batch_id - 1)
+        prev_profiles = read_snapshot(spark, f"{root}/profiles", batch_id - 1)
     if prev_labels is not None:
         prev_labels = prev_labels.select("id", "user_key")
-    if prev_counts is not None:
-        prev_counts = prev_counts.select("primary_id", "tag", "count")
-    events = identity.identified_events(log, keep=())
-    labels = _merge_labels(prev_labels, events)
-    write_snapshot(labels, f"{root}/labels", batch_id)
-    labels = read_snapshot(spark, f"{root}/labels", batch_id)
+
     taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
     keyed = log.withColumn("primary_id", F.get(device_ids(), 0))
-    batch_counts = tag_counts(keyed, ["primary_id"], taggers, names=names, stop=stop, cells=cells)
-    write_snapshot(_merge_counts(prev_counts, batch_counts), f"{root}/counts", batch_id)
-    counts = read_snapshot(spark, f"{root}/counts", batch_id)
-    profiles = prof.user_profiles(prof.user_tag_counts(counts, labels), labels)
-    write_snapshot(profiles, f"{root}/profiles", batch_id)
+    delta = tag_counts(keyed, ["primary_id"], taggers, names=names, stop=stop, cells=cells)
+    write_snapshot(delta, f"{root}/counts", batch_id)
+
+    events = identity.identified_events(log, keep=())
+    labels, local, gone = _merge_labels(prev_labels, events)
+    write_snapshot(labels, f"{root}/labels", batch_id)
+    local = read_snapshot(spark, f"{root}/labels", batch_id).join(local.select("id"), "id", "left_semi")
+
+    counts = _counts_for(spark, root, batch_id, local)
+    rebuilt = prof.user_profiles(prof.user_tag_counts(counts, local), local)
+    if prev_profiles is not None and gone is not None:
+        stale = gone.unionByName(local.select("user_key")).distinct()
+        kept = prev_profiles.select("user_key", "ids", "tags").join(stale, "user_key", "left_anti")
+        rebuilt = kept.unionByName(rebuilt)
+    write_snapshot(rebuilt, f"{root}/profiles", batch_id)
 
 
 def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
