@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import materialize
+from adpulse.session import materialize, tune
 
 
 class ComponentsDidNotConverge(RuntimeError):
@@ -80,6 +80,7 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     vertices that may have no edge; every edge endpoint is a vertex too.
     Returns ``id, component``.
     """
+    tune(edges.sparkSession)
     # Materialise the input first: the rounds then plan over two plain
     # columns, however large the expressions that produced the edges were.
     base = materialize(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "cc-input")

@@ -21,6 +21,7 @@ from adpulse.functions.ids import has_device_id
 from adpulse.functions.tags import APP_REF, CELL_COLUMN, CELL_REF, PROFILE_TAGGERS, REF, event_tags
 from adpulse.operators.geo import with_cell
 from adpulse.operators.joins import broadcast_if_small
+from adpulse.session import tune
 
 
 def resolution_table(names: DataFrame | None = None, stop: DataFrame | None = None,
@@ -56,6 +57,7 @@ def tag_counts(log: DataFrame, keys: Sequence[str] = (), taggers: Sequence[str]
     stop-word keyword tags and ``cells`` (``key, value``) resolves cell
     references into business-district tags. Returns ``*keys, tag, count``.
     """
+    tune(log.sparkSession)
     keys = list(keys)
     rows = log.where(has_device_id())
     if "business" in taggers:

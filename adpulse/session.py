@@ -20,14 +20,18 @@ from pyspark.sql import SparkSession
 # arrays, geohash bit arithmetic and tag arrays) that inference grows
 # combinatorially and can take minutes or exhaust the heap while planning.
 # Turning it off changes no result, only which redundant filters get added.
+#
+# Adaptive execution is required too, not just welcome: the joins keyed by
+# device id or app id meet hot keys (a placeholder id on a third of all
+# events), and adaptive skew handling splits those partitions at run time.
 PLANNER_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
 DEFAULT_CONF = {
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
