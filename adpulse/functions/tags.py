@@ -4,7 +4,7 @@ A tag is a short prefix followed by a value, with no separator. Each tagger
 is a function returning an array column of the tags it gives one event of
 the canonical log; empty entries are NULL and removed later. Taggers that
 need a lookup (the app dictionary, the key-value store of geohash cells)
-emit a *reference* instead, a marker-prefixed key that a join resolves
+emit a *pending tag* instead, a marker-prefixed key that a join resolves
 after the events have been pre-aggregated, so the lookup tables meet a few
 aggregated rows instead of every event.
 """
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.parsing import EDGE_CONTROL
 
-# Prefix of a reference tag; no real tag starts with it.
-REF = "\u0001"
-APP_REF = REF + "A:"
-CELL_REF = REF + "G:"
+# Prefix of a pending tag; no real tag starts with it.
+PENDING = "\u0001"
+APP_PENDING = PENDING + "A:"
+CELL_PENDING = PENDING + "G:"
 
 # Operating system codes 1, 2, 3 and anything else.
 OS_TAGS = ("D00010001", "D00010002", "D00010003", "D00010004")
@@ -87,38 +87,38 @@ def keyword_tags() -> Column:
     return F.transform(F.array_distinct(kept), lambda w: F.concat(F.lit("K"), w))
 
 
-def app_ref(include_named: bool = False) -> Column:
-    """Reference to the dictionary name of the event's app, for events without a name.
+def app_pending(include_named: bool = False) -> Column:
+    """Pending tag for the dictionary name of the event's app, for events without a name.
 
     With ``include_named`` an event that has a name is tagged ``APP`` + that name.
     """
-    ref = _tag_if((_c("appname") == "") & (_c("appid") != ""), APP_REF, _c("appid"))
+    pending = _tag_if((_c("appname") == "") & (_c("appid") != ""), APP_PENDING, _c("appid"))
     if include_named:
-        ref = F.when(_c("appname") != "", F.concat(F.lit("APP"), _c("appname"))).otherwise(ref)
-    return F.array(ref)
+        pending = F.when(_c("appname") != "", F.concat(F.lit("APP"), _c("appname"))).otherwise(pending)
+    return F.array(pending)
 
 
 CELL_COLUMN = "__cell"
 
 
-def cell_ref() -> Column:
-    """Reference to the event's geohash cell, for events inside the bounding box.
+def cell_pending() -> Column:
+    """Pending tag for the event's geohash cell, for events inside the bounding box.
 
     Reads the ``__cell`` column, which ``operators.geo.with_cell(...,
     only_in_box=True)`` adds before tagging.
     """
-    return F.array(_tag_if(_c(CELL_COLUMN).isNotNull(), CELL_REF, _c(CELL_COLUMN)))
+    return F.array(_tag_if(_c(CELL_COLUMN).isNotNull(), CELL_PENDING, _c(CELL_COLUMN)))
 
 
 TAGGERS = {
     "ad_slot": ad_slot_tags,
     "channel": channel_tags,
-    "app": app_ref,
-    "app_named": lambda: app_ref(include_named=True),
+    "app": app_pending,
+    "app_named": lambda: app_pending(include_named=True),
     "device": device_tags,
     "area": area_tags,
     "keyword": keyword_tags,
-    "business": cell_ref,
+    "business": cell_pending,
 }
 
 # The taggers behind user profiles (business districts are opt-in).
@@ -126,5 +126,5 @@ PROFILE_TAGGERS = ("ad_slot", "channel", "app", "device", "area", "keyword")
 
 
 def event_tags(taggers) -> Column:
-    """The distinct tags and references of one event for the chosen taggers."""
+    """The distinct tags and pending tags of one event for the chosen taggers."""
     return F.array_distinct(F.array_compact(F.concat(*[TAGGERS[t]() for t in taggers])))

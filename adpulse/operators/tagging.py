@@ -1,12 +1,12 @@
 """Counting tags per key (nothing, a primary id, a user) over identified events.
 
 Plan: one scan of the log explodes each identified event into its distinct
-tags and references, which are immediately counted per (key, tag); this
+tags and pending tags, which are immediately counted per (key, tag); this
 partial aggregate is what crosses the shuffle. The counted rows then meet a
 single *resolution* table built from the lookups: stop-word tags map to
-nothing, app references to ``APP`` + the dictionary name, cell references to
+nothing, pending app tags to ``APP`` + the dictionary name, pending cell tags to
 ``BS`` + each district of the cell. Plain tags pass through; unresolved
-references are dropped. A last aggregate adds up rows that resolved to the
+pending tags are dropped. A last aggregate adds up rows that resolved to the
 same tag. Every lookup is joined once, against aggregated rows.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import has_device_id
-from adpulse.functions.tags import APP_REF, CELL_COLUMN, CELL_REF, PROFILE_TAGGERS, REF, event_tags
+from adpulse.functions.tags import APP_PENDING, CELL_COLUMN, CELL_PENDING, PROFILE_TAGGERS, PENDING, event_tags
 from adpulse.operators.geo import with_cell
 from adpulse.operators.joins import broadcast_if_small
 from adpulse.session import tune
@@ -26,19 +26,19 @@ from adpulse.session import tune
 
 def resolution_table(names: DataFrame | None = None, stop: DataFrame | None = None,
                      cells: DataFrame | None = None) -> DataFrame | None:
-    """``ref, tag`` rows: what a reference or stop tag becomes (NULL tag: dropped)."""
+    """``pending, tag`` rows: what a pending or stop tag becomes (NULL tag: dropped)."""
     parts = []
     if stop is not None:
-        parts.append(stop.select(F.concat(F.lit("K"), F.col("word")).alias("ref"),
+        parts.append(stop.select(F.concat(F.lit("K"), F.col("word")).alias("pending"),
                                  F.lit(None).cast("string").alias("tag")))
     if names is not None:
-        parts.append(names.select(F.concat(F.lit(APP_REF), F.col("appid")).alias("ref"),
+        parts.append(names.select(F.concat(F.lit(APP_PENDING), F.col("appid")).alias("pending"),
                                   F.concat(F.lit("APP"), F.col("appname")).alias("tag")))
     if cells is not None:
         pieces = F.array_distinct(F.filter(F.split(F.col("value"), ",", -1), lambda p: p != ""))
-        parts.append(cells.select(F.concat(F.lit(CELL_REF), F.col("key")).alias("ref"),
+        parts.append(cells.select(F.concat(F.lit(CELL_PENDING), F.col("key")).alias("pending"),
                                   F.explode(pieces).alias("piece"))
-                     .select("ref", F.concat(F.lit("BS"), F.col("piece")).alias("tag")))
+                     .select("pending", F.concat(F.lit("BS"), F.col("piece")).alias("tag")))
     if not parts:
         return None
     table = parts[0]
@@ -53,9 +53,9 @@ def tag_counts(log: DataFrame, keys: Sequence[str] = (), taggers: Sequence[str]
     """Rows carrying each tag, per ``keys``, over events with at least one device id.
 
     ``log`` is canonical and must contain the ``keys`` columns. ``names``
-    (``appid, appname``) resolves app references, ``stop`` (``word``) drops
-    stop-word keyword tags and ``cells`` (``key, value``) resolves cell
-    references into business-district tags. Returns ``*keys, tag, count``.
+    (``appid, appname``) resolves pending app tags, ``stop`` (``word``) drops
+    stop-word keyword tags and ``cells`` (``key, value``) resolves pending cell
+    tags into business-district tags. Returns ``*keys, tag, count``.
     """
     tune(log.sparkSession)
     keys = list(keys)
@@ -67,10 +67,10 @@ def tag_counts(log: DataFrame, keys: Sequence[str] = (), taggers: Sequence[str]
     counted = exploded.groupBy(*keys, "tag").agg(F.count(F.lit(1)).alias("n"))
     resolution = resolution_table(names, stop, cells)
     if resolution is None:
-        final = counted.where(~F.col("tag").startswith(REF))
+        final = counted.where(~F.col("tag").startswith(PENDING))
         return final.select(*keys, "tag", F.col("n").alias("count"))
-    joined = counted.join(broadcast_if_small(resolution), counted["tag"] == resolution["ref"], "left")
-    resolved = (F.when(joined["ref"].isNull() & ~counted["tag"].startswith(REF), counted["tag"])
+    joined = counted.join(broadcast_if_small(resolution), counted["tag"] == resolution["pending"], "left")
+    resolved = (F.when(joined["pending"].isNull() & ~counted["tag"].startswith(PENDING), counted["tag"])
                 .otherwise(resolution["tag"]))
     out = joined.select(*[counted[k] for k in keys], resolved.alias("tag"), counted["n"])
     return (out.where(F.col("tag").isNotNull())

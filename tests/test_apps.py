@@ -30,6 +30,7 @@ def _log(spark, rows):
 
 
 def test_names_last_listing_wins(spark):
+    # made-up dictionary lines and events for the test
     lines = spark.createDataFrame(
         [(1, "1\tOld\tp\tc\tapp1"), (2, "2\tReader\tp\tc\tapp1\t1.0"), (3, "3\tShort\tp"), (4, "")],
         "line_no long, line string")

@@ -59,6 +59,7 @@ def test_geohash_equals_bisection(spark):
 
 
 def test_box_is_strict(spark):
+    # made-up coordinate strings, some malformed, for the test
     rows = [("39.9", "116.4"), ("3", "100"), ("54", "100"), ("", "100"), ("abc", "100"), ("10", "73"),
             ("10", "136"), ("3.0001", "135.9999"), ("NaN", "100"), ("null", "100"), (None, "100")]
     df = spark.createDataFrame(rows, "lat string, long string")

@@ -84,6 +84,7 @@ def test_demo_graph(spark):
 
 
 def test_users_merge_transitively(spark):
+    # made-up device ids for the test
     rows = [("1", "a", "", "m1", "", ""), ("2", "", "b", "M1", "", ""), ("3", "", "B", "", "c", ""),
             ("4", "", "", "", "", "a"), ("5", "", "", "", "", ""), ("6", "1p", "", "", "", ""),
             ("7", "21", "", "", "", "")]

@@ -29,6 +29,7 @@ def _line(values):
 
 
 def test_number_rules(spark):
+    # made-up raw fields, some deliberately malformed, for the test
     ints = ["12", "+12", "-7", "007", "", "abc", "1.5", "1e3", " 12", "2147483648"]
     want_int = [12, 12, -7, 7, 0, 0, 0, 0, 0, 0]
     doubles = ["1e3", " 12", "1.5d", "NaN", "", "abc", "nan", "inf", "-0.0", "Infinity"]
@@ -44,6 +45,7 @@ def test_number_rules(spark):
 
 
 def test_line_shapes(spark):
+    # made-up raw lines of every shape for the test
     rows = [("a", 1, ""), ("a", 2, "," * 83), ("a", 3, "," * 84), ("a", 4, "s" + "," * 84),
             ("b", 1, "," * 85), ("b", 2, '"x,y"' + "," * 83)]
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")

@@ -13,6 +13,7 @@ from tests.helpers import part_files
 def _funnel_rows(spark):
     cols = ("requestmode int, processnode int, iseffective int, isbilling int, isbid int, adorderid int, "
             "iswin int, winprice double, adpayment double")
+    # made-up events covering each funnel rule, for the test
     rows = [(1, 1, 0, 0, 0, 0, 0, 0.0, 0.0), (1, 2, 1, 1, 1, 7, 0, 0.0, 0.0), (1, 3, 1, 1, 1, 7, 1, 2000.0, 1000.0),
             (1, 4, 1, 1, 1, 0, 1, 3000.0, 1500.0), (2, 0, 1, 1, 0, 0, 1, 500.0, 250.0),
             (3, 0, 1, 0, 0, 0, 1, 9000.0, 9000.0), (2, 0, 0, 1, 1, 7, 1, 9000.0, 9000.0)]

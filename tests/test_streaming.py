@@ -20,6 +20,7 @@ def _log(spark, rows):
 def test_area_funnel_survives_restart(spark, tmp_out):
     land = os.path.join(tmp_out, "land")
     os.makedirs(land)
+    # made-up events arriving in three batches, for the test
     batches = [
         [("a", "P", "C", 1, 3, "", ""), ("b", "P", "C", 1, 3, "", ""), ("b", "P", "C", 1, 3, "", "")],
         [("c", None, "C", 1, 2, "", ""), ("d", "P ", "C", 2, 0, "", "")],

@@ -46,6 +46,7 @@ def test_hand_tags(spark):
     cols = ("sessionid string, imei string, adspacetype int, adspacetypename string, "
             "adplatformproviderid int, client int, device string, networkmannername string, "
             "ispname string, provincename string, cityname string, keywords string, appid string, appname string")
+    # made-up events for the test
     rows = [("1", "x", 3, "banner", 100001, 2, "m1", "Wifi", "联通", "P", "", " music |music|car|football|about|家庭教育",
              "a1", ""),
             ("2", "y", 0, "", 0, 0, "", "", "", "", "", "", "", ""),
