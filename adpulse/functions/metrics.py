@@ -48,11 +48,6 @@ def metric_condition_sql(rules: str) -> dict[str, str]:
     raise ValueError(f"unknown rules: {rules!r}")
 
 
-def metric_conditions(rules: str) -> dict[str, Column]:
-    """The row condition behind each metric under ``rules``."""
-    return {k: F.expr(v) for k, v in metric_condition_sql(rules).items()}
-
-
 _PRICE = {"spend": "winprice", "cost": "adpayment"}
 
 

@@ -3,7 +3,9 @@
 Spark's own casts are looser than the JVM parsers that wrote the original
 logs: ``try_cast`` to int accepts ``' 12'`` and to double accepts ``nan`` and
 ``inf``. These expressions first check the text against the JVM grammar and
-only then cast, so a field the JVM would reject becomes 0.
+only then cast, so a field the JVM would reject becomes NULL (and ingestion
+turns it into 0). The ingest projection states the same rules as SQL text
+built from the same patterns.
 """
 
 from __future__ import annotations
@@ -32,17 +34,3 @@ def parse_double(text: Column) -> Column:
     trimmed = F.regexp_replace(text, EDGE_CONTROL, "")
     unsuffixed = F.regexp_replace(trimmed, "[fFdD]$", "")
     return F.when(trimmed.rlike(DOUBLE_PATTERN), unsuffixed.try_cast("double"))
-
-
-def int_or_zero(text: Column) -> Column:
-    return F.coalesce(parse_int(text), F.lit(0))
-
-
-def double_or_zero(text: Column) -> Column:
-    return F.coalesce(parse_double(text), F.lit(0.0))
-
-
-def unreadable(text: Column, kind: str) -> Column:
-    """True when a non-empty field cannot be read as ``kind`` ('int' or 'double')."""
-    parsed = parse_int(text) if kind == "int" else parse_double(text)
-    return (text != "") & parsed.isNull()

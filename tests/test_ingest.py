@@ -119,3 +119,20 @@ def test_scan_reads_only_used_columns(spark, sf_small):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     schema = plan.split("ReadSchema: struct<")[1].split(">")[0]
     assert "keywords" not in schema and "provincename" in schema and schema.count(":") == 11
+
+
+def test_column_parsers_agree_with_ingest(spark):
+    from adpulse.functions.parsing import parse_double, parse_int
+    # made-up raw fields, some deliberately malformed, for the test
+    values = ["12", "+12", "-7", "007", "", "abc", "1.5", "1e3", " 12", "2147483648", "1.5d", "NaN", "nan",
+              "inf", "-0.0", "Infinity", "\t3\t", ".5", "5.", "1e"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    lines = spark.createDataFrame([("f", i, _line({8: v, 9: v})) for i, v in enumerate(values)],
+                                  "file_name string, line_no long, line string")
+    parsed = {r.line_no: (r.requestmode, r.adprice) for r in
+              ops.parse_log(lines, keep=("line_no",)).collect()}
+    cols = df.select(F.coalesce(parse_int(F.col("v")), F.lit(0)).alias("i"),
+                     F.coalesce(parse_double(F.col("v")), F.lit(0.0)).alias("d")).collect()
+    for i, r in enumerate(cols):
+        a, b = parsed[i]
+        assert r.i == a and (r.d == b or (r.d != r.d and b != b)), values[i]
