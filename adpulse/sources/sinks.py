@@ -14,21 +14,19 @@ from pyspark.sql import types as T
 
 
 def write_log(log: DataFrame, path: str, codec: str = "snappy",
-              partition_by: Sequence[str] | None = None, mode: str = "errorifexists",
-              num_partitions: int | None = None) -> None:
+              partition_by: Sequence[str] | None = None, mode: str = "errorifexists") -> None:
     """Write a typed log as Parquet with the given codec.
 
-    With ``partition_by`` the rows go into ``col=value`` directories. The rows
-    are first range-partitioned on the partition columns plus a hash of the
-    whole row, so a directory holding a third of the data is written by many
-    tasks in parallel while small directories are still written by one or a
-    few tasks (few files per directory).
+    With ``partition_by`` the rows go into ``col=value`` directories. They
+    are first shuffled with Spark's ``rebalance`` hint on the partition
+    columns: adaptive execution then sizes the write tasks from the real
+    data, splitting a directory that holds a third of all rows over many
+    tasks and merging small directories into few, so neither a hot
+    directory nor a swarm of tiny files results.
     """
     writer_df = log
     if partition_by:
-        spread = F.xxhash64(*[F.col(f"`{c}`") for c in log.columns])
-        n = num_partitions or int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        writer_df = log.repartitionByRange(n, *[F.col(c) for c in partition_by], spread)
+        writer_df = log.hint("rebalance", *partition_by)
     writer = writer_df.write.mode(mode).option("compression", codec)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
