@@ -34,20 +34,22 @@ _WELL_FORMED = (f"(starts_with(body, 'renderReverse&&renderReverse(') AND ends_w
                 f"AND length(body) >= 30 AND CASE WHEN json_valid({_INNER}) "
                 f"THEN json_type({_INNER}) = 'OBJECT' ELSE false END)")
 
-# Business text per response (NULL when none).
-RESPONSE_BUSINESS_SQL = f"""
-SELECT lat, long, status, fetched_at,
+_BUSINESS = f"""
   CASE WHEN status = 200 AND {_WELL_FORMED} THEN
     coalesce(nullif(json_extract_string({_INNER}, '$.result.business'), ''),
              nullif(json_extract_string({_INNER}, '$.pois[0].tag'), ''))
-  END AS business
+  END"""
+
+# Business text per response (NULL when none).
+RESPONSE_BUSINESS_SQL = f"""
+SELECT lat, long, status, fetched_at, {_BUSINESS} AS business
 FROM geo_responses
 """
 
 FAILED_RESPONSES_SQL = f"""
 SELECT lat, long, status, fetched_at,
   CASE WHEN status <> 200 THEN 'status' WHEN NOT {_WELL_FORMED} THEN 'malformed' ELSE 'empty' END AS reason
-FROM (SELECT r.*, b.business FROM geo_responses r POSITIONAL JOIN ({RESPONSE_BUSINESS_SQL}) b)
+FROM (SELECT *, {_BUSINESS} AS business FROM geo_responses)
 WHERE business IS NULL
 """
 
