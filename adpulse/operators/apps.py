@@ -41,23 +41,24 @@ def resolve_app_name(log: DataFrame, names: DataFrame, default: str | None = "un
 
 
 def app_report(log: DataFrame, names: DataFrame, default: str | None = "unknown",
-               rules: str = "exclusive") -> DataFrame:
+               rules: str = "exclusive", dims: tuple[str, ...] = ()) -> DataFrame:
     """Funnel metrics per resolved app name; apps sharing a name merge.
 
     ``names`` maps ``appid`` to ``appname`` (the parsed dictionary, or the
     key-value store as ``appid, appname``). A row's name is its own
     ``appname`` when non-empty, else the mapped name of its ``appid``, else
-    ``default`` (``None`` puts all misses in one NULL group).
+    ``default`` (``None`` puts all misses in one NULL group). ``dims`` adds
+    further grouping columns (such as province and city) after the name.
     """
     partial = (has_app(log)
-               .groupBy(F.col("appname").alias("given"), _lookup_id().alias("lookup_id"))
+               .groupBy(F.col("appname").alias("given"), _lookup_id().alias("lookup_id"), *dims)
                .agg(*metric_partials(rules)))
     lookup = broadcast_if_small(names.select(F.col("appid").alias("lookup_id"),
                                              F.col("appname").alias("mapped")))
     resolved = partial.join(lookup, "lookup_id", "left")
     name = F.when(F.col("given") != "", F.col("given")).otherwise(
         F.coalesce(F.col("mapped"), F.lit(default).cast("string")))
-    return resolved.groupBy(name.alias("appname")).agg(*merge_partials(rules))
+    return resolved.groupBy(name.alias("appname"), *dims).agg(*merge_partials(rules))
 
 
 def name_resolution(log: DataFrame, names: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ SELECT key, value FROM kv_snapshot WHERE key NOT IN (SELECT appid FROM d)
 
 
 
-def _app_funnel_sql(source: str, names: str, default: str) -> str:
+def _app_funnel_sql(source: str, names: str, default: str, dims: str = "") -> str:
+    keys = "appname" + (f", {dims}" if dims else "")
+    extra = "".join(f"coalesce({d}, '') AS {d}, " for d in dims.split(", ") if d)
     return f"""
 WITH raw AS ({source}),
 log AS (
@@ -55,7 +57,7 @@ log AS (
          coalesce(requestmode, 0) AS requestmode, coalesce(processnode, 0) AS processnode,
          coalesce(iseffective, 0) AS iseffective, coalesce(isbilling, 0) AS isbilling,
          coalesce(isbid, 0) AS isbid, coalesce(iswin, 0) AS iswin, coalesce(adorderid, 0) AS adorderid,
-         coalesce(winprice, 0.0) AS winprice, coalesce(adpayment, 0.0) AS adpayment
+         {extra}coalesce(winprice, 0.0) AS winprice, coalesce(adpayment, 0.0) AS adpayment
   FROM raw
 ), names AS ({names}),
 named AS (
@@ -64,7 +66,7 @@ named AS (
   FROM log LEFT JOIN names ON names.id = log.appid
   WHERE log.appid <> '' OR log.appname <> ''
 )
-SELECT appname, {EXCLUSIVE_METRICS_SQL} FROM named GROUP BY appname
+SELECT {keys}, {EXCLUSIVE_METRICS_SQL} FROM named GROUP BY {keys}
 """
 
 
@@ -78,6 +80,11 @@ APP_FUNNEL_FROM_STORE_SQL = _app_funnel_sql(PARSED_LOG_SQL,
                                             "SELECT key AS id, value AS name FROM kv_snapshot",
                                             "NULL")
 
+# Exclusive funnel per resolved app name within each province and city.
+APP_AREA_FUNNEL_SQL = _app_funnel_sql("SELECT * FROM adlog",
+                                      f"SELECT appid AS id, appname AS name FROM ({APP_DICT_SQL})",
+                                      "'unknown'", "provincename, cityname")
+
 APP_NAME_RESOLUTION_SQL = f"""
 WITH d AS ({APP_DICT_SQL})
 SELECT l.appid, d.appname AS dict_name, count(*) AS rows
@@ -121,6 +128,16 @@ def app_funnel_typed(spark: SparkSession, base: str) -> DataFrame:
     return ops.app_report(tables.log(spark, base), app_dictionary(spark, base), default="unknown")
 
 
+def app_area_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per resolved app name and area (province, city as stored).
+
+    Shows where each app's requests, wins and spend come from; the per-app
+    report is its sum over areas.
+    """
+    return ops.app_report(tables.log(spark, base), app_dictionary(spark, base), default="unknown",
+                          dims=("provincename", "cityname"))
+
+
 def _parsed_lines(spark: SparkSession, base: str) -> DataFrame:
     return ingest_ops.parse_log(read_lines_table(spark, tables.table_path(base, "adlog_lines")))
 

@@ -12,6 +12,7 @@ CASES = [
     (apps.app_funnel_from_store, apps.APP_FUNNEL_FROM_STORE_SQL),
     (apps.app_name_resolution, apps.APP_NAME_RESOLUTION_SQL),
     (apps.app_name_coverage, apps.APP_NAME_COVERAGE_SQL),
+    (apps.app_area_funnel, apps.APP_AREA_FUNNEL_SQL),
 ]
 
 
