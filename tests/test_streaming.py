@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from adpulse.operators.funnel import funnel_report
 from adpulse.schema import AREA_KEYS

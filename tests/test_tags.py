@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from adpulse.operators.tagging import tag_counts
-from adpulse.plans import identity as id_plans
 from adpulse.plans import tags
 from adpulse.sources.logs import normalize_log
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
