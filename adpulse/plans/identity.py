@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from adpulse.functions.ids import device_ids_sql
 from adpulse.operators import identity as ops
 from adpulse.operators.graph import connected_components
