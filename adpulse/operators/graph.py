@@ -101,4 +101,5 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
     all_ids = ends.where(F.col("id").isNotNull()).distinct()
     lonely = all_ids.join(labels.select("id"), "id", "left_anti")
-    return labels.unionByName(lonely.select("id", F.col("id").alias("component")))
+    # written once: callers often use the labels twice (members and joins)
+    return materialize(labels.unionByName(lonely.select("id", F.col("id").alias("component"))), "cc-labels")
