@@ -28,3 +28,18 @@ def test_exclusive_columns(spark, sf_small):
         "provincename:string", "cityname:string", "raw_requests:bigint", "valid_requests:bigint",
         "ad_requests:bigint", "bids:bigint", "wins:bigint", "spend:double", "cost:double",
         "impressions:bigint", "clicks:bigint"]
+
+
+def test_null_and_spaced_areas_are_their_own_groups(spark):
+    from adpulse.operators.funnel import area_counts, funnel_report
+    from adpulse.sources.logs import normalize_log
+    # made-up events with missing, empty and space-padded area names, for the test
+    rows = [("a", None, "C", 1, 3), ("b", "", "C", 1, 3), ("c", "X ", "C", 1, 2), ("d", "X", "C", None, None),
+            ("d", "X", "C", None, None)]
+    log = normalize_log(spark.createDataFrame(
+        rows, "sessionid string, provincename string, cityname string, requestmode int, processnode int"))
+    counts = {(r.provincename, r.cityname): r["count"] for r in area_counts(log).collect()}
+    assert counts == {("", "C"): 2, ("X ", "C"): 1, ("X", "C"): 2}
+    funnel = {(r.provincename, r.cityname): (r.raw_requests, r.valid_requests, r.ad_requests)
+              for r in funnel_report(log, ["provincename", "cityname"]).collect()}
+    assert funnel == {("", "C"): (2, 2, 2), ("X ", "C"): (1, 1, 0), ("X", "C"): (0, 0, 0)}
