@@ -75,8 +75,18 @@ def approx_id_reach(log: DataFrame, dims=("provincename", "cityname"), rsd: floa
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("events"))
 
 
+def component_members(vertices: DataFrame, labels: DataFrame, column: str = "name") -> DataFrame:
+    """Per component holding at least one vertex row: the sorted values of ``column``.
+
+    Duplicates are kept and NULL values left out (an empty array when all
+    are NULL). ``vertices`` has ``id`` and ``column``; ``labels`` is the
+    output of ``connected_components``.
+    """
+    return (vertices.select("id", column).join(labels, "id")
+            .groupBy("component")
+            .agg(F.sort_array(F.collect_list(column)).alias(f"{column}s")))
+
+
 def person_groups(persons: DataFrame, labels: DataFrame) -> DataFrame:
     """Per component holding at least one person: member names sorted, NULL names left out."""
-    return (persons.join(labels, "id")
-            .groupBy("component")
-            .agg(F.sort_array(F.collect_list("name")).alias("names")))
+    return component_members(persons, labels, "name")

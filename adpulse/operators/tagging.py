@@ -24,6 +24,12 @@ from adpulse.operators.joins import broadcast_if_small
 from adpulse.session import tune
 
 
+def drop_stop_words(words: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
+    """Remove rows whose ``column`` equals a stop word exactly (case and spaces count)."""
+    lookup = broadcast_if_small(stop.select(F.col("word").alias(column)).distinct())
+    return words.join(lookup, column, "left_anti")
+
+
 def resolution_table(names: DataFrame | None = None, stop: DataFrame | None = None,
                      cells: DataFrame | None = None) -> DataFrame | None:
     """``pending, tag`` rows: what a pending or stop tag becomes (NULL tag: dropped)."""

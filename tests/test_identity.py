@@ -97,3 +97,13 @@ def test_users_merge_transitively(spark):
                       "IMM:A": "IMM:A", "IM:1P": "IM:1P", "IM:21": "IM:21"}
     first = events.where(F.col("sessionid") == "1").collect()[0]
     assert first.primary_id == "IM:A" and first.ids == ["IM:A", "MC:M1"]
+
+
+def test_component_members_keep_duplicates(spark):
+    from adpulse.operators.identity import component_members
+    # made-up people for the test
+    people = spark.createDataFrame([(1, "b"), (2, "a"), (3, "b"), (9, None), (7, None)], "id long, name string")
+    labels = connected_components(spark.createDataFrame([(1, 2), (2, 3), (9, 10)], "src long, dst long"),
+                                  vertices=people.select("id"))
+    got = {r.component: r.names for r in component_members(people, labels).collect()}
+    assert got == {1: ["a", "b", "b"], 9: [], 7: []}

@@ -61,3 +61,11 @@ def test_hand_tags(spark):
                    ("LC123", 1), ("D00020002", 1)}
     per_session = tag_counts(log.withColumn("k", F.col("sessionid")), ["k"], names=names, stop=stop)
     assert per_session.where(F.col("k") == "4").count() == 0
+
+
+def test_drop_stop_words_is_exact(spark):
+    from adpulse.operators.tagging import drop_stop_words
+    # made-up keywords and stop words for the test
+    words = spark.createDataFrame([("about",), ("About",), ("music",), ("music ",), ("news",)], "word string")
+    stop = spark.createDataFrame([("about",), ("music ",), ("",)], "word string")
+    assert sorted(r.word for r in drop_stop_words(words, stop).collect()) == ["About", "music", "news"]
