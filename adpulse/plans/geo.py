@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.geo import geohash_sql
 from adpulse.operators import geo as ops
 from adpulse.plans import tables
+from adpulse.session import materialize
 from adpulse.sources import sinks
 from adpulse.sources.logs import read_log
 
@@ -137,13 +138,15 @@ def business_store_job(spark: SparkSession, log_path: str, responses_path: str,
     points = ops.log_points(read_log(spark, log_path))
     responses = spark.read.parquet(responses_path).select("lat", "long", "status", "body", "fetched_at")
     if fetch is not None:
-        fresh = ops.geocode_points(ops.points_missing_response(points, responses), fetch)
+        # written once, so no later step can call the geocoder a second time
+        fresh = materialize(ops.geocode_points(ops.points_missing_response(points, responses), fetch),
+                            "geocoded")
         responses = responses.unionByName(fresh)
-    cells = (ops.business_dictionary(points, responses)
-             .select(F.col("geohash").alias("key"), F.col("business").alias("value")))
+    cells = materialize(ops.business_dictionary(points, responses)
+                        .select(F.col("geohash").alias("key"), F.col("business").alias("value")),
+                        "cell-dictionary")
     merged = sinks.upsert_lookup(spark.read.parquet(store_path).select("key", "value"), cells)
     merged.write.parquet(out_path)
-    stored = spark.read.parquet(out_path)
     if connect is not None:
-        sinks.push_lookup(stored.join(cells.select("key"), "key", "left_semi"), connect)
-    return stored
+        sinks.push_lookup(cells, connect)
+    return spark.read.parquet(out_path)

@@ -55,8 +55,13 @@ def test_geo_jobs(spark, sf_small, tmp_out):
     pushed = os.path.join(tmp_out, "pushed")
     os.makedirs(pushed)
 
+    asked = os.path.join(tmp_out, "asked")
+    os.makedirs(asked)
+
     # made-up geocoder answer for every point asked, for the test
     def fetch(lat, long):
+        with open(os.path.join(asked, f"{os.getpid()}.txt"), "a") as fh:
+            fh.write(f"{lat},{long}\n")
         return 200, 'renderReverse&&renderReverse({"result":{"business":"NEW"}})'
 
     store = geo.business_store_job(spark, t("adlog"), t("geo_responses"), t("kv_snapshot"),
@@ -72,5 +77,7 @@ def test_geo_jobs(spark, sf_small, tmp_out):
             sent[k] = v
     assert all(values[k] == v for k, v in sent.items())
     assert len(sent) >= before
+    calls = [line for name in os.listdir(asked) for line in open(os.path.join(asked, name)).read().split()]
+    assert len(calls) == len(set(calls)) == missing
     if missing:
         assert "NEW" in set(sent.values())
