@@ -75,6 +75,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFr
     """
     spark = batch.sparkSession
     root = state_dir.rstrip("/")
+    batch = batch.persist()  # read by the count and the identity steps; dropped at the end
     log = normalize_log(batch)
     prev_labels = prev_profiles = None
     if batch_id > 0:
@@ -100,6 +101,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFr
         kept = prev_profiles.select("user_key", "ids", "tags").join(stale, "user_key", "left_anti")
         rebuilt = kept.unionByName(rebuilt)
     write_snapshot(rebuilt, f"{root}/profiles", batch_id)
+    batch.unpersist()
 
 
 def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
