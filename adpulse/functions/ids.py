@@ -20,6 +20,12 @@ def device_ids() -> Column:
     return F.array_compact(F.array(*items))
 
 
+def primary_device_id() -> Column:
+    """The event's first device id in priority order (NULL when it has none)."""
+    return F.coalesce(*[F.when(F.col(c) != "", F.concat(F.lit(prefix), F.upper(F.col(c))))
+                        for c, prefix in DEVICE_ID_COLUMNS])
+
+
 def has_device_id() -> Column:
     """True when any of the 15 id columns is non-empty."""
     cond = None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.geo import geohash_sql
-from adpulse.functions.ids import device_ids, device_ids_sql
+from adpulse.functions.ids import device_ids_sql, primary_device_id
 from adpulse.functions.parsing import EDGE_CONTROL
 from adpulse.functions.tags import PROFILE_TAGGERS
 from adpulse.operators import identity
@@ -146,7 +146,7 @@ def event_tag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _primary_counts(spark: SparkSession, base: str, with_business: bool) -> DataFrame:
-    log = tables.log(spark, base).withColumn("primary_id", F.get(device_ids(), 0))
+    log = tables.log(spark, base).withColumn("primary_id", primary_device_id())
     taggers = list(PROFILE_TAGGERS) + (["business"] if with_business else [])
     cells = _cells(spark, base) if with_business else None
     return tag_counts(log, ["primary_id"], taggers, names=app_dictionary(spark, base),
@@ -213,7 +213,7 @@ def user_profiles_job(spark: SparkSession, log_path: str, dict_path: str, stop_p
     cells = dictionaries.kv_pairs(spark.read.parquet(store_path)) if store_path else None
     taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
     labels = identity.resolve_identities(identity.identified_events(log, keep=()))
-    counts = tag_counts(log.withColumn("primary_id", F.get(device_ids(), 0)), ["primary_id"], taggers,
+    counts = tag_counts(log.withColumn("primary_id", primary_device_id()), ["primary_id"], taggers,
                         names=names, stop=stop, cells=cells)
     profiles = prof.user_profiles(prof.user_tag_counts(counts, labels), labels)
     sinks.write_profiles(profiles, out_path, fmt=fmt, mode=mode)

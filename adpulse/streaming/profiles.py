@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.functions.ids import device_ids
+from adpulse.functions.ids import primary_device_id
 from adpulse.functions.tags import PROFILE_TAGGERS
 from adpulse.operators import identity
 from adpulse.operators import profiles as prof
@@ -85,7 +85,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFr
         prev_labels = prev_labels.select("id", "user_key")
 
     taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
-    keyed = log.withColumn("primary_id", F.get(device_ids(), 0))
+    keyed = log.withColumn("primary_id", primary_device_id())
     delta = tag_counts(keyed, ["primary_id"], taggers, names=names, stop=stop, cells=cells)
     write_snapshot(delta, f"{root}/counts", batch_id)
 
