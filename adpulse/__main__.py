@@ -27,6 +27,7 @@ def _factory(spec: str | None):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, build a session and run one job."""
     parser = argparse.ArgumentParser(prog="adpulse")
     parser.add_argument("--master", default=None)
     sub = parser.add_subparsers(dest="job", required=True)

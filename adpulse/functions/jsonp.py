@@ -19,16 +19,19 @@ ANSWER_SCHEMA = "result struct<business:string, pois array<struct<tag:string>>>,
 
 
 def wrapped(body: Column) -> Column:
+    """True when the body is the JSONP wrapper around something."""
     return body.startswith(WRAPPER_PREFIX) & body.endswith(WRAPPER_SUFFIX) & (
         F.length(body) >= len(WRAPPER_PREFIX) + len(WRAPPER_SUFFIX))
 
 
 def inner_json(body: Column) -> Column:
+    """The text between the wrapper's opening and closing parts."""
     start = len(WRAPPER_PREFIX) + 1
     return F.substr(body, F.lit(start), F.length(body) - F.lit(len(WRAPPER_PREFIX) + len(WRAPPER_SUFFIX)))
 
 
 def is_json_object(text: Column) -> Column:
+    """True when the text parses as a JSON object."""
     trimmed = F.trim(text)
     return (trimmed.startswith("{") & trimmed.endswith("}")
             & F.json_object_keys(text).isNotNull())

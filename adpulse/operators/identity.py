@@ -41,6 +41,7 @@ def resolve_identities(events: DataFrame) -> DataFrame:
 
 
 def user_of_primary(labels: DataFrame) -> DataFrame:
+    """The id -> user table keyed for joining events by their primary id."""
     return labels.select(F.col("id").alias("primary_id"), "user_key")
 
 

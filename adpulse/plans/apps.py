@@ -114,6 +114,7 @@ def app_dictionary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dictionary_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """App ids listed on several dictionary lines, with their names in order and the current one."""
     return ops.dictionary_conflicts(dictionaries.app_dict_entries(_dict_lines(spark, base)))
 
 
@@ -161,10 +162,12 @@ def app_funnel_from_store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def app_name_resolution(spark: SparkSession, base: str) -> DataFrame:
+    """For rows without a name: per app id, its dictionary name (or NULL) and its row count."""
     return ops.name_resolution(tables.log(spark, base), app_dictionary(spark, base))
 
 
 def app_name_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """One row counting rows dropped (no id, no name), named, resolved and unresolved."""
     return ops.name_coverage(tables.log(spark, base), app_dictionary(spark, base))
 
 

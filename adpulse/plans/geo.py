@@ -100,14 +100,17 @@ def response_business(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cell_dictionary(spark: SparkSession, base: str) -> DataFrame:
+    """Geohash cell -> business text, from the answered in-box log points."""
     return ops.business_dictionary(_points(spark, base), _responses(spark, base))
 
 
 def points_missing_response(spark: SparkSession, base: str) -> DataFrame:
+    """In-box log points without a status-200 answer: the ones still to geocode."""
     return ops.points_missing_response(_points(spark, base), _responses(spark, base))
 
 
 def failed_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Answers that yield no business text, with the reason (status, malformed, empty)."""
     return ops.failed_responses(_responses(spark, base))
 
 

@@ -82,28 +82,34 @@ def _events(spark: SparkSession, base: str, keep=("sessionid",)) -> DataFrame:
 
 
 def event_device_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Every event with at least one device id: its ids in priority order and its primary id."""
     return _events(spark, base)
 
 
 def identity_edges(spark: SparkSession, base: str) -> DataFrame:
+    """The id graph: each event's primary id linked to each of its ids."""
     return ops.identity_edges(_events(spark, base))
 
 
 def resolve_identities(spark: SparkSession, base: str) -> DataFrame:
+    """Every device id with its user, users being the connected components of the id graph."""
     return ops.resolve_identities(_events(spark, base))
 
 
 def component_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: distinct ids and events, to spot giant users merged through placeholder ids."""
     events = _events(spark, base)
     return ops.component_sizes(events, ops.resolve_identities(events))
 
 
 def reach_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Per province and city: distinct merged users with an event there, and the events."""
     events = _events(spark, base, keep=("provincename", "cityname"))
     return ops.reach_by_area(events, ops.resolve_identities(events))
 
 
 def approx_reach_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Per province and city: approximate distinct device ids (no merging) and the exact event count."""
     return ops.approx_id_reach(tables.log(spark, base))
 
 

@@ -115,14 +115,17 @@ def parsed_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dropped_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Raw lines ingestion drops (fewer than 85 fields), with their origin and field count."""
     return ops.dropped_lines(_lines(spark, base))
 
 
 def file_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Per source file: lines read, kept, dropped, and kept lines with extra fields."""
     return ops.file_audit(_lines(spark, base))
 
 
 def parse_errors(spark: SparkSession, base: str) -> DataFrame:
+    """Per numeric column: non-empty raw values that could not be read and became 0."""
     return ops.parse_errors(_lines(spark, base))
 
 

@@ -110,26 +110,32 @@ def area_funnel_independent(spark: SparkSession, base: str) -> DataFrame:
 
 
 def funnel_by_media_type(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per media type."""
     return funnel_report(tables.log(spark, base), ["mediatype"], "exclusive")
 
 
 def funnel_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per channel id."""
     return funnel_report(tables.log(spark, base), ["channelid"], "exclusive")
 
 
 def funnel_by_os(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per operating-system code."""
     return funnel_report(tables.log(spark, base), ["client"], "exclusive")
 
 
 def funnel_by_network(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per network type as logged."""
     return funnel_report(tables.log(spark, base), ["networkmannername"], "exclusive")
 
 
 def funnel_by_province(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per province as stored."""
     return funnel_report(tables.log(spark, base), ["provincename"], "exclusive")
 
 
 def funnel_by_ad_slot(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per ad slot type code."""
     return funnel_report(tables.log(spark, base), ["adspacetype"], "exclusive")
 
 

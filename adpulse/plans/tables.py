@@ -15,6 +15,7 @@ from adpulse.sources.logs import read_log
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of one input table inside a data folder."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 

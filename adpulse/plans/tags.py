@@ -113,30 +113,37 @@ def _per_tag(spark: SparkSession, base: str, taggers, **lookups) -> DataFrame:
 
 
 def ad_slot_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per ad-slot tag (slot type code and slot name)."""
     return _per_tag(spark, base, ["ad_slot"])
 
 
 def channel_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per ad platform provider tag."""
     return _per_tag(spark, base, ["channel"])
 
 
 def app_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per app tag, named from the dictionary for events without an app name."""
     return _per_tag(spark, base, ["app"], names=app_dictionary(spark, base))
 
 
 def device_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per device tag: operating system, model, network type and carrier."""
     return _per_tag(spark, base, ["device"])
 
 
 def area_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per province and city tag."""
     return _per_tag(spark, base, ["area"])
 
 
 def keyword_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per keyword tag, stop words and words of unsuitable length left out."""
     return _per_tag(spark, base, ["keyword"], stop=_stop(spark, base))
 
 
 def business_tag_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Events per business-district tag of the event's geohash cell in the key-value store."""
     return _per_tag(spark, base, ["business"], cells=_cells(spark, base))
 
 
@@ -168,6 +175,7 @@ def user_tag_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """Per tag: how many merged users carry it and the events behind it."""
     return prof.audience_sizes(user_tag_counts(spark, base))
 
 

@@ -51,6 +51,7 @@ LEGACY_NAMES = {"longT": "long"}
 
 
 def field_type(name: str) -> T.DataType:
+    """The Spark type of a log field."""
     if name in INT_FIELDS:
         return T.IntegerType()
     if name in DOUBLE_FIELDS:

@@ -130,4 +130,5 @@ def run(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: st
 
 
 def result(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The profiles as of the last finished micro-batch."""
     return read_latest(spark, f"{state_dir.rstrip('/')}/profiles")

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 
 def snapshot_path(root: str, batch_id: int) -> str:
+    """Folder of one batch's snapshot."""
     return f"{root.rstrip('/')}/batch={batch_id}"
 
 
 def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
+    """Write (or, for a replayed batch, rewrite) one batch's snapshot."""
     df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
