@@ -85,14 +85,18 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     # columns, however large the expressions that produced the edges were.
     base = materialize(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "cc-input")
     e = _oriented(base, "src", "dst")
-    rounds = 0
+    rounds, previous = 0, None
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
         e = materialize(_small_star(_large_star(e)), f"cc-round{rounds}")
-        if _is_star_forest(e):
+        # A star forest is a fixed point of a round, so the exact test is only
+        # worth running once the edge count (read from the file footers) holds.
+        size = e.count()
+        if size == previous and _is_star_forest(e):
             break
+        previous = size
     labels = (e.select(F.col("v").alias("id"), F.col("u").alias("component"))
               .unionByName(e.select(F.col("u").alias("id"), F.col("u").alias("component")))
               .distinct())
