@@ -48,3 +48,20 @@ def test_names_last_listing_wins(spark):
     conflicts = ops.dictionary_conflicts(dictionaries.app_dict_entries(lines)).collect()
     assert [(r.appid, r.listings, r.names, r.current) for r in conflicts] == [
         ("app1", 2, ["Old", "Reader"], "Reader")]
+
+
+def test_text_dictionary_layouts(spark, tmp_out):
+    import os
+    from adpulse.sources.dictionaries import read_app_dict, read_stopwords
+    # made-up dictionary and stop-word files for the test
+    path = os.path.join(tmp_out, "apps.tsv")
+    with open(path, "w") as fh:
+        fh.write("id0\tOld\tp\tc\tapp1\n\nid0\tNew\tp\tc\tapp1\t2.0\nid1\t Spaced\tp\tc\tapp2\nshort\tline\n")
+    by_field4 = {r.appid: r.appname for r in read_app_dict(spark, path).collect()}
+    assert by_field4 == {"app1": "New", "app2": " Spaced"}
+    by_field0 = {r.appid: r.appname for r in read_app_dict(spark, path, key_index=0).collect()}
+    assert by_field0 == {"id0": "New", "id1": " Spaced"}
+    stop_path = os.path.join(tmp_out, "stop.txt")
+    with open(stop_path, "w") as fh:
+        fh.write("about\nAbout\nabout\nmusic \n\n")
+    assert sorted(r.word for r in read_stopwords(spark, stop_path).collect()) == ["", "About", "about", "music "]
