@@ -107,3 +107,13 @@ def test_component_members_keep_duplicates(spark):
                                   vertices=people.select("id"))
     got = {r.component: r.names for r in component_members(people, labels).collect()}
     assert got == {1: ["a", "b", "b"], 9: [], 7: []}
+
+
+def test_approx_reach_on_hand_rows(spark):
+    # made-up events, some without any device id, for the test
+    rows = [("1", "P", "C", "a", ""), ("2", "P", "C", "A", "m"), ("3", "P", "C", "", ""), ("4", "Q", "", "", ""),
+            ("5", None, None, "b", "m")]
+    log = normalize_log(spark.createDataFrame(rows, "sessionid string, provincename string, cityname string, "
+                                                    "imei string, mac string"))
+    got = {(r.provincename, r.cityname): (r.ids_approx, r.events) for r in ops.approx_id_reach(log).collect()}
+    assert got == {("P", "C"): (2, 3), ("Q", ""): (0, 1), ("", ""): (2, 1)}

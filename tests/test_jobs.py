@@ -81,3 +81,16 @@ def test_geo_jobs(spark, sf_small, tmp_out):
     assert len(calls) == len(set(calls)) == missing
     if missing:
         assert "NEW" in set(sent.values())
+
+
+def test_command_line_runs_a_job(sf_small, tmp_out):
+    import json
+    import subprocess
+    import sys
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = os.path.join(tmp_out, "cli-counts")
+    subprocess.run([sys.executable, "-m", "adpulse", "--master", "local[2]", "area-counts-json",
+                    "--log", os.path.join(sf_small, "adlog.parquet"), "--out", out],
+                   cwd=root, check=True, timeout=600, capture_output=True)
+    rows = [json.loads(line) for f in part_files(out) for line in open(f).read().splitlines() if line]
+    assert len(part_files(out)) == 1 and sum(r["count"] for r in rows) > 0
