@@ -136,3 +136,23 @@ def test_column_parsers_agree_with_ingest(spark):
     for i, r in enumerate(cols):
         a, b = parsed[i]
         assert r.i == a and (r.d == b or (r.d != r.d and b != b)), values[i]
+
+
+def test_line_numbers_across_file_splits(spark, tmp_out):
+    folder = os.path.join(tmp_out, "split-logs")
+    os.makedirs(folder)
+    # made-up log files large enough to be read in several splits, for the test
+    for name, n in (("a.log", 700), ("b.log", 450)):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(f"{name}-line-{i:05d}," + "x" * (i % 37) for i in range(1, n + 1)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = read_text_lines(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(rows) == 1150
+    for r in rows:
+        name = os.path.basename(r.file_name)
+        assert r.line.startswith(f"{name}-line-{r.line_no:05d},"), (name, r.line_no, r.line[:20])
