@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.metrics import merge_partials, metric_partials
-from adpulse.operators.joins import broadcast_if_small
 
 
 def has_app(log: DataFrame) -> DataFrame:
@@ -33,7 +32,7 @@ def resolve_app_name(log: DataFrame, names: DataFrame, default: str | None = "un
     size is proven small; otherwise the join shuffles (and adaptive
     execution splits a hot app id).
     """
-    lookup = broadcast_if_small(names.select(F.col("appid").alias("__id"), F.col("appname").alias("__mapped")))
+    lookup = names.select(F.col("appid").alias("__id"), F.col("appname").alias("__mapped"))
     joined = log.join(lookup, log["appid"] == lookup["__id"], "left")
     name = F.when(F.col("appname") != "", F.col("appname")).otherwise(
         F.coalesce(F.col("__mapped"), F.lit(default).cast("string")))
@@ -53,8 +52,7 @@ def app_report(log: DataFrame, names: DataFrame, default: str | None = "unknown"
     partial = (has_app(log)
                .groupBy(F.col("appname").alias("given"), _lookup_id().alias("lookup_id"), *dims)
                .agg(*metric_partials(rules)))
-    lookup = broadcast_if_small(names.select(F.col("appid").alias("lookup_id"),
-                                             F.col("appname").alias("mapped")))
+    lookup = names.select(F.col("appid").alias("lookup_id"), F.col("appname").alias("mapped"))
     resolved = partial.join(lookup, "lookup_id", "left")
     name = F.when(F.col("given") != "", F.col("given")).otherwise(
         F.coalesce(F.col("mapped"), F.lit(default).cast("string")))
@@ -65,7 +63,7 @@ def name_resolution(log: DataFrame, names: DataFrame) -> DataFrame:
     """For rows without a name but with an id: per id, its dictionary name and row count."""
     counts = (log.where((F.col("appname") == "") & (F.col("appid") != ""))
               .groupBy("appid").agg(F.count(F.lit(1)).alias("rows")))
-    lookup = broadcast_if_small(names.select("appid", F.col("appname").alias("dict_name")))
+    lookup = names.select("appid", F.col("appname").alias("dict_name"))
     return counts.join(lookup, "appid", "left").select("appid", "dict_name", "rows")
 
 
@@ -75,8 +73,7 @@ def name_coverage(log: DataFrame, names: DataFrame) -> DataFrame:
            .when(F.col("appid") == "", F.lit("dropped"))
            .otherwise(F.lit("lookup")))
     per = log.groupBy(cls.alias("cls"), _lookup_id().alias("lookup_id")).agg(F.count(F.lit(1)).alias("n"))
-    lookup = broadcast_if_small(names.select(F.col("appid").alias("lookup_id"),
-                                             F.lit(True).alias("found")))
+    lookup = names.select(F.col("appid").alias("lookup_id"), F.lit(True).alias("found"))
     joined = per.join(lookup, "lookup_id", "left")
 
     def total(cond: Column) -> Column:

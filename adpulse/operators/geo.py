@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions import geo, jsonp
-from adpulse.operators.joins import broadcast_if_small
 
 
 def log_points(log: DataFrame) -> DataFrame:
@@ -59,7 +58,7 @@ def with_districts(log: DataFrame, cells: DataFrame, precision: int = 8) -> Data
     if "key" in cells.columns:
         cells = cells.select(F.col("key").alias("geohash"), F.col("value").alias("business"))
     pieces = F.array_distinct(F.filter(F.split(F.col("business"), ",", -1), lambda p: p != ""))
-    lookup = broadcast_if_small(cells.select("geohash", pieces.alias("districts")))
+    lookup = cells.select("geohash", pieces.alias("districts"))
     located = with_cell(log, precision, "geohash", only_in_box=True)
     return located.join(lookup, "geohash", "left")
 

@@ -3,12 +3,15 @@
 Uses the alternating large-star / small-star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014), which finish in
 a logarithmic number of rounds even on long chains, unlike plain label
-propagation. Each round is two keyed ``min`` aggregates and two joins.
-A hub vertex with millions of neighbours only makes its key heavy in the
-joins, which adaptive execution splits; its ``min`` is pre-aggregated
-inside each task. The edge set of each round is written as a table in the shared
-checkpoint folder, so lineage stays one round long and a lost executor
-costs at most one round.
+propagation.
+
+Each half round takes the smallest neighbour of every vertex and joins it back
+to the edges. The smallest neighbours are written as a table of one row per
+vertex before the join: both join sides are then plain scans behind a shuffle,
+which is the shape adaptive execution can split when a hub vertex owns a
+large share of the edges. The tables of a run live in the shared checkpoint
+folder, so lineage stays one step long and a lost executor costs at most one
+step; all but the labels are removed when the run ends.
 
 Vertex ids may be of any orderable type (strings, longs); every component
 is labelled with its smallest vertex.
@@ -19,11 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.session import materialize, tune
-
-
-class ComponentsDidNotConverge(RuntimeError):
-    pass
+from adpulse.session import RunTables, materialize, tune
 
 
 def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -34,25 +33,27 @@ def _oriented(edges: DataFrame, src: str, dst: str) -> DataFrame:
             .distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """``n, m``: per larger end ``n``, its smallest neighbour ``m``."""
+    return edges.groupBy(F.col("v").alias("n")).agg(F.min("u").alias("m"))
+
+
+def large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its closed neighbourhood.
 
     With edges stored as (v, u), v > u, the larger neighbours of ``u`` are
-    exactly the ``v`` of its edges, and the smallest node around ``u`` is the
-    least ``u'`` of the edges (u, u') it has as the larger end, or ``u``
-    itself. So every edge (v, u) becomes (v, m(u)).
+    exactly the ``v`` of its edges, and the smallest node around ``u`` is its
+    entry in ``smallest``, or ``u`` itself.
     """
-    mins = e.groupBy("v").agg(F.min("u").alias("m")).withColumnRenamed("v", "n")
-    joined = e.join(mins, e["u"] == mins["n"], "left")
+    joined = edges.join(smallest, edges["u"] == smallest["n"], "left")
     # repeats are left for the small-star step, whose final distinct removes them
-    return joined.select(e["v"].alias("v"), F.coalesce(mins["m"], e["u"]).alias("u"))
+    return joined.select(edges["v"].alias("v"), F.coalesce(smallest["m"], edges["u"]).alias("u"))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
-    mins = e.groupBy("v").agg(F.min("u").alias("m"))
-    spokes = e.join(mins, "v").select(F.col("u").alias("a"), F.col("m").alias("b"))
-    hubs = mins.select(F.col("v").alias("a"), F.col("m").alias("b"))
+    spokes = edges.join(smallest, edges["v"] == smallest["n"]).select(edges["u"].alias("a"), smallest["m"].alias("b"))
+    hubs = smallest.select(F.col("n").alias("a"), F.col("m").alias("b"))
     return _oriented(spokes.unionByName(hubs), "a", "b")
 
 
@@ -71,8 +72,7 @@ def _is_star_forest(e: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         src: str = "src", dst: str = "dst", vertex: str = "id",
-                         max_rounds: int = 64) -> DataFrame:
+                         src: str = "src", dst: str = "dst", vertex: str = "id") -> DataFrame:
     """Label every vertex with the smallest vertex of its component.
 
     ``edges`` holds undirected edges in ``src``/``dst``; direction, repeats
@@ -80,30 +80,26 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
     vertices that may have no edge; every edge endpoint is a vertex too.
     Returns ``id, component``.
     """
-    tune(edges.sparkSession)
-    # Materialise the input first: the rounds then plan over two plain
-    # columns, however large the expressions that produced the edges were.
-    base = materialize(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "cc-input")
-    e = _oriented(base, "src", "dst")
-    rounds, previous = 0, None
-    while True:
-        rounds += 1
-        if rounds > max_rounds:
-            raise ComponentsDidNotConverge(f"no convergence after {max_rounds} rounds")
-        e = materialize(_small_star(_large_star(e)), f"cc-round{rounds}")
+    spark = tune(edges.sparkSession)
+    with RunTables(spark) as tables:
+        # Written first: the rounds then plan over two plain columns, however
+        # large the expressions that produced the edges were.
+        base = tables.store(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "cc-input")
+        e = tables.store(_oriented(base, "src", "dst"), "cc-edges")
+        previous, size = None, e.count()
         # A star forest is a fixed point of a round, so the exact test is only
         # worth running once the edge count (read from the file footers) holds.
-        size = e.count()
-        if size == previous and _is_star_forest(e):
-            break
-        previous = size
-    labels = (e.select(F.col("v").alias("id"), F.col("u").alias("component"))
-              .unionByName(e.select(F.col("u").alias("id"), F.col("u").alias("component")))
-              .distinct())
-    ends = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id")))
-    if vertices is not None:
-        ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
-    all_ids = ends.where(F.col("id").isNotNull()).distinct()
-    lonely = all_ids.join(labels.select("id"), "id", "left_anti")
-    # written once: callers often use the labels twice (members and joins)
-    return materialize(labels.unionByName(lonely.select("id", F.col("id").alias("component"))), "cc-labels")
+        while size and not (size == previous and _is_star_forest(e)):
+            large = tables.store(large_star(e, tables.store(smallest_neighbours(e), "cc-smallest")), "cc-large")
+            e = tables.store(small_star(large, tables.store(smallest_neighbours(large), "cc-smallest")), "cc-edges")
+            previous, size = size, e.count()
+        labels = (e.select(F.col("v").alias("id"), F.col("u").alias("component"))
+                  .unionByName(e.select(F.col("u").alias("id"), F.col("u").alias("component")))
+                  .distinct())
+        ends = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id")))
+        if vertices is not None:
+            ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
+        all_ids = ends.where(F.col("id").isNotNull()).distinct()
+        lonely = all_ids.join(labels.select("id"), "id", "left_anti")
+        # written once: callers often use the labels twice (members and joins)
+        return materialize(labels.unionByName(lonely.select("id", F.col("id").alias("component"))), "cc-labels")

@@ -20,13 +20,12 @@ from pyspark.sql import functions as F
 from adpulse.functions.ids import has_device_id
 from adpulse.functions.tags import APP_PENDING, CELL_COLUMN, CELL_PENDING, PROFILE_TAGGERS, PENDING, event_tags
 from adpulse.operators.geo import with_cell
-from adpulse.operators.joins import broadcast_if_small
 from adpulse.session import tune
 
 
 def drop_stop_words(words: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
     """Remove rows whose ``column`` equals a stop word exactly (case and spaces count)."""
-    lookup = broadcast_if_small(stop.select(F.col("word").alias(column)).distinct())
+    lookup = stop.select(F.col("word").alias(column)).distinct()
     return words.join(lookup, column, "left_anti")
 
 
@@ -75,7 +74,7 @@ def tag_counts(log: DataFrame, keys: Sequence[str] = (), taggers: Sequence[str]
     if resolution is None:
         final = counted.where(~F.col("tag").startswith(PENDING))
         return final.select(*keys, "tag", F.col("n").alias("count"))
-    joined = counted.join(broadcast_if_small(resolution), counted["tag"] == resolution["pending"], "left")
+    joined = counted.join(resolution, counted["tag"] == resolution["pending"], "left")
     resolved = (F.when(joined["pending"].isNull() & ~counted["tag"].startswith(PENDING), counted["tag"])
                 .otherwise(resolution["tag"]))
     out = joined.select(*[counted[k] for k in keys], resolved.alias("tag"), counted["n"])

@@ -3,8 +3,9 @@ import random
 from pyspark.sql import functions as F
 
 from adpulse.operators import identity as ops
-from adpulse.operators.graph import connected_components
+from adpulse.operators.graph import connected_components, large_star, small_star, smallest_neighbours
 from adpulse.plans import identity as plans
+from adpulse.session import RunTables
 from adpulse.sources.logs import normalize_log
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -73,16 +74,38 @@ def test_components_equal_union_find(spark):
     assert got == _union_find(edges, vertices)
 
 
-def test_demo_graph(spark):
-    edges = [(1, 133), (2, 133), (6, 133), (9, 133), (6, 138), (16, 138), (21, 138), (44, 138),
-             (5, 158), (7, 158)]
+def test_two_bridged_stars_and_a_pair(spark):
+    edges = [(10, 11), (10, 12), (30, 12), (30, 31), (31, 30), (70, 80)]
     got = {r.id: r.component for r in connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
-    assert {k for k, v in got.items() if v == 1} == {1, 2, 6, 9, 16, 21, 44, 133, 138}
-    assert {k for k, v in got.items() if v == 5} == {5, 7, 158}
+    assert got == {10: 10, 11: 10, 12: 10, 30: 10, 31: 10, 70: 70, 80: 70}
     empty = spark.createDataFrame([], "src long, dst long")
     assert connected_components(empty).count() == 0
 
 
+def test_hub_joins_are_split(spark):
+    """With half of all edges on one hub, both joins of a round split the hub's partition."""
+    wanted = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+              "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+              "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+              "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        row = spark.range(0, 60000, numPartitions=8)
+        to_hub = row.select((F.col("id") + 10).alias("v"), F.lit(1).cast("long").alias("u"))
+        from_hub = row.select(F.lit(10**7).cast("long").alias("v"), (F.col("id") + 10).alias("u"))
+        with RunTables(spark) as tables:
+            for edges, step in ((to_hub, large_star), (from_hub, small_star)):
+                e = tables.store(edges, "edges")
+                joined = step(e, tables.store(smallest_neighbours(e), "smallest"))
+                joined.collect()
+                assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_users_merge_transitively(spark):
     # made-up device ids for the test
     rows = [("1", "a", "", "m1", "", ""), ("2", "", "b", "M1", "", ""), ("3", "", "B", "", "c", ""),

@@ -1,5 +1,6 @@
-from adpulse.operators.joins import broadcast_if_small
-from adpulse.session import checkpoint_root, local_path, materialize
+import os
+
+from adpulse.session import RunTables, checkpoint_root, local_path, materialize
 
 
 def test_round_tables_live_under_the_checkpoint_folder(spark):
@@ -12,10 +13,9 @@ def test_round_tables_live_under_the_checkpoint_folder(spark):
     assert sorted(r.x for r in table.collect()) == list(range(10))
 
 
-def test_broadcast_only_within_the_bound(spark):
-    small = spark.range(3)
-    assert broadcast_if_small(small, max_rows=2) is small
-    hinted = broadcast_if_small(small, max_rows=5)
-    assert hinted is not small
-    plan = spark.range(100).join(hinted, "id")._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
+def test_run_tables_are_removed_after_the_run(spark):
+    with RunTables(spark) as tables:
+        stored = tables.store(spark.range(5), "scratch")
+        folder = local_path(tables.paths[0])
+        assert stored.count() == 5 and os.path.isdir(folder)
+    assert not os.path.exists(folder)
