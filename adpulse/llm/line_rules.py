@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+WHITE_SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 SENTENCE_END = r"[.!?…:;][\"'”’»)\]]*[\x20\x09-\x0D]*$"
+#: A sentence's end is looked for in this many last characters.
+TAIL = 10
 #: Three or more separators of a menu or a table row.
 NAVIGATION = r"([|»•›>].*){3}"
 #: Notices that pages repeat; lower case.
@@ -21,6 +24,8 @@ NOTICES = r"(cookie|javascript|privacy policy|terms of (use|service)|all rights
 LONGEST_NOTICE = 300
 #: Five exclamation marks or more: a shouted line.
 SHOUTED = r"(!.*){5}"
+#: Lines without any of these need none of the tests on marks.
+ANY_MARK = r"[|»•›>!#*$%&<]"
 MAX_SYMBOL_SHARE = 0.05
 
 
@@ -35,13 +40,12 @@ def has_word(line: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line is running text; lines without a word pass."""
     notice = (F.length(line) <= LONGEST_NOTICE) & F.lower(line).rlike(NOTICES)
-    return ~has_word(line) | (
-        line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(SHOUTED) & ~notice
-        & (count_symbols(line) <= MAX_SYMBOL_SHARE * F.length(line)))
+    marked = line.rlike(NAVIGATION) | line.rlike(SHOUTED) | (count_symbols(line) > MAX_SYMBOL_SHARE * F.length(line))
+    return ~has_word(line) | (F.substring(line, -TAIL, TAIL).rlike(SENTENCE_END) & ~(line.rlike(ANY_MARK) & marked) & ~notice)
 
 
-def _repeated_words(words: Column) -> Column:
-    """Words covered by three-word windows that occur at least twice; ``words`` is a plain column."""
+def _window_hashes(words: Column) -> Column:
+    """A hash per run of three words; ``words`` is a plain column."""
     last = F.size(words) - 3
     windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
         F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
@@ -57,7 +61,7 @@ def apply_line_rules(docs: DataFrame, text: str = "text", max_loss: float = 0.5)
     A null text counts as empty, loses nothing and is kept; existing columns of these
     names are replaced, and all other columns and rows stay.
     """
-    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost", "kept")
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost", "kept", "hashes")
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(whole, "\n", -1)
     with_word = F.filter(lines, has_word)
@@ -67,16 +71,16 @@ def apply_line_rules(docs: DataFrame, text: str = "text", max_loss: float = 0.5)
         count_symbols(whole).cast("long").alias("n_symbols"),
         (F.size(with_word) - F.size(F.array_distinct(with_word))).cast("long").alias("n_dup_lines"),
         F.array_join(F.filter(lines, line_passes), "\n").alias("clean_text"),
-        F.filter(F.split(whole, WHITE_SPACE, -1), lambda w: w != "").alias("n_words"))
-    # Repeated windows: hash each, and only where hashes repeat sort them with their places.
-    hashed = counted.withColumn("n_repeat_words", _repeated_words(F.col("n_words")))
-    ranked = hashed.withColumn("n_repeat_words", F.when(
-        F.size(F.array_distinct("n_repeat_words")) < F.size("n_repeat_words"),
-        F.array_sort(F.transform("n_repeat_words", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    sorted_windows = F.col("n_repeat_words")
-    same = lambda x, k: F.coalesce(F.get(sorted_windows, k)["h"] == x["h"], F.lit(False))
+        F.when(has_word(whole), F.split(F.btrim(whole, F.lit(WHITE_SPACE_CHARS)), WHITE_SPACE, -1))
+        .otherwise(F.array().cast("array<string>")).alias("n_words"))
+    # Repeated windows: only texts with equal hashes sort them, with their places.
+    hashed = counted.withColumn("hashes", _window_hashes(F.col("n_words")))
+    ranked = hashed.withColumn("hashes", F.when(
+        F.size(F.array_distinct("hashes")) < F.size("hashes"),
+        F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    same = lambda x, k: F.coalesce(F.get("hashes", k)["h"] == x["h"], F.lit(False))
     places = ranked.withColumn("n_repeat_words", F.sort_array(F.transform(
-        F.filter(sorted_windows, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"])))
+        F.filter("hashes", lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))).drop("hashes")
     covered = F.transform("n_repeat_words", lambda p, k: F.least(
         F.lit(3), F.coalesce(F.get(F.col("n_repeat_words"), k + 1) - p, F.lit(3))))
     return places.withColumns({
