@@ -5,11 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.benchmark_leaks import find_benchmark_passages
 from adpulse.llm.bounded_ring import assign_shards
+from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_rules import apply_line_rules
 from adpulse.llm.near_duplicates import near_duplicates
+from adpulse.llm.packing import pack_documents
+from adpulse.llm.perplexity_filter import judge_documents
 from adpulse.llm.repeated_passages import remove_repeated_passages
 from adpulse.llm.site_boilerplate import drop_site_boilerplate
+from adpulse.llm.url_filter import Rule, judge_urls
+
+#: Known good and bad parts of the web: host, start of the path, verdict.
+URL_RULES = [
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +63,28 @@ def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), (F.col("kept") & ~failed).alias("kept"), "lost")
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices per document."""
+    return scan_licenses(_table(spark, folder, "documents"))
+
+
+def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity and verdict per document, from a model of the documents labelled good."""
+    return judge_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, exact or slightly edited."""
+    return find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2,048 words."""
+    return pack_documents(_table(spark, folder, "documents"))
