@@ -34,7 +34,7 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[int
     rooms: list[tuple[int, int]] = []
     for k in sorted(range(len(pieces)), key=lambda k: (-pieces[k][0], k)):
         length, source, cluster = pieces[k]
-        s = 1 << bits.setdefault(("source", source), len(bits))
+        s = 1 << bits.setdefault(("source", source), len(bits)) if source is not None else 0
         c = 1 << bits.setdefault(("cluster", cluster), len(bits)) if cluster in shared else 0
         at = bisect_left(rooms, (length, -1))
         while at < len(rooms) and (bitmaps[rooms[at][1]][0] & s or bitmaps[rooms[at][1]][1] & c):
@@ -71,18 +71,21 @@ def _packer(capacity: int):
     return pack
 
 
-def pack_documents(docs: DataFrame, capacity: int = 2048, source: str = "source", cluster: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 2048, source: str | None = "source", cluster: str | None = None) -> DataFrame:
     """Sequences of at most ``capacity`` words: ``sequence, slot, doc_id, first_word, n_words, text``.
 
     Returns one row per piece. A document longer than a sequence is cut into pieces of full
     length and a rest. Words are separated by white space and joined by one space.
     ``cluster`` names a column that is equal for duplicates; without it, equal texts are.
+    ``source=None`` lets documents of one source meet, which fills sequences better where
+    few sources hold most documents.
 
     Null and blank texts have nothing to pack and give no row. Rows without a source
     count as one source. Repeated rows are packed as documents of one cluster.
     """
     together = F.col(cluster) if cluster else F.coalesce(F.col("text"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(source).alias("source"),
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
+                       (F.xxhash64(source) if source else F.lit(None).cast("long")).alias("source"),
                        F.xxhash64(together).alias("cluster"), F.col("text").alias("text"))
     groups = 1 + docs.count() // GROUP_DOCUMENTS
     dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)))
