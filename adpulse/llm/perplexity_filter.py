@@ -209,7 +209,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.995,
     """
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     with RunTables(docs.sparkSession) as tables:
-        model = train(tables, docs.join(trusted, "doc_id", "left_semi").select("text"))
+        # texts are dealt by id whatever the size of the labels, so that the plan is the same at every size
+        model = train(tables, docs.join(trusted.hint("shuffle_hash"), "doc_id", "left_semi").select("text"))
         perplexity = F.when(F.col("n_chars") > 0, F.exp(-F.col("log_p") / F.col("n_chars")))
         scored = materialize(log_likelihoods(docs, model).withColumn("perplexity", perplexity).drop("log_p"), "perplexities")
     known = scored.join(trusted, "doc_id", "left_semi")
@@ -225,4 +226,4 @@ def keep_likely_documents(docs: DataFrame, labels: DataFrame, quantile: float =
                           margin: float = 1.1) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` has a text that ``judge_documents`` rejects."""
     judged = materialize(judge_documents(docs, labels, quantile, margin).where("NOT kept").select("doc_id"), "unlikely-documents")
-    return docs.join(judged, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(judged.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
