@@ -184,7 +184,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         members = tables.store(candidates.join(classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"),
                                "candidate-groups")
         placed = tables.store(_placements(members), "placements")
-        links = (rows.join(placed, "doc_id").groupBy("group", "cell", "low", "high")
+        # texts are dealt by id whatever the number of candidates, so that the plan is the same at every size
+        links = (rows.join(placed.hint("shuffle_hash"), "doc_id").groupBy("group", "cell", "low", "high")
                  .applyInArrow(_linker(shingle_words, percent), "src long, dst long"))
         labels = connected_components(links)
         named = classes.join(labels, "id", "left").select(
