@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from adpulse.functions.parsing import whole
+
 # A coordinate must be a plain decimal number: optional sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = whole(r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)")
 
 # The bounding box of points worth geocoding (all bounds strict).
 LAT_MIN, LAT_MAX = 3.0, 54.0

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 WRAPPER_PREFIX = "renderReverse&&renderReverse("
 WRAPPER_SUFFIX = ")"
 
-ANSWER_SCHEMA = "result struct<business:string, pois array<struct<tag:string>>>, pois array<struct<tag:string>>"
-
 
 def wrapped(body: Column) -> Column:
     """True when the body is the JSONP wrapper around something."""
@@ -30,20 +28,30 @@ def inner_json(body: Column) -> Column:
     return F.substr(body, F.lit(start), F.length(body) - F.lit(len(WRAPPER_PREFIX) + len(WRAPPER_SUFFIX)))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    trimmed = F.trim(text)
-    return (trimmed.startswith("{") & trimmed.endswith("}")
-            & F.json_object_keys(text).isNotNull())
+def _answer(body: Column) -> Column:
+    """The text between the wrapper's parts as the only element of a JSON array, NULL if that is no JSON.
+
+    In brackets, text after the object is an error or a second element instead of being ignored.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), inner_json(body), F.lit("]")))
 
 
-def well_formed(body: Column) -> Column:
-    """True when the body is the wrapper around a JSON object."""
-    return F.coalesce(wrapped(body) & is_json_object(inner_json(body)), F.lit(False))
+def _is_type(value: Column, name: str) -> Column:
+    return F.schema_of_variant(value).startswith(name)
 
 
-def _non_empty(c: Column) -> Column:
-    return F.when(c != "", c)
+def _text(answer: Column, path: str) -> Column:
+    """The non-empty string at ``path``; NULL for anything else, numbers and lists included."""
+    value = F.try_variant_get(answer, f"$[0].{path}", "variant")
+    text = F.when(_is_type(value, "STRING"), F.try_variant_get(answer, f"$[0].{path}", "string"))
+    return F.when(text != "", text)
+
+
+def well_formed(body: Column) -> Column:
+    """True when the body is the wrapper around one JSON object."""
+    answer = _answer(body)
+    one = F.try_variant_get(answer, "$[1]", "variant").isNull()
+    return F.coalesce(wrapped(body) & one & _is_type(F.try_variant_get(answer, "$[0]", "variant"), "OBJECT"), F.lit(False))
 
 
 def business_text(status: Column, body: Column, nested_pois: bool = False) -> Column:
@@ -51,12 +59,8 @@ def business_text(status: Column, body: Column, nested_pois: bool = False) -> Co
 
     With ``nested_pois`` a ``pois`` list under ``result`` is also tried.
     """
-    answer = F.from_json(inner_json(body), ANSWER_SCHEMA)
-    candidates = [_non_empty(answer["result"]["business"]),
-                  _non_empty(F.get(answer["pois"], 0)["tag"])]
-    if nested_pois:
-        candidates.append(_non_empty(F.get(answer["result"]["pois"], 0)["tag"]))
-    return F.when((status == 200) & well_formed(body), F.coalesce(*candidates))
+    paths = ["result.business", "pois[0].tag"] + (["result.pois[0].tag"] if nested_pois else [])
+    return F.when((status == 200) & well_formed(body), F.coalesce(*[_text(_answer(body), p) for p in paths]))
 
 
 def failure_reason(status: Column, body: Column, business: Column) -> Column:

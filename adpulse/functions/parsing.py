@@ -13,12 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
+def whole(pattern: str) -> str:
+    """``pattern`` for the whole text. ``$`` would also match before a final line break."""
+    return f"(?s)^({pattern})(?!.)"
+
+
 # An int field: optional sign, then ASCII digits only; out-of-range values fail.
-INT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT = r"[+-]?[0-9]+"
+INT_PATTERN = whole(INT_TEXT)
 
 # A double field after trimming code points up to U+0020: optional sign, then
 # NaN, Infinity, or a decimal with optional exponent and an optional f/d suffix.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)$"
+DOUBLE_TEXT = r"[+-]?(NaN|Infinity|([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)"
+DOUBLE_PATTERN = whole(DOUBLE_TEXT)
 
 # Leading and trailing characters the JVM trims before reading a double.
 EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"

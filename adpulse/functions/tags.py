@@ -92,7 +92,7 @@ def app_pending(include_named: bool = False) -> Column:
 
     With ``include_named`` an event that has a name is tagged ``APP`` + that name.
     """
-    pending = _tag_if((_c("appname") == "") & (_c("appid") != ""), APP_PENDING, _c("appid"))
+    pending = _tag_if(_c("appname") == "", APP_PENDING, _c("appid"))
     if include_named:
         pending = F.when(_c("appname") != "", F.concat(F.lit("APP"), _c("appname"))).otherwise(pending)
     return F.array(pending)

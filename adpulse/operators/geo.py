@@ -113,8 +113,11 @@ def geocode_points(points: DataFrame, fetch: Callable[[str, str], tuple[int, str
 
     ``fetch(lat, long)`` returns ``(status, body)``; it runs on the executors,
     a batch of points at a time, so the calls spread over the cluster.
-    ``points`` must already be distinct.
+    ``points`` must already be distinct. They are dealt out first, as few points would
+    otherwise sit in one partition and be asked one after another.
     """
+    spark = points.sparkSession
+
     def ask(batches):
         import datetime
 
@@ -129,4 +132,5 @@ def geocode_points(points: DataFrame, fetch: Callable[[str, str], tuple[int, str
             yield pd.DataFrame({"lat": pdf["lat"], "long": pdf["long"], "status": statuses,
                                 "body": bodies, "fetched_at": pd.to_datetime(times)})
 
-    return points.select("lat", "long").mapInPandas(ask, RESPONSE_SCHEMA)
+    dealt = points.select("lat", "long").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.mapInPandas(ask, RESPONSE_SCHEMA)

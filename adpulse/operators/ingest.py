@@ -67,11 +67,14 @@ def parse_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     return split.selectExpr(*exprs)
 
 
+def short_lines(lines: DataFrame) -> DataFrame:
+    """Lines with too few fields, with their ``field_count``; other columns stay."""
+    return split_lines(lines).where(F.col(FIELD_COUNT) < S.NUM_FIELDS).drop(FIELDS)
+
+
 def dropped_lines(lines: DataFrame) -> DataFrame:
     """Lines that ingestion drops: file_name, line_no, field_count, line."""
-    return (split_lines(lines)
-            .where(F.col(FIELD_COUNT) < S.NUM_FIELDS)
-            .select("file_name", "line_no", FIELD_COUNT, "line"))
+    return short_lines(lines).select("file_name", "line_no", FIELD_COUNT, "line")
 
 
 def file_audit(lines: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse import schema as S
-from adpulse.functions.parsing import DOUBLE_PATTERN, EDGE_CONTROL, INT_PATTERN
+from adpulse.functions.parsing import DOUBLE_TEXT, EDGE_CONTROL, INT_TEXT
 from adpulse.operators import ingest as ops
 from adpulse.operators.funnel import funnel_report
 from adpulse.plans import tables
 from adpulse.session import scratch_path
 from adpulse.sources import sinks
-from adpulse.sources.logs import read_lines_table, read_log, read_text_lines
+from adpulse.sources.logs import number_lines, read_lines_table, read_log, read_raw_text
 
 
 def _sql_field(index: int) -> str:
@@ -24,7 +24,7 @@ def _sql_field(index: int) -> str:
 
 
 def _sql_int(text: str) -> str:
-    return (f"coalesce(CASE WHEN regexp_full_match({text}, '{INT_PATTERN[1:-1]}') "
+    return (f"coalesce(CASE WHEN regexp_full_match({text}, '{INT_TEXT}') "
             f"THEN TRY_CAST({text} AS INTEGER) END, 0)")
 
 
@@ -34,7 +34,7 @@ def _sql_trim(text: str) -> str:
 
 def _sql_double(text: str) -> str:
     trimmed = _sql_trim(text)
-    return (f"coalesce(CASE WHEN regexp_full_match({trimmed}, '{DOUBLE_PATTERN[1:-1]}') "
+    return (f"coalesce(CASE WHEN regexp_full_match({trimmed}, '{DOUBLE_TEXT}') "
             f"THEN TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) END, 0.0)")
 
 
@@ -51,10 +51,10 @@ def _sql_typed(name: str, index: int) -> str:
 def _sql_unreadable(name: str, index: int) -> str:
     text = f"string_split(line, ',')[{index + 1}]"
     if S.type_name(name) == "int":
-        ok = f"(regexp_full_match({text}, '{INT_PATTERN[1:-1]}') AND TRY_CAST({text} AS INTEGER) IS NOT NULL)"
+        ok = f"(regexp_full_match({text}, '{INT_TEXT}') AND TRY_CAST({text} AS INTEGER) IS NOT NULL)"
     else:
         trimmed = _sql_trim(text)
-        ok = (f"(regexp_full_match({trimmed}, '{DOUBLE_PATTERN[1:-1]}') AND "
+        ok = (f"(regexp_full_match({trimmed}, '{DOUBLE_TEXT}') AND "
               f"TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) IS NOT NULL)")
     return f"count_if({text} <> '' AND NOT {ok})"
 
@@ -176,9 +176,16 @@ def ingest_lines_job(lines: DataFrame, out_path: str, codec: str = "snappy",
 def ingest_text_job(spark: SparkSession, text_path: str, out_path: str, codec: str = "snappy",
                     partition_by: list[str] | None = None, quarantine_path: str | None = None,
                     mode: str = "errorifexists") -> None:
-    """Ingest raw log files (plain or bzip2) into the typed Parquet log."""
-    ingest_lines_job(read_text_lines(spark, text_path), out_path, codec, partition_by,
-                     quarantine_path, mode)
+    """Ingest raw log files (plain or bzip2) into the typed Parquet log.
+
+    Lines are parsed as they are read, with no shuffle. Only the dropped lines
+    are given their line numbers, for the quarantine table.
+    """
+    raw = read_raw_text(spark, text_path)
+    sinks.write_log(ops.parse_log(raw), out_path, codec=codec, partition_by=partition_by, mode=mode)
+    if quarantine_path:
+        numbered = number_lines(ops.short_lines(raw), splits_of=raw, keep=("field_count",))
+        numbered.select("file_name", "line_no", "field_count", "line").write.mode(mode).parquet(quarantine_path)
 
 
 def area_funnel_from_lines_job(spark: SparkSession, lines_path: str, out_path: str,

@@ -10,6 +10,7 @@ the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators.funnel import area_counts, funnel_report, funnel_rules_diff
 from adpulse.plans import tables
@@ -19,7 +20,7 @@ from adpulse.sources.logs import read_log
 
 # The canonical log in SQL: NULL strings become '' and NULL numbers 0.
 CANONICAL_LOG_SQL = """
-SELECT coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
+SELECT substr(coalesce(requestdate, ''), 1, 13) AS hour, coalesce(provincename, '') AS provincename, coalesce(cityname, '') AS cityname,
        coalesce(mediatype, 0) AS mediatype, coalesce(channelid, '') AS channelid,
        coalesce(client, 0) AS client, coalesce(networkmannername, '') AS networkmannername,
        coalesce(adspacetype, 0) AS adspacetype,
@@ -59,6 +60,7 @@ FUNNEL_BY_OS_SQL = _exclusive_by("client")
 FUNNEL_BY_NETWORK_SQL = _exclusive_by("networkmannername")
 FUNNEL_BY_PROVINCE_SQL = _exclusive_by("provincename")
 FUNNEL_BY_AD_SLOT_SQL = _exclusive_by("adspacetype")
+FUNNEL_BY_HOUR_SQL = _exclusive_by("hour")
 
 AREA_FUNNEL_INDEPENDENT_SQL = f"""
 WITH log AS ({CANONICAL_LOG_SQL})
@@ -139,6 +141,12 @@ def funnel_by_ad_slot(spark: SparkSession, base: str) -> DataFrame:
     return funnel_report(tables.log(spark, base), ["adspacetype"], "exclusive")
 
 
+def funnel_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel per hour of the event ('2026-03-01 05'); late events count in the hour they happened."""
+    hours = tables.log(spark, base).withColumn("hour", F.substring("requestdate", 1, 13))
+    return funnel_report(hours, ["hour"], "exclusive")
+
+
 def area_rules_diff(spark: SparkSession, base: str) -> DataFrame:
     """Independent vs exclusive valid requests, wins, spend and cost per area."""
     return funnel_rules_diff(tables.log(spark, base), AREA_KEYS)

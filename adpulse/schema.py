@@ -70,6 +70,9 @@ def type_name(name: str) -> str:
 
 LOG_SCHEMA = T.StructType([T.StructField(n, field_type(n), True) for n in LOG_FIELDS])
 
+# For reading files of any writer: the layout and the legacy column names.
+ANY_LOG_SCHEMA = T.StructType([*LOG_SCHEMA.fields, *(T.StructField(old, field_type(new), True) for old, new in LEGACY_NAMES.items())])
+
 NUMERIC_FIELDS = tuple(n for n in LOG_FIELDS if n in INT_FIELDS or n in DOUBLE_FIELDS)
 STRING_FIELDS = tuple(n for n in LOG_FIELDS if n not in INT_FIELDS and n not in DOUBLE_FIELDS)
 

@@ -15,37 +15,27 @@ from pyspark.sql import types as T
 from adpulse import schema as S
 
 
-def _canonical_sql(source: str | None, name: str, source_type: T.DataType | None) -> str:
-    """SQL for one canonical column: the right type, and '' or 0 for NULL."""
+def _canonical_sql(sources: list[T.StructField], name: str) -> str:
+    """SQL for one canonical column: the first source with a value, in the right type, else '' or 0."""
     kind = S.type_name(name)
     default = {"int": "0", "double": "0.0D", "string": "''"}[kind]
-    if source is None:
-        value = "NULL"
-    else:
-        ref = f"`{source}`"
-        same = {"int": T.IntegerType, "double": T.DoubleType, "string": T.StringType}[kind]
-        value = ref if isinstance(source_type, same) else f"try_cast({ref} AS {kind.upper()})"
-    return f"coalesce({value}, {default}) AS `{name}`"
+    same = {"int": T.IntegerType, "double": T.DoubleType, "string": T.StringType}[kind]
+    values = [f"`{s.name}`" if isinstance(s.dataType, same) else f"try_cast(`{s.name}` AS {kind.upper()})" for s in sources]
+    return f"coalesce({', '.join([*values, default])}) AS `{name}`"
 
 
 def normalize_log(log: DataFrame) -> DataFrame:
     """Bring a typed log from any writer into the canonical layout.
 
-    Accepts ``longT`` for ``long``, casts every column to its fixed type,
+    Accepts ``longT`` for ``long`` (also side by side), casts every column to its fixed type,
     turns NULL into '' or 0 and drops columns outside the layout. A column the
     input lacks entirely is filled with '' or 0. Only a projection is added,
     so column pruning and filters still reach the scan. The projection is
     handed over as SQL text in one call, which keeps building it cheap.
     """
-    types = {f.name: f.dataType for f in log.schema.fields}
-    exprs = []
-    for name in S.LOG_FIELDS:
-        source = name if name in types else None
-        if source is None:
-            legacy = [old for old, new in S.LEGACY_NAMES.items() if new == name and old in types]
-            source = legacy[0] if legacy else None
-        exprs.append(_canonical_sql(source, name, types.get(source) if source else None))
-    return log.selectExpr(*exprs)
+    fields = {f.name: f for f in log.schema.fields}
+    names = {name: [name, *(old for old, new in S.LEGACY_NAMES.items() if new == name)] for name in S.LOG_FIELDS}
+    return log.selectExpr(*[_canonical_sql([fields[n] for n in own if n in fields], name) for name, own in names.items()])
 
 
 def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -57,7 +47,12 @@ def read_log(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """
     paths = [path] if isinstance(path, str) else list(path)
     raw = spark.read.parquet(*paths)
-    fields, retyped = [], False
+    # A folder may mix files with the current and the legacy name of a column, while Spark
+    # takes the schema from one of them: both names are read, absent ones as NULL.
+    present = set(raw.columns)
+    fields = [T.StructField(absent, S.field_type(new), True) for old, new in S.LEGACY_NAMES.items()
+              for absent in {old, new} - present if present & {old, new}]
+    retyped = bool(fields)
     for f in raw.schema.fields:
         name = S.LEGACY_NAMES.get(f.name, f.name)
         dtype = f.dataType
@@ -83,24 +78,29 @@ def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     a file numbers its own lines, and a small per-split count table gives each
     split its starting offset.
     """
+    return number_lines(read_raw_text(spark, path))
+
+
+def read_raw_text(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Raw log lines with what ``number_lines`` needs: ``file_name, block_start, row_id, line``."""
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("row_id"),
-                   F.col("value").alias("line")))
-    return number_lines(raw)
+    return (spark.read.text(paths)
+            .select(F.col("_metadata.file_path").alias("file_name"),
+                    F.col("_metadata.file_block_start").alias("block_start"),
+                    F.monotonically_increasing_id().alias("row_id"),
+                    F.col("value").alias("line")))
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
+def number_lines(raw: DataFrame, splits_of: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Give each line its 1-based position within its file.
 
     ``raw`` holds ``file_name, block_start, row_id, line`` where ``row_id``
     increases with the line's position inside its split. Splits are counted
     (one small row per split), their starting offsets are a running sum over
     the splits of one file, and each line adds its position in the split.
+    ``raw`` may be a selection of the lines of ``splits_of``; ``keep`` names more columns to return.
     """
-    splits = (raw.groupBy("file_name", "block_start")
+    splits = ((raw if splits_of is None else splits_of).groupBy("file_name", "block_start")
               .agg(F.min("row_id").alias("first_row"), F.count(F.lit(1)).alias("n")))
     w = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_name", "block_start", "first_row",
@@ -108,4 +108,4 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return (raw.join(offsets, ["file_name", "block_start"])
             .select("file_name",
                     (F.col("offset") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
-                    "line"))
+                    "line", *keep))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.metrics import finalize_partials, metric_partials
-from adpulse.schema import AREA_KEYS, LOG_SCHEMA
+from adpulse.schema import ANY_LOG_SCHEMA, AREA_KEYS
 from adpulse.sources.logs import normalize_log
 from adpulse.streaming.snapshots import read_latest, write_snapshot
 
@@ -21,7 +21,7 @@ from adpulse.streaming.snapshots import read_latest, write_snapshot
 def start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
           max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Start the live funnel over typed-log Parquet files landing in ``source_dir``."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(ANY_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log = normalize_log(reader.parquet(source_dir))

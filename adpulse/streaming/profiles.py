@@ -27,7 +27,7 @@ from adpulse.operators import identity
 from adpulse.operators import profiles as prof
 from adpulse.operators.graph import connected_components
 from adpulse.operators.tagging import tag_counts
-from adpulse.schema import LOG_SCHEMA
+from adpulse.schema import ANY_LOG_SCHEMA
 from adpulse.sources.logs import normalize_log
 from adpulse.streaming.snapshots import read_latest, read_snapshot, write_snapshot
 
@@ -72,43 +72,46 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFr
     Writes, for this batch id: the new labels snapshot, the batch's tag-count
     delta, and the profiles snapshot, in which only the users the batch
     touched are rebuilt; every other user's row is carried over unchanged.
+    A later batch without the state of the one before it is an error.
     """
     spark = batch.sparkSession
     root = state_dir.rstrip("/")
-    batch = batch.persist()  # read by the count and the identity steps; dropped at the end
-    log = normalize_log(batch)
-    prev_labels = prev_profiles = None
-    if batch_id > 0:
-        prev_labels = read_snapshot(spark, f"{root}/labels", batch_id - 1)
-        prev_profiles = read_snapshot(spark, f"{root}/profiles", batch_id - 1)
-    if prev_labels is not None:
-        prev_labels = prev_labels.select("id", "user_key")
-
-    taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
-    keyed = log.withColumn("primary_id", primary_device_id())
-    delta = tag_counts(keyed, ["primary_id"], taggers, names=names, stop=stop, cells=cells)
-    write_snapshot(delta, f"{root}/counts", batch_id)
-
-    events = identity.identified_events(log, keep=())
-    labels, local, gone = _merge_labels(prev_labels, events)
-    write_snapshot(labels, f"{root}/labels", batch_id)
-    local = read_snapshot(spark, f"{root}/labels", batch_id).join(local.select("id"), "id", "left_semi")
-
-    counts = _counts_for(spark, root, batch_id, local)
-    rebuilt = prof.user_profiles(prof.user_tag_counts(counts, local), local)
-    if prev_profiles is not None and gone is not None:
-        stale = gone.unionByName(local.select("user_key")).distinct()
-        kept = prev_profiles.select("user_key", "ids", "tags").join(stale, "user_key", "left_anti")
-        rebuilt = kept.unionByName(rebuilt)
-    write_snapshot(rebuilt, f"{root}/profiles", batch_id)
-    batch.unpersist()
+    batch = batch.persist()  # read by the count and the identity steps
+    try:
+        log = normalize_log(batch)
+        prev_labels = prev_profiles = None
+        if batch_id > 0:
+            prev_labels = read_snapshot(spark, f"{root}/labels", batch_id - 1)
+            prev_profiles = read_snapshot(spark, f"{root}/profiles", batch_id - 1)
+        if prev_labels is not None:
+            prev_labels = prev_labels.select("id", "user_key")
+
+        taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
+        keyed = log.withColumn("primary_id", primary_device_id())
+        delta = tag_counts(keyed, ["primary_id"], taggers, names=names, stop=stop, cells=cells)
+        write_snapshot(delta, f"{root}/counts", batch_id)
+
+        events = identity.identified_events(log, keep=())
+        labels, local, gone = _merge_labels(prev_labels, events)
+        write_snapshot(labels, f"{root}/labels", batch_id)
+        local = read_snapshot(spark, f"{root}/labels", batch_id).join(local.select("id"), "id", "left_semi")
+
+        counts = _counts_for(spark, root, batch_id, local)
+        rebuilt = prof.user_profiles(prof.user_tag_counts(counts, local), local)
+        if prev_profiles is not None and gone is not None:
+            stale = gone.unionByName(local.select("user_key")).distinct()
+            kept = prev_profiles.select("user_key", "ids", "tags").join(stale, "user_key", "left_anti")
+            rebuilt = kept.unionByName(rebuilt)
+        write_snapshot(rebuilt, f"{root}/profiles", batch_id)
+    finally:
+        batch.unpersist()
 
 
 def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
           names: DataFrame, stop: DataFrame, cells: DataFrame | None = None,
           max_files_per_trigger: int | None = None, available_now: bool = False) -> StreamingQuery:
     """Start keeping profiles over typed-log Parquet files landing in ``source_dir``."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
+    reader = spark.readStream.schema(ANY_LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source_dir)

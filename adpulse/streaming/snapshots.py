@@ -6,7 +6,6 @@ its own folder, so a replayed batch replaces what its first attempt left.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +20,9 @@ def write_snapshot(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
-def read_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The snapshot of one batch, or None when that batch wrote none."""
-    try:
-        return spark.read.parquet(snapshot_path(root, batch_id))
-    except AnalysisException:
-        return None
+def read_snapshot(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The snapshot of one batch; an error if it is missing."""
+    return spark.read.parquet(snapshot_path(root, batch_id))
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame:
