@@ -169,9 +169,12 @@ def _labels(spark: SparkSession, base: str) -> DataFrame:
     return identity.resolve_identities(identity.identified_events(tables.log(spark, base), keep=()))
 
 
-def user_tag_counts(spark: SparkSession, base: str) -> DataFrame:
-    """One row per (user, tag) with the number of the user's events carrying it."""
-    return prof.user_tag_counts(_primary_counts(spark, base, False), _labels(spark, base))
+def user_tag_counts(spark: SparkSession, base: str, labels: DataFrame | None = None) -> DataFrame:
+    """One row per (user, tag) with the number of the user's events carrying it.
+
+    ``labels`` is the id -> user table, for callers that already have it.
+    """
+    return prof.user_tag_counts(_primary_counts(spark, base, False), labels or _labels(spark, base))
 
 
 def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
