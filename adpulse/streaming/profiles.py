@@ -8,11 +8,10 @@ State, written per micro-batch under ``<state>/<table>/batch=<id>``:
 * ``profiles``: one row per user (sorted ids, tag -> count map), a snapshot
   in which only the users the batch touched are rebuilt.
 
-A batch only re-runs the component search on the part of the id graph it
-touches: the new events' edges plus the old users that share an id with
-them (each old user enters as a star from its key to its ids). Users not
-touched keep their labels. When a new event links two users, the merged
-user takes the smaller key and the other key disappears.
+Users are merged as in ``streaming.users``: the component search sees the
+new events' edges and one link per id seen before, never a user's other ids.
+When a new event links two users, the merged user takes the smaller key and
+the other key disappears.
 """
 
 from __future__ import annotations
@@ -25,32 +24,12 @@ from adpulse.functions.ids import primary_device_id
 from adpulse.functions.tags import PROFILE_TAGGERS
 from adpulse.operators import identity
 from adpulse.operators import profiles as prof
-from adpulse.operators.graph import connected_components
 from adpulse.operators.tagging import tag_counts
 from adpulse.schema import ANY_LOG_SCHEMA
+from adpulse.session import RunTables
 from adpulse.sources.logs import normalize_log
 from adpulse.streaming.snapshots import read_latest, read_snapshot, write_snapshot
-
-
-def _merge_labels(previous: DataFrame | None, events: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
-    """Labels after adding ``events``, recomputing components only where the new edges reach.
-
-    Returns ``(labels, local, gone)``: the full id -> user table, the part
-    that was recomputed (every id of every user the batch touched), and the
-    user keys those users had before (None on the first batch).
-    """
-    new_edges = identity.identity_edges(events)
-    if previous is None:
-        labels = connected_components(new_edges).select("id", F.col("component").alias("user_key"))
-        return labels, labels, None
-    touched_ids = new_edges.select(F.col("dst").alias("id")).distinct()
-    touched_users = previous.join(touched_ids, "id", "left_semi").select("user_key").distinct()
-    old_members = previous.join(touched_users, "user_key", "left_semi")
-    stars = old_members.select(F.col("user_key").alias("src"), F.col("id").alias("dst"))
-    local = connected_components(new_edges.unionByName(stars)).select(
-        "id", F.col("component").alias("user_key"))
-    kept = previous.join(local.select("id"), "id", "left_anti")
-    return kept.unionByName(local), local, touched_users
+from adpulse.streaming.users import LABELS, merge_users
 
 
 def _counts_for(spark: SparkSession, root: str, batch_id: int, ids: DataFrame) -> DataFrame:
@@ -79,30 +58,29 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFr
     batch = batch.persist()  # read by the count and the identity steps
     try:
         log = normalize_log(batch)
-        prev_labels = prev_profiles = None
+        prev_labels, prev_profiles = spark.createDataFrame([], LABELS), None
         if batch_id > 0:
             prev_labels = read_snapshot(spark, f"{root}/labels", batch_id - 1)
             prev_profiles = read_snapshot(spark, f"{root}/profiles", batch_id - 1)
-        if prev_labels is not None:
-            prev_labels = prev_labels.select("id", "user_key")
 
         taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
         keyed = log.withColumn("primary_id", primary_device_id())
         delta = tag_counts(keyed, ["primary_id"], taggers, names=names, stop=stop, cells=cells)
         write_snapshot(delta, f"{root}/counts", batch_id)
 
-        events = identity.identified_events(log, keep=())
-        labels, local, gone = _merge_labels(prev_labels, events)
-        write_snapshot(labels, f"{root}/labels", batch_id)
-        local = read_snapshot(spark, f"{root}/labels", batch_id).join(local.select("id"), "id", "left_semi")
-
-        counts = _counts_for(spark, root, batch_id, local)
-        rebuilt = prof.user_profiles(prof.user_tag_counts(counts, local), local)
-        if prev_profiles is not None and gone is not None:
-            stale = gone.unionByName(local.select("user_key")).distinct()
-            kept = prev_profiles.select("user_key", "ids", "tags").join(stale, "user_key", "left_anti")
-            rebuilt = kept.unionByName(rebuilt)
-        write_snapshot(rebuilt, f"{root}/profiles", batch_id)
+        edges = identity.identity_edges(identity.identified_events(log, keep=()))
+        with RunTables(spark) as tables:
+            labels, moves, added = merge_users(prev_labels, edges, tables)
+            write_snapshot(labels, f"{root}/labels", batch_id)
+            touched = moves.select(F.col("new_key").alias("user_key")).unionByName(added.select("user_key")).distinct()
+            local = tables.store(read_snapshot(spark, f"{root}/labels", batch_id).join(touched, "user_key", "left_semi"),
+                                 "touched-users")
+            counts = _counts_for(spark, root, batch_id, local)
+            rebuilt = prof.user_profiles(prof.user_tag_counts(counts, local), local)
+            if prev_profiles is not None:
+                stale = moves.select(F.col("old_key").alias("user_key"))
+                rebuilt = prev_profiles.join(stale, "user_key", "left_anti").unionByName(rebuilt)
+            write_snapshot(rebuilt, f"{root}/profiles", batch_id)
     finally:
         batch.unpersist()
 

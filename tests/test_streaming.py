@@ -3,8 +3,9 @@ import os
 
 from adpulse.operators.funnel import funnel_report
 from adpulse.schema import AREA_KEYS
+from adpulse.session import RunTables
 from adpulse.sources.logs import normalize_log
-from adpulse.streaming import area_funnel, ingest, profiles
+from adpulse.streaming import area_funnel, ingest, profiles, users
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -79,3 +80,35 @@ def test_profiles_merge_users_across_batches(spark, tmp_out):
     third = add(2, [("4", "P", "C", 1, 1, "x", "m")])
     assert set(third) == {"IM:X"}
     assert third["IM:X"][0] == ["IM:X", "IM:Y", "MC:M"] and third["IM:X"][1]["ZCC"] == 4
+
+
+def test_user_audit_follows_merges(spark, tmp_out):
+    land, state, ckpt = (os.path.join(tmp_out, n) for n in ("land", "state", "ckpt"))
+
+    def deliver(rows):
+        # made-up events: day, imei, mac
+        df = normalize_log(spark.createDataFrame(rows, "requestdate string, imei string, mac string"))
+        df.write.mode("append").parquet(land)
+        return sorted(tuple(r) for r in users.run(spark, land, state, ckpt).collect())
+
+    assert deliver([("2026-03-01 10:00:00", "b", ""), ("2026-03-01 11:00:00", "c", "m"), ("2026-03-01", "", "")]) == []
+    second = [("2026-03-02", "IM:B", "IM:A", 1, 1, 3), ("2026-03-03", "IM:A", "IM:A", 2, 3, 5),
+              ("2026-03-03", "IM:C", "IM:A", 2, 2, 5)]
+    # two days at once: b meets m2, which a holds too; then a and m meet; repeats change nothing
+    assert deliver([("2026-03-03 00:00:00", "a", "m"), ("2026-03-03 00:00:00", "a", "m"),
+                    ("2026-03-02 23:00:00", "b", "m2"), ("2026-03-02 01:00:00", "a", "m2")]) == second
+    assert deliver([("2026-03-04 00:00:00", "b", "m"), ("2026-03-04 00:00:00", "z", "")]) == second
+    labels = {r.id: r.user_key for r in spark.read.parquet(state + "/labels/batch=2").collect()}
+    assert labels == {"IM:A": "IM:A", "IM:B": "IM:A", "IM:C": "IM:A", "MC:M": "IM:A", "MC:M2": "IM:A", "IM:Z": "IM:Z"}
+
+
+def test_known_ids_of_a_user_stay_out_of_the_search(spark, monkeypatch):
+    searched = []
+    search = users.connected_components
+    monkeypatch.setattr(users, "connected_components", lambda e: searched.append(e.count()) or search(e))
+    labels = spark.range(1000).selectExpr("format_string('MC:%04d', id) AS id", "'MC:0000' AS user_key")
+    edges = spark.createDataFrame([("IM:A", "IM:A"), ("IM:A", "MC:0500")], "src string, dst string")
+    with RunTables(spark) as tables:
+        merged, _, _ = users.merge_users(labels, edges, tables)
+        assert {(r.user_key, r["count"]) for r in merged.groupBy("user_key").count().collect()} == {("IM:A", 1001)}
+    assert searched == [3]
