@@ -5,6 +5,7 @@ Examples::
     python -m adpulse ingest --text /logs/2026-03-01 --out /warehouse/adlog --codec zstd \\
         --partition-by provincename,cityname --quarantine /warehouse/adlog_bad
     python -m adpulse area-funnel-text --log /warehouse/adlog --out /reports/area_funnel
+    python -m adpulse app-funnel-text --from-text --lines /logs/2026-03-01 --dict-lines apps.tsv --out /reports/apps
     python -m adpulse profiles --log /warehouse/adlog --dict apps.tsv --stop stop.txt --out /profiles
 
 Jobs that push to a key-value store take ``--connect package.module:factory``,
@@ -53,17 +54,25 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("--password", default=None)
         p.add_argument("--driver", default=None)
 
-    p = sub.add_parser("app-funnel-text")
-    p.add_argument("--lines", required=True, help="raw-lines table (file_name, line_no, line)")
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--from-text", action="store_true",
+                       help="--lines and --dict-lines name text files instead of tables (file_name, line_no, line)")
+
+    p = sub.add_parser("area-funnel-lines", parents=[files])
+    p.add_argument("--lines", required=True)
+    p.add_argument("--out", required=True)
+
+    p = sub.add_parser("app-funnel-text", parents=[files])
+    p.add_argument("--lines", required=True)
     p.add_argument("--dict-lines", required=True)
     p.add_argument("--out", required=True)
 
-    p = sub.add_parser("app-funnel-store-text")
+    p = sub.add_parser("app-funnel-store-text", parents=[files])
     p.add_argument("--lines", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--out", required=True)
 
-    p = sub.add_parser("load-app-dict")
+    p = sub.add_parser("load-app-dict", parents=[files])
     p.add_argument("--dict-lines", required=True)
     p.add_argument("--store", required=True)
     p.add_argument("--out", required=True)
@@ -84,6 +93,7 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("profiles")
     p.add_argument("--log", required=True)
     p.add_argument("--dict", required=True)
+    p.add_argument("--dict-id-field", type=int, default=4, help="position of the app id in the dictionary")
     p.add_argument("--stop", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--store", default=None)
@@ -104,19 +114,23 @@ def main(argv: list[str] | None = None) -> None:
         props = {k: v for k, v in (("user", args.user), ("password", args.password), ("driver", args.driver)) if v}
         job = reports.area_counts_db_job if args.job == "area-counts-db" else reports.area_funnel_db_job
         job(spark, args.log, args.url, args.table, props)
+    elif args.job == "area-funnel-lines":
+        ingest.area_funnel_from_lines_job(spark, args.lines, args.out, text=args.from_text)
     elif args.job == "app-funnel-text":
-        apps.app_funnel_text_job(spark, args.lines, args.dict_lines, args.out)
+        apps.app_funnel_text_job(spark, args.lines, args.dict_lines, args.out, text=args.from_text)
     elif args.job == "app-funnel-store-text":
-        apps.app_funnel_store_text_job(spark, args.lines, args.store, args.out)
+        apps.app_funnel_store_text_job(spark, args.lines, args.store, args.out, text=args.from_text)
     elif args.job == "load-app-dict":
-        apps.load_app_dictionary_job(spark, args.dict_lines, args.store, args.out, _factory(args.connect))
+        apps.load_app_dictionary_job(spark, args.dict_lines, args.store, args.out, _factory(args.connect),
+                                     args.from_text)
     elif args.job == "business-store":
         geo.business_store_job(spark, args.log, args.responses, args.store, args.out,
                                _factory(args.fetch), _factory(args.connect))
     elif args.job == "quarantine-responses":
         geo.quarantine_responses_job(spark, args.responses, args.out)
     elif args.job == "profiles":
-        tags.user_profiles_job(spark, args.log, args.dict, args.stop, args.out, args.store)
+        tags.user_profiles_job(spark, args.log, args.dict, args.stop, args.out, args.store,
+                               dict_id_field=args.dict_id_field)
     spark.stop()
 
 

@@ -13,7 +13,7 @@ from adpulse.plans import tables
 from adpulse.plans.ingest import PARSED_LOG_SQL
 from adpulse.plans.reports import EXCLUSIVE_METRICS_SQL
 from adpulse.sources import dictionaries, sinks
-from adpulse.sources.logs import read_lines_table
+from adpulse.sources.logs import read_lines, read_lines_table
 
 # The app dictionary: tab-split lines with at least five fields; field 4 is
 # the id and field 1 the name; the largest line number wins.
@@ -174,14 +174,16 @@ def app_name_coverage(spark: SparkSession, base: str) -> DataFrame:
 # ---- jobs ----------------------------------------------------------------
 
 def load_app_dictionary_job(spark: SparkSession, dict_lines_path: str, store_path: str, out_path: str,
-                            connect: Callable[[], object] | None = None) -> DataFrame:
+                            connect: Callable[[], object] | None = None, text: bool = False) -> DataFrame:
     """Merge the dictionary into the stored key-value table and push the new pairs.
 
+    With ``text`` the dictionary is read from its tab-separated file.
+
     Writes the store's new contents to ``out_path`` (a new table, so the old
     snapshot stays readable) and, when ``connect`` is given, sets every
     dictionary pair in the external store.
     """
-    updates = (dictionaries.parse_app_dict(spark.read.parquet(dict_lines_path))
+    updates = (dictionaries.load_app_dict(spark, dict_lines_path, text)
                .select(F.col("appid").alias("key"), F.col("appname").alias("value")))
     merged = sinks.upsert_lookup(spark.read.parquet(store_path).select("key", "value"), updates)
     merged.write.parquet(out_path)
@@ -191,17 +193,20 @@ def load_app_dictionary_job(spark: SparkSession, dict_lines_path: str, store_pat
 
 
 def app_funnel_text_job(spark: SparkSession, lines_path: str, dict_lines_path: str, out_path: str,
-                        mode: str = "errorifexists") -> None:
-    """Per-app funnel from raw lines with dictionary names, as comma-joined text."""
-    log = ingest_ops.parse_log(read_lines_table(spark, lines_path))
-    names = dictionaries.parse_app_dict(spark.read.parquet(dict_lines_path))
+                        mode: str = "errorifexists", text: bool = False) -> None:
+    """Per-app funnel from raw lines with dictionary names, as comma-joined text.
+
+    With ``text`` both inputs are plain files, else tables of their lines.
+    """
+    log = ingest_ops.parse_log(read_lines(spark, lines_path, text))
+    names = dictionaries.load_app_dict(spark, dict_lines_path, text)
     sinks.write_report_text(ops.app_report(log, names, "unknown"), out_path, keys=["appname"], mode=mode)
 
 
 def app_funnel_store_text_job(spark: SparkSession, lines_path: str, store_path: str, out_path: str,
-                              mode: str = "errorifexists") -> None:
+                              mode: str = "errorifexists", text: bool = False) -> None:
     """Per-app funnel from raw lines with store names (misses print as null), as text."""
-    log = ingest_ops.parse_log(read_lines_table(spark, lines_path))
+    log = ingest_ops.parse_log(read_lines(spark, lines_path, text))
     kv = spark.read.parquet(store_path)
     names = kv.select(F.col("key").alias("appid"), F.col("value").alias("appname"))
     sinks.write_report_text(ops.app_report(log, names, None), out_path, keys=["appname"], mode=mode)

@@ -16,7 +16,7 @@ from adpulse.operators.funnel import funnel_report
 from adpulse.plans import tables
 from adpulse.session import scratch_path
 from adpulse.sources import sinks
-from adpulse.sources.logs import number_lines, read_lines_table, read_log, read_raw_text
+from adpulse.sources.logs import number_lines, read_lines, read_lines_table, read_log, read_raw_text
 
 
 def _sql_field(index: int) -> str:
@@ -189,8 +189,8 @@ def ingest_text_job(spark: SparkSession, text_path: str, out_path: str, codec: s
 
 
 def area_funnel_from_lines_job(spark: SparkSession, lines_path: str, out_path: str,
-                               mode: str = "errorifexists") -> None:
-    """Exclusive area funnel from a raw-lines table, written as comma-joined text."""
-    lines = read_lines_table(spark, lines_path)
+                               mode: str = "errorifexists", text: bool = False) -> None:
+    """Exclusive area funnel from raw lines (log files with ``text``), written as comma-joined text."""
+    lines = read_lines(spark, lines_path, text)
     report = funnel_report(ops.parse_log(lines), S.AREA_KEYS, "exclusive")
     sinks.write_report_text(report, out_path, keys=list(S.AREA_KEYS), mode=mode)

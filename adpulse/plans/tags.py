@@ -209,17 +209,19 @@ TAG_AUDIENCE_SQL = (f"SELECT tag, count(*) AS users, sum(count)::BIGINT AS event
 # ---- jobs ----------------------------------------------------------------
 
 def user_profiles_job(spark: SparkSession, log_path: str, dict_path: str, stop_path: str, out_path: str,
-                      store_path: str | None = None, fmt: str = "json", mode: str = "errorifexists") -> None:
+                      store_path: str | None = None, fmt: str = "json", mode: str = "errorifexists",
+                      dict_id_field: int = 4) -> None:
     """Profiles path to path: typed log + dictionary file + stop-word file -> one record per user.
 
-    ``dict_path`` and ``stop_path`` are the raw text files; with
+    ``dict_path`` and ``stop_path`` are the raw text files; ``dict_id_field``
+    is the position of the app id in the dictionary (0 in some editions); with
     ``store_path`` (a key-value snapshot table) business-district tags are
     added from each event's geohash cell. Ids and tags are written sorted.
     """
     from adpulse.sources import sinks
     from adpulse.sources.logs import read_log
     log = read_log(spark, log_path)
-    names = dictionaries.read_app_dict(spark, dict_path)
+    names = dictionaries.read_app_dict(spark, dict_path, dict_id_field)
     stop = dictionaries.read_stopwords(spark, stop_path)
     cells = dictionaries.kv_pairs(spark.read.parquet(store_path)) if store_path else None
     taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])

@@ -53,3 +53,10 @@ def read_app_dict(spark, path, key_index: int = 4, name_index: int = 1) -> DataF
 def read_stopwords(spark, path) -> DataFrame:
     """Read a stop-word file: each whole line, untrimmed, is one word."""
     return stop_words(spark.read.text(path).select(F.col("value").alias("word")))
+
+
+def load_app_dict(spark, path, text: bool = False, key_index: int = 4) -> DataFrame:
+    """App id -> name: from a dictionary file with ``text``, else from a table of its lines."""
+    if text:
+        return read_app_dict(spark, path, key_index)
+    return parse_app_dict(spark.read.parquet(path), key_index)

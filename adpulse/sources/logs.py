@@ -70,6 +70,11 @@ def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", "line")
 
 
+def read_lines(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
+    """Raw log lines ready for parsing: from log files with ``text``, else from a table of lines."""
+    return read_raw_text(spark, path) if text else read_lines_table(spark, path)
+
+
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read raw log files (plain or compressed, e.g. ``.bz2``) as lines.
 

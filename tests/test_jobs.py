@@ -2,9 +2,9 @@
 
 import os
 
-from adpulse.plans import apps, geo, ingest, reports
+from adpulse.plans import apps, geo, ingest, reports, tags
 from adpulse.sources.sinks import report_lines
-from tests.helpers import part_files
+from tests.helpers import assert_same_rows, part_files, spark_rows
 
 
 def _lines(path):
@@ -94,3 +94,44 @@ def test_command_line_runs_a_job(sf_small, tmp_out):
                    cwd=root, check=True, timeout=600, capture_output=True)
     rows = [json.loads(line) for f in part_files(out) for line in open(f).read().splitlines() if line]
     assert len(part_files(out)) == 1 and sum(r["count"] for r in rows) > 0
+
+
+def test_jobs_read_text_files(spark, sf_small, tmp_out):
+    t = lambda name: os.path.join(sf_small, f"{name}.parquet")
+    logs, dictionary, stop = (os.path.join(tmp_out, n) for n in ("logs", "apps.tsv", "stop.txt"))
+    spark.read.parquet(t("adlog_lines")).select("line").write.text(logs)
+
+    def write(path, table, column):
+        rows = spark.read.parquet(t(table)).orderBy("line_no").collect()
+        with open(path, "w") as fh:
+            fh.writelines(r[column] + "\n" for r in rows)
+
+    write(dictionary, "app_dict_lines", "line")
+    write(stop, "stopword_lines", "word")
+    for job, inputs, query, keys in (
+            (ingest.area_funnel_from_lines_job, [logs], ingest.area_funnel_from_lines, ["provincename", "cityname"]),
+            (apps.app_funnel_text_job, [logs, dictionary], apps.app_funnel_from_lines, ["appname"]),
+            (apps.app_funnel_store_text_job, [logs, t("kv_snapshot")], apps.app_funnel_from_store, ["appname"])):
+        out = os.path.join(tmp_out, job.__name__)
+        job(spark, *inputs, out, text=True)
+        assert _lines(out) == _expected(query(spark, sf_small), keys)
+    store = apps.load_app_dictionary_job(spark, dictionary, t("kv_snapshot"), os.path.join(tmp_out, "store"), text=True)
+    assert_same_rows(spark_rows(store), spark_rows(apps.store_after_app_load(spark, sf_small)))
+
+    # the dictionary edition with the id in the first field gives the same profiles
+    moved = os.path.join(tmp_out, "moved.tsv")
+    with open(dictionary) as old, open(moved, "w") as new:
+        for line in old:
+            f = line.rstrip("\n").split("\t")
+            new.write("\t".join([f[4], *f[1:]] if len(f) > 4 else f) + "\n")
+    out = os.path.join(tmp_out, "profiles")
+    tags.user_profiles_job(spark, t("adlog"), moved, stop, out, t("kv_snapshot"), fmt="parquet", dict_id_field=0)
+    got = spark_rows(spark.read.parquet(out))
+    assert_same_rows(got, spark_rows(tags.user_profiles_with_business(spark, sf_small)))
+
+
+def test_business_tags_only_add_to_profiles(spark, sf_small):
+    plain = {r.user_key: (r.ids, r.tags) for r in tags.user_profiles(spark, sf_small).collect()}
+    rich = {r.user_key: (r.ids, r.tags) for r in tags.user_profiles_with_business(spark, sf_small).collect()}
+    assert any(t.startswith("BS") for _, found in rich.values() for t in found)
+    assert plain == {k: (ids, {t: n for t, n in found.items() if not t.startswith("BS")}) for k, (ids, found) in rich.items()}
