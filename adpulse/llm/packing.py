@@ -15,6 +15,7 @@ over all groups.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,8 +28,7 @@ _PACKED = "sequence string, slot int, doc_id long, first_word long, n_words long
 def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[int]]:
     """Indexes of ``pieces`` (length, source, cluster) per sequence, longest pieces first."""
     bits: dict[tuple[str, int], int] = {}
-    clusters = [c for _, _, c in pieces]
-    shared = {c for c in clusters if clusters.count(c) > 1} if len(set(clusters)) < len(clusters) else set()
+    shared = {c for c, n in Counter(c for _, _, c in pieces).items() if n > 1}
     sequences: list[list[int]] = []
     bitmaps: list[tuple[int, int]] = []
     rooms: list[tuple[int, int]] = []

@@ -172,13 +172,13 @@ def _shards(model: DataFrame) -> Iterator[Shard]:
 
 def log_likelihoods(docs: DataFrame, model: DataFrame) -> DataFrame:
     """``doc_id, lang, n_chars, log_p`` for every row of ``docs``."""
-    shards = _shards(model)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("lang").cast("string").alias("lang"), F.col("text").alias("text"))
-    if model.count() > SHARD_GRAMS:
+    several = model.count() >= SHARD_GRAMS
+    if several:
         rows = materialize(rows, "numbered-documents")  # each pass must see the same row numbers
     passes = []
-    for shard in shards:
+    for shard in _shards(model):
         def look(batches, shard=shard):
             for batch in batches:
                 for first, texts in _text_slices(batch["text"]):
@@ -188,9 +188,11 @@ def log_likelihoods(docs: DataFrame, model: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(
                         [*own, pa.array(np.diff(starts) - len(START)), pa.array(np.add.reduceat(values, starts[:-1]))],
                         ["row", "doc_id", "lang", "n_chars", "log_p"])
-        passes.append(rows.mapInArrow(look, "row long, doc_id long, lang string, n_chars long, log_p double"))
+        scores = rows.mapInArrow(look, "row long, doc_id long, lang string, n_chars long, log_p double")
+        # each pass is written before the next shard is fetched: one shard at a time is in memory
+        passes.append(materialize(scores, "shard-scores") if several else scores)
     scored = reduce(DataFrame.unionByName, passes)
-    if len(passes) > 1:
+    if several:
         scored = scored.groupBy("row", "doc_id", "lang", "n_chars").agg(F.sum("log_p").alias("log_p"))
     return scored.drop("row")
 
