@@ -44,7 +44,7 @@ NOTICES = {
 DRIFT = 2
 #: Share of a notice's word pairs that a span must have.
 MIN_SHARE = 0.7
-#: Stands for a document itself among the word pairs, so that texts without any hit stay.
+#: Stands for a document itself among the word pairs and brings its id, so that texts without any hit stay.
 DOCUMENT = 0
 
 
@@ -67,7 +67,7 @@ def template_pairs(spark: SparkSession) -> DataFrame:
 def _text_pairs(batches):
     codes = letter_codes(NOT_ALPHANUMERIC, lower=True)
     for batch in batches:
-        rows = batch["row"].to_numpy()
+        rows, ids = batch["row"].to_numpy(), batch["doc_id"]
         for part in slices(batch["text"]):
             words = split_words(part, codes)
             counts = np.diff(words.offsets)
@@ -79,7 +79,8 @@ def _text_pairs(batches):
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([own, own[text[keep]]])),
                  pa.array(np.concatenate([np.full(len(own), DOCUMENT), pairs])),
-                 pa.array(np.concatenate([counts, place[keep]]).astype(np.int32))], ["row", "pair", "at"])
+                 pa.array(np.concatenate([counts, place[keep]]).astype(np.int32)),
+                 pa.concat_arrays([ids.slice(part.first, len(own)), pa.nulls(len(keep), ids.type)])], ["row", "pair", "at", "doc_id"])
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
@@ -93,24 +94,24 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     are null, the labels empty and the score 0. Other columns are ignored.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"), F.col("text"))
-    pairs = rows.select("row", "text").mapInArrow(_text_pairs, "row long, pair long, at int")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    pairs = rows.mapInArrow(_text_pairs, "row long, pair long, at int, doc_id long")
     diagonal = (pairs.join(F.broadcast(template_pairs(spark)), "pair")
                 .groupBy("row", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("start"))
-                .agg(F.count(F.lit(1)).alias("votes"), F.max("at").alias("last")))
+                .agg(F.count(F.lit(1)).alias("votes"), F.max("at").alias("last"), F.max("doc_id").alias("doc_id")))
     close = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-DRIFT, DRIFT)
     share = F.least(F.lit(1.0), F.when(F.col("phrase"), F.col("votes")).otherwise(F.sum("votes").over(close)) / F.col("pairs"))
     length = F.max("last").over(close) - F.min("start").over(close) + 1
-    spans = diagonal.select("row", "label", "phrase", "start", "template", share.alias("share"),
+    spans = diagonal.select("row", "doc_id", "label", "phrase", "start", "template", share.alias("share"),
                             (length <= F.col("pairs") + 2 * DRIFT).alias("compact"))
     base = F.col("phrase") & (F.col("share") == 1)
     found = base | (~F.col("phrase") & F.col("compact") & (F.col("share") >= MIN_SHARE) & (F.col("template") != ""))
     names = lambda test: F.array_join(F.sort_array(F.collect_set(F.when(test, F.col("label")))), ",")
-    per_row = spans.groupBy("row").agg(
+    return spans.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"),
         F.max(F.when(F.col("template") == "", F.col("start"))).cast("long").alias("n_words"),
         F.count_if(base).alias("n_base"),
         F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("start"))).cast("long").alias("last_word"),
         names(base).alias("base_labels"), names(found).alias("labels"),
-        F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score"))
-    return rows.select("row", "doc_id").join(per_row, "row").drop("row")
+        F.coalesce(F.max(F.when(found, F.col("share"))), F.lit(0.0)).alias("score")).drop("row")
