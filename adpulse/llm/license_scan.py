@@ -96,7 +96,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
     pairs = rows.mapInArrow(_text_pairs, "row long, pair long, at int, doc_id long")
-    diagonal = (pairs.join(F.broadcast(template_pairs(spark)), "pair")
+    # few pairs meet a template; dealt by row once, they need no other shuffle
+    diagonal = (pairs.join(F.broadcast(template_pairs(spark)), "pair").repartition("row")
                 .groupBy("row", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("start"))
                 .agg(F.count(F.lit(1)).alias("votes"), F.max("at").alias("last"), F.max("doc_id").alias("doc_id")))
     close = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-DRIFT, DRIFT)
