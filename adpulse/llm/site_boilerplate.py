@@ -2,12 +2,14 @@
 
 A line's share is the number of a site's pages that contain it over the number
 of the site's pages. Lines above a share are boilerplate (menus, notices, footers)
-and are dropped from every page of that site.
+and are dropped from every page of that site. Pages with equal texts count once:
+otherwise a page with many copies would turn all its lines into boilerplate, and
+every copy would lose its whole text.
 
-Pages are counted per (site, line hash), which Spark pre-aggregates in each task,
-so a site with a third of all pages is no hot key. What is left, a site's
-boilerplate, is short by definition: a page has few lines, and each of these is
-on a fixed share of the pages.
+Copies are merged, and pages counted per (site, line hash), with aggregates that
+Spark starts in each task, so a site with a third of all pages is no hot key.
+What is left, a site's boilerplate, is short by definition: a page has few lines,
+and each of these is on a fixed share of the pages.
 """
 
 from __future__ import annotations
@@ -28,10 +30,12 @@ def _has_word(line: Column) -> Column:
 
 def boilerplate_lines(pages: DataFrame, site: str, text: str, share: float, min_pages: int) -> DataFrame:
     """Per site the hashes of its boilerplate lines: ``site, hashes``."""
-    page = pages.select(F.col(site).alias("site"), F.array_distinct(F.filter(_lines(F.col(text)), _has_word)).alias("lines"))
+    lines = F.array_distinct(F.filter(_lines(F.col(text)), _has_word))
+    page = pages.select(F.col(site).alias("site"), F.xxhash64(text).alias("page"),
+                        F.transform(lines, lambda line: F.xxhash64(line)).alias("lines")).dropDuplicates(["site", "page"])
     totals = page.groupBy("site").agg(F.count(F.lit(1)).alias("total"))
-    found = (page.select("site", F.explode("lines").alias("line"))
-             .groupBy("site", F.xxhash64("line").alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+    found = (page.select("site", F.explode("lines").alias("hash"))
+             .groupBy("site", "hash").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") >= min_pages))
     return (found.alias("f").join(totals.alias("t"), F.expr("f.site <=> t.site"))
             .where(F.col("n") > share * F.col("total"))
@@ -43,10 +47,10 @@ def drop_site_boilerplate(pages: DataFrame, site: str = "source", text: str = "t
     """``pages`` with boilerplate lines removed from ``text``, and ``n_lines, n_dropped`` added.
 
     A line is boilerplate if more than ``share`` of its site's pages, and at least
-    ``min_pages`` of them, contain it exactly. Lines without a word are neither
-    counted nor dropped. All rows and columns are kept; pages without a site form a
-    site of their own, repeated rows count as pages, and a null text stays null with
-    0 lines.
+    ``min_pages`` of them, contain it exactly. Pages of a site with equal texts, and so
+    repeated rows, count as one page. Lines without a word are neither counted nor
+    dropped. All rows and columns are kept; pages without a site form a site of their
+    own, and a null text stays null with 0 lines.
     """
     known = materialize(boilerplate_lines(pages, site, text, share, min_pages), "boilerplate")
     joined = pages.join(known, pages[site].eqNullSafe(known["site"]), "left")

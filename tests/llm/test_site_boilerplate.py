@@ -6,13 +6,20 @@ SCHEMA = "id int, source string, text string, site string, hashes int, n_lines s
 def test_lines_above_the_share_go(spark):
     rows = [(i, "a", f"menu\nown line {i}\n\nfooter {i % 2}\nmenu", "s", 1, "x") for i in range(10)]
     rows += [(20, "b", "menu\nonce", "s", 1, "x"), (21, "b", None, "s", 1, "x"), (22, None, "", None, None, None)]
-    rows += [(30 + i, None, "menu\nbye", "s", 1, "x") for i in range(3)]
+    rows += [(30 + i, None, "menu\nbye" + "\n" * i, "s", 1, "x") for i in range(3)]
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r.id: (r.text, r.n_lines, r.n_dropped) for r in drop_site_boilerplate(df, share=0.5).collect()}
     assert got[0] == ("own line 0\n\nfooter 0", 5, 2)          # "footer 0" is on exactly half of the pages
     assert got[20] == ("menu\nonce", 2, 0)                       # too few pages of that site have it
     assert got[21] == (None, 0, 0) and got[22] == ("", 1, 0)
-    assert got[31] == ("", 2, 2)                                 # pages without a site are one site
+    assert got[30] == ("", 2, 2)                                 # pages without a site are one site
     assert len(got) == len(rows)
     assert set(drop_site_boilerplate(df).columns) == {*df.columns, "n_dropped"}
     assert drop_site_boilerplate(df.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(i, "a", "menu\nthe same story", "s", 1, "x") for i in range(30)]
+    rows += [(100 + i, "a", f"menu\nstory {i}", "s", 1, "x") for i in range(9)]
+    got = {r.id: r.text for r in drop_site_boilerplate(spark.createDataFrame(rows, SCHEMA), share=0.5).collect()}
+    assert got[0] == got[29] == "the same story" and got[104] == "story 4"
