@@ -7,18 +7,23 @@ a whole band become candidates: at 80 % similarity a pair misses every band with
 a probability of about one in 80,000.
 
 Candidates are not paired up. Each band's members are tied to their smallest one,
-the connected groups of these ties are dealt to tasks (a large group as pairs of
-its parts, so no task holds more than two), and each task compares its texts:
-the low two bits of every minimum, packed into words, give a similarity estimate
-by counting bits and correcting for chance agreement. Pairs that may reach the
-wanted similarity, and are not connected yet, are decided on their full sets.
+the connected groups of these ties are dealt to tasks, and each task compares its
+texts: the low two bits of every minimum, packed into words, give a similarity
+estimate by counting bits and correcting for chance agreement. Pairs that may reach
+the wanted similarity, and are not connected yet, are decided on their full sets.
+
+A group too large for one task is compared in two steps. First it is dealt to parts
+twice, by different hashes, and each part is compared in itself, which connects
+most of a group of near copies at a cost that grows with its size. Then only texts
+with a band whose members are not all connected are compared between parts, and
+those of the group's largest cluster only with texts outside it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.llm.words import WHITE_SPACE, letter_codes, mix, shingle_sets, slices, split_words
@@ -97,7 +102,7 @@ def _linker(shingle_words: int, percent: int):
     def link(table: pa.Table) -> pa.Table:
         codes = letter_codes(WHITE_SPACE, lower=True)
         table = table.sort_by("component").combine_chunks()
-        ids, components, parts = (table[c].to_numpy() for c in ("doc_id", "component", "part"))
+        ids, components, parts, labels = (table[c].to_numpy() for c in ("doc_id", "component", "part", "label"))
         across = table["low"][0].as_py() != table["high"][0].as_py()
         sets, packed = [], []
         for piece in slices(table["text"].combine_chunks() if table["text"].num_chunks != 1 else table["text"].chunk(0)):
@@ -109,50 +114,73 @@ def _linker(shingle_words: int, percent: int):
         sizes = np.array([len(s) for s in sets])
         sets = np.split(compact, np.cumsum(sizes)[:-1])
         mine = np.zeros(len(names), bool)
-        root = np.arange(len(ids))
+        root = np.unique(labels, return_inverse=True)[1]
         found = []
         first = np.searchsorted(components, components)
         for i in range(len(ids)):
             low = first[i]
-            near = estimate(packed[i], packed[low:i])
-            open_ = (near >= percent / 100 - SLACK) & (root[low:i] != root[i])
+            open_ = root[low:i] != root[i]
             if across:
                 open_ &= parts[low:i] != parts[i]
-            candidates = np.flatnonzero(open_)
-            if not len(candidates):
+            others = low + np.flatnonzero(open_)
+            near = estimate(packed[i], packed[others])
+            likely = near >= percent / 100 - SLACK
+            if not likely.any():
                 continue
             mine[sets[i]] = True
-            for j in low + candidates[np.argsort(-near[candidates], kind="stable")]:
+            for j in others[likely][np.argsort(-near[likely], kind="stable")]:
                 if root[j] != root[i]:
                     shared = int(np.count_nonzero(mine[sets[j]]))
                     if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
                         found.append((ids[i], ids[j]))
-                        span = root[low:i + 1]
-                        span[span == root[i]] = root[j]
+                        root[root == root[i]] = root[j]
             mine[sets[i]] = False
         src, dst = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"src": src, "dst": dst})
     return link
 
 
-def _placements(members: DataFrame) -> DataFrame:
-    """Deal candidate groups to tasks: small groups share one, large ones are cut into parts.
+def _parts(n_shingles: Column) -> Column:
+    return F.ceil(n_shingles / PART_SHINGLES).cast("int")
 
-    Every two parts of a large group meet in one task (``low``, ``high``).
-    """
-    groups = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+
+def _deal_groups(members: DataFrame) -> DataFrame:
+    """Deal candidate groups to tasks: small groups share one, large ones are cut into parts, in two ways."""
     whole = members.agg(F.sum("n_shingles")).first()[0] or 0
-    cells = 1 + whole // PART_SHINGLES
-    parts = F.ceil(F.col("total") / PART_SHINGLES).cast("int")
-    dealt = members.join(groups.select("component", parts.alias("parts")), "component").select(
-        "component", F.col("id").alias("doc_id"), "parts",
-        F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"))
+    large = F.col("parts") > 1
+    dealt = members.withColumn("deal", F.explode(F.when(large, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    part = F.when(large, F.pmod(F.xxhash64("id", "deal"), F.col("parts"))).otherwise(0).cast("int")
     return dealt.select(
-        "component", "doc_id", "part",
-        F.when(F.col("parts") > 1, F.col("component")).alias("group"),
-        F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(cells))).alias("cell"),
-        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
-        "component", "doc_id", "part", "group", "cell",
+        "component", F.col("id").alias("doc_id"), F.col("id").alias("label"), part.alias("part"),
+        F.when(large, F.col("component")).alias("group"),
+        F.when(large, F.col("deal")).otherwise(F.pmod(F.xxhash64("component"), F.lit(1 + whole // PART_SHINGLES))).alias("cell"),
+        part.alias("low"), part.alias("high"))
+
+
+def _unsettled(members: DataFrame, banded: DataFrame) -> DataFrame:
+    """Those of ``members`` that share a band with one of another ``label``."""
+    placed = banded.join(members.select("id", "label"), "id")
+    mixed = placed.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return members.join(placed.join(mixed, "band", "left_semi").select("id").distinct(), "id", "left_semi")
+
+
+def _deal_across(members: DataFrame) -> DataFrame:
+    """Deal groups so that any two texts meet in a task (``low``, ``high``), but for two of the group's largest cluster.
+
+    The parts of that cluster are numbered after all others.
+    """
+    clusters = members.groupBy("component", "label").agg(F.sum("n_shingles").alias("size"))
+    groups = clusters.groupBy("component").agg(
+        F.max_by("label", F.struct("size", "label")).alias("largest"), _parts(F.max("size")).alias("inner"),
+        _parts(F.sum("size") - F.max("size")).alias("outer"))
+    inside = F.col("label") == F.col("largest")
+    place = F.xxhash64("id")
+    part = F.when(inside, F.col("outer") + F.pmod(place, F.col("inner"))).otherwise(F.pmod(place, F.col("outer"))).cast("int")
+    last = F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
+    return members.join(groups, "component").select(
+        "component", F.col("id").alias("doc_id"), "label", part.alias("part"),
+        F.explode(F.sequence(F.lit(0), last)).alias("other")).select(
+        "component", "doc_id", "label", "part", F.col("component").alias("group"), F.lit(0).cast("long").alias("cell"),
         F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
 
 
@@ -181,13 +209,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         ties = (banded.join(leaders, "band").where("id != leader")
                 .select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct())
         candidates = connected_components(ties)
-        members = tables.store(candidates.join(classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"),
-                               "candidate-groups")
-        placed = tables.store(_placements(members), "placements")
+        sized = tables.store(candidates.join(classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"),
+                             "candidate-groups")
+        parts = tables.store(sized.groupBy("component").agg(_parts(F.sum("n_shingles")).alias("parts")), "group-parts")
+        members = tables.store(sized.join(parts, "component"), "group-members")
+
+        def links(placed: DataFrame) -> DataFrame:
+            return tables.store(rows.join(placed, "doc_id").groupBy("group", "cell", "low", "high")
+                                .applyInArrow(_linker(shingle_words, percent), "src long, dst long"), "links")
+
         # texts are dealt by id whatever the number of candidates, so that the plan is the same at every size
-        links = (rows.join(placed.hint("shuffle_hash"), "doc_id").groupBy("group", "cell", "low", "high")
-                 .applyInArrow(_linker(shingle_words, percent), "src long, dst long"))
-        labels = connected_components(links)
+        inner = links(tables.store(_deal_groups(members), "placements").hint("shuffle_hash"))
+        known = connected_components(inner).withColumnRenamed("component", "label")
+        large = tables.store(members.where("parts > 1").join(known, "id", "left")
+                             .withColumn("label", F.coalesce("label", "id")), "large-groups")
+        rest = tables.store(_unsettled(large, banded), "unsettled")
+        across = links(tables.store(_deal_across(rest), "placements"))
+        labels = connected_components(inner.unionByName(across))
         named = classes.join(labels, "id", "left").select(
             "set_a", "set_b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
         grouped = sketches.drop("bands").join(named, ["set_a", "set_b", "n_shingles"], "left")

@@ -75,3 +75,15 @@ def test_estimate_corrects_for_chance_agreement():
         true = len(np.intersect1d(one, two)) / len(np.union1d(one, two))
         packed = nd.pack_low_bits(nd.minima(np.concatenate([one, two]), np.array([0, len(one), len(one) + len(two)])))
         assert abs(nd.estimate(packed[0], packed[1:])[0] - true) < 0.12
+
+
+def test_only_the_largest_cluster_is_not_compared_with_itself(spark, monkeypatch):
+    monkeypatch.setattr(nd, "PART_SHINGLES", 40)
+    label = lambda i: 0 if i < 60 else i // 4                     # a large cluster and ten small ones
+    members = spark.createDataFrame([(7, i, label(i), 10) for i in range(100)], "component long, id long, label long, n_shingles long")
+    tasks = {}
+    for r in nd._deal_across(members).collect():
+        tasks.setdefault((r.low, r.high), []).append(r)
+    met = {(a.doc_id, b.doc_id) for (low, high), rows in tasks.items() for a in rows for b in rows
+           if a.doc_id < b.doc_id and (low == high or a.part != b.part)}
+    assert met == {(a, b) for a in range(100) for b in range(a + 1, 100) if b >= 60}
