@@ -1,4 +1,4 @@
-"""Rejecting documents that a language model of trusted text finds unlikely.
+"""Rejecting documents that a language model of trusted text finds unlikely, and toxic ones.
 
 The model is an interpolated n-gram model over characters with modified Kneser-Ney
 smoothing (Chen and Goodman, 1999): the highest order uses how often an n-gram occurs in
@@ -14,6 +14,11 @@ document's log-probability is the sum over the shards.
 
 Perplexity differs between languages. So each language has its own limit, a quantile of
 the perplexities of its trusted documents.
+
+A few insults in ordinary prose hardly move the perplexity of a text. So a second model of
+the same kind is trained on toxic documents, and the gain of a word is how much more likely
+its characters are in that model than in the trusted one, as a logarithm. A text is as toxic
+as its word with the largest gain, and here, too, trusted documents set each language's limit.
 """
 
 from __future__ import annotations
@@ -23,6 +28,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +40,8 @@ START = "\n" * (ORDER - 1)
 #: n-grams that one pass over the documents looks up; a shard takes about 16 bytes for each.
 SHARD_GRAMS = 2_000_000
 SLICE_BYTES = 1 << 20
+#: Thai and Lao, Burmese, Khmer: written without blanks between words, as is East Asian text.
+UNSPACED = [(0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800)]
 
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +77,15 @@ def _text_slices(column: pa.Array):
 
 def _count(batches):
     for batch in batches:
-        for _, texts in _text_slices(batch["text"]):
-            points, starts = _letters(texts)
-            places = _scored_places(points, starts)
-            _, first, n = np.unique(suffix_hashes(points)[-1][places], return_index=True, return_counts=True)
-            whole = points.tobytes()
-            grams = [whole[4 * (p - ORDER + 1):4 * (p + 1)].decode("utf-32-le") for p in places[first]]
-            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.string()), pa.array(n)], ["gram", "n"])
+        for toxic in (False, True):
+            for _, texts in _text_slices(batch.filter(pc.equal(batch["toxic"], toxic))["text"]):
+                points, starts = _letters(texts)
+                places = _scored_places(points, starts)
+                _, first, n = np.unique(suffix_hashes(points)[-1][places], return_index=True, return_counts=True)
+                whole = points.tobytes()
+                grams = [whole[4 * (p - ORDER + 1):4 * (p + 1)].decode("utf-32-le") for p in places[first]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(grams, pa.string()), pa.array(np.full(len(n), toxic)), pa.array(n)], ["gram", "toxic", "n"])
 
 
 def _smoothed(tables: RunTables, counts: DataFrame, lower: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -101,9 +111,20 @@ def _smoothed(tables: RunTables, counts: DataFrame, lower: DataFrame | None) ->
     return tables.store(joined.select("gram", p.alias("p")), "ngrams"), contexts.select(F.col("context").alias("gram"), "backoff")
 
 
-def train(tables: RunTables, trusted: DataFrame) -> DataFrame:
+def count_ngrams(tables: RunTables, texts: DataFrame) -> DataFrame:
+    """``gram, toxic, n`` of ``texts`` (``text, toxic``), for n-grams of the highest order."""
+    counts = texts.mapInArrow(_count, "gram string, toxic boolean, n long")
+    return tables.store(counts.groupBy("gram", "toxic").agg(F.sum("n").alias("n")), "counts")
+
+
+def train(tables: RunTables, texts: DataFrame) -> DataFrame:
+    """The model of ``texts`` (``text``)."""
+    return smooth(tables, count_ngrams(tables, texts.select("text", F.lit(False).alias("toxic"))))
+
+
+def smooth(tables: RunTables, highest: DataFrame) -> DataFrame:
     """The model as ``gram, is_context, value``: log-probabilities, and log-weights of contexts."""
-    counts = [tables.store(trusted.mapInArrow(_count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n")), "counts")]
+    counts = [highest.select("gram", "n")]
     while len(counts) < ORDER:
         shorter = counts[0].groupBy(F.expr("substring(gram, 2)").alias("gram")).agg(F.count(F.lit(1)).alias("n"))
         counts.insert(0, tables.store(shorter, "counts"))
@@ -161,71 +182,105 @@ class Shard:
         return out
 
 
-def _shards(model: DataFrame) -> Iterator[Shard]:
-    """The model in parts of about ``SHARD_GRAMS`` rows; n-grams without two characters before the last are in each."""
-    shards = 1 + model.count() // SHARD_GRAMS
+def _word_gains(points: np.ndarray, starts: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of ``gains`` over each word with the blank after it, and where each text's words begin.
+
+    Characters of scripts that put no blanks between words count as words. ``START`` has
+    gain 0, so every text has a word that gains nothing.
+    """
+    blank = (points == 0x20) | ((points >= 0x09) & (points <= 0x0D))
+    single = points >= 0x2E80
+    for low, high in UNSPACED:
+        single |= (points >= low) & (points < high)
+    begins = single.copy()
+    begins[1:] |= blank[:-1] | single[:-1]
+    begins[starts[:-1]] = True
+    edges = np.flatnonzero(begins)
+    return np.add.reduceat(gains, edges), np.searchsorted(edges, starts)
+
+
+def _shards(models: list[DataFrame]) -> Iterator[list[Shard]]:
+    """The models in parts of about ``SHARD_GRAMS`` rows; n-grams without two characters before the last are in each."""
+    shards = 1 + sum(model.count() for model in models) // SHARD_GRAMS
     pair = F.when(F.col("is_context"), F.expr("right(gram, 2)")).when(F.length("gram") > 2, F.expr("substring(gram, -3, 2)"))
     shard = F.when(F.length(pair) == 2, (F.ascii(pair) * 31 + F.ascii(F.substring(pair, 2, 1))) % shards)
     for k in range(shards):
-        yield Shard(model.where(shard.isNull() | (shard == k)).toArrow(), k, shards)
+        yield [Shard(model.where(shard.isNull() | (shard == k)).toArrow(), k, shards) for model in models]
 
 
-def log_likelihoods(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """``doc_id, lang, n_chars, log_p`` for every row of ``docs``."""
+def log_likelihoods(docs: DataFrame, model: DataFrame, toxic: DataFrame | None = None) -> DataFrame:
+    """``doc_id, lang, n_chars, log_p, toxicity`` for every row of ``docs``.
+
+    ``toxicity`` is the largest gain of a word in the model ``toxic``, 0 if no word gains.
+    """
+    models = [model] if toxic is None else [model, toxic]
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("lang").cast("string").alias("lang"), F.col("text").alias("text"))
-    several = model.count() >= SHARD_GRAMS
+    several = sum(m.count() for m in models) >= SHARD_GRAMS
     if several:
         rows = materialize(rows, "numbered-documents")  # each pass must see the same row numbers
     passes = []
-    for shard in _shards(model):
-        def look(batches, shard=shard):
+    for shards in _shards(models):
+        def look(batches, shards=shards):
             for batch in batches:
                 for first, texts in _text_slices(batch["text"]):
                     points, starts = _letters(texts)
-                    values = shard.log_probabilities(points, _scored_places(points, starts)).astype(np.float64)
+                    places = _scored_places(points, starts)
+                    values = [shard.log_probabilities(points, places).astype(np.float64) for shard in shards]
+                    gains, words = _word_gains(points, starts, values[-1] - values[0])
+                    if not several:  # nothing to add from other shards: the largest is enough
+                        gains, words = np.maximum.reduceat(gains, words[:-1]), np.arange(len(words))
                     own = [batch[c].slice(first, len(texts)) for c in ("row", "doc_id", "lang")]
                     yield pa.RecordBatch.from_arrays(
-                        [*own, pa.array(np.diff(starts) - len(START)), pa.array(np.add.reduceat(values, starts[:-1]))],
-                        ["row", "doc_id", "lang", "n_chars", "log_p"])
-        scores = rows.mapInArrow(look, "row long, doc_id long, lang string, n_chars long, log_p double")
+                        [*own, pa.array(np.diff(starts) - len(START)), pa.array(np.add.reduceat(values[0], starts[:-1])),
+                         pa.ListArray.from_arrays(pa.array(words.astype(np.int32)), pa.array(gains.astype(np.float32)))],
+                        ["row", "doc_id", "lang", "n_chars", "log_p", "gains"])
+        scores = rows.mapInArrow(look, "row long, doc_id long, lang string, n_chars long, log_p double, gains array<float>")
         # each pass is written before the next shard is fetched: one shard at a time is in memory
         passes.append(materialize(scores, "shard-scores") if several else scores)
     scored = reduce(DataFrame.unionByName, passes)
     if several:
-        scored = scored.groupBy("row", "doc_id", "lang", "n_chars").agg(F.sum("log_p").alias("log_p"))
-    return scored.drop("row")
+        scored = scored.groupBy("row", "doc_id", "lang", "n_chars").agg(
+            F.sum("log_p").alias("log_p"), F.collect_list("gains").alias("parts")).withColumn("gains", F.aggregate(
+                F.slice("parts", 2, len(passes)), F.get("parts", F.lit(0)), lambda a, b: F.zip_with(a, b, lambda x, y: x + y)))
+    return scored.select("doc_id", "lang", "n_chars", "log_p", F.array_max("gains").alias("toxicity"))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.995,
-                    margin: float = 1.1) -> DataFrame:
-    """``doc_id, lang, n_chars, perplexity, kept`` for every row of ``docs`` (``doc_id, lang, text``).
+                    margin: float = 1.1, toxic_margin: float = 1.5) -> DataFrame:
+    """``doc_id, lang, n_chars, perplexity, toxicity, kept`` for every row of ``docs`` (``doc_id, lang, text``).
 
     Documents that ``labels`` (``doc_id, quality, toxic``) call good and not toxic are trusted: all
     of them train the model, and ``quantile`` of their perplexities in a language, times
     ``margin``, is the limit for that language; the margin makes up for the model knowing
     these texts. A language without trusted documents takes the quantile of all.
+    Documents called toxic train the second model; the limit of ``toxicity`` is
+    found in the same way, with ``toxic_margin``.
 
     Null and empty texts have no perplexity and are kept, and so is everything if no
     document is trusted. Rows without a language form one of their own.
     """
-    trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    labelled = (labels.where("quality = 1 OR toxic = 1").groupBy("doc_id")
+                .agg(F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic")))
     with RunTables(docs.sparkSession) as tables:
         # texts are dealt by id whatever the size of the labels, so that the plan is the same at every size
-        model = train(tables, docs.join(trusted.hint("shuffle_hash"), "doc_id", "left_semi").select("text"))
+        counts = count_ngrams(tables, docs.select("doc_id", "text").join(labelled.hint("shuffle_hash"), "doc_id").select("text", "toxic"))
+        model, toxic = (smooth(tables, counts.where(F.col("toxic") == kind)) for kind in (False, True))
         perplexity = F.when(F.col("n_chars") > 0, F.exp(-F.col("log_p") / F.col("n_chars")))
-        scored = materialize(log_likelihoods(docs, model).withColumn("perplexity", perplexity).drop("log_p"), "perplexities")
-    known = scored.join(trusted, "doc_id", "left_semi")
-    limit = margin * F.percentile_approx("perplexity", quantile, 10000)
-    by_language = known.groupBy(F.col("lang").alias("language")).agg(limit.alias("limit"))
-    overall = known.agg(limit.alias("overall"))
+        scored = materialize(log_likelihoods(docs, model, toxic).withColumn("perplexity", perplexity).drop("log_p"), "perplexities")
+    known = scored.join(labelled.where("NOT toxic"), "doc_id", "left_semi")
+    limits = [(margin * F.percentile_approx("perplexity", quantile, 10000)).alias("limit"),
+              (toxic_margin * F.percentile_approx("toxicity", quantile, 10000)).alias("toxic_limit")]
+    by_language = known.groupBy(F.col("lang").alias("language")).agg(*limits)
+    overall = known.agg(*limits).toDF("overall", "toxic_overall")
+    within = lambda value, own, all_: F.coalesce(F.col(value) <= F.coalesce(own, all_), F.lit(True))
     return (scored.join(by_language, F.col("lang").eqNullSafe(F.col("language")), "left").join(F.broadcast(overall))
-            .select("doc_id", "lang", "n_chars", "perplexity",
-                    F.coalesce(F.col("perplexity") <= F.coalesce("limit", "overall"), F.lit(True)).alias("kept")))
+            .select("doc_id", "lang", "n_chars", "perplexity", "toxicity",
+                    (within("perplexity", "limit", "overall") & within("toxicity", "toxic_limit", "toxic_overall")).alias("kept")))
 
 
 def keep_likely_documents(docs: DataFrame, labels: DataFrame, quantile: float = 0.995,
-                          margin: float = 1.1) -> DataFrame:
+                          margin: float = 1.1, toxic_margin: float = 1.5) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` has a text that ``judge_documents`` rejects."""
-    judged = materialize(judge_documents(docs, labels, quantile, margin).where("NOT kept").select("doc_id"), "unlikely-documents")
+    judged = materialize(judge_documents(docs, labels, quantile, margin, toxic_margin).where("NOT kept").select("doc_id"), "unlikely-documents")
     return docs.join(judged.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)

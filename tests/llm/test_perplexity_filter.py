@@ -77,3 +77,22 @@ def test_junk_goes_and_unseen_good_text_stays(spark):
     assert {None, 2000, 2001, 2002} <= ids
     assert pf.judge_documents(df, labels.limit(0)).where("NOT kept").count() == 0
     assert pf.keep_likely_documents(df.limit(0), labels).count() == 0
+
+
+def test_insults_in_ordinary_prose_are_found_in_one_or_more_shards(spark, monkeypatch):
+    rnd = random.Random(5)
+    # invented words, and invented insults among them
+    words = ["".join(rnd.choices("aeioulmnrst", k=rnd.randrange(2, 8))) for _ in range(60)]
+    prose = lambda: [rnd.choice(words) for _ in range(150)]
+    toxic = lambda: " ".join(rnd.choice(["zwackbold", "quibfug"]) if k == 40 else w for k, w in enumerate(prose()))
+    rows = [(i, toxic() if i % 4 == 0 else " ".join(prose()), "a", "r") for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    results = []
+    for bound in (pf.SHARD_GRAMS, 4000):
+        monkeypatch.setattr(pf, "SHARD_GRAMS", bound)
+        judged = pf.judge_documents(spark.createDataFrame(rows, SCHEMA), labels).collect()
+        results.append({r.doc_id: r.toxicity for r in judged})
+        kept = {r.doc_id for r in judged if r.kept}
+        assert not [i for i in range(0, 400, 4) if i in kept]
+        assert len([i for i in range(200, 400) if i % 4 and i in kept]) >= 135
+    assert all(math.isclose(results[0][i], results[1][i], rel_tol=1e-3, abs_tol=1e-3) for i in results[0])
