@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WHITE_SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-SENTENCE_END = r"[.!?…:;][\"'”’»)\]]*[\x20\x09-\x0D]*$"
-#: A sentence's end is looked for in this many last characters.
+#: Latin, Greek, East Asian, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer and Tibetan marks, and closing quotes after them.
+SENTENCE_END = (r"[.!?…:;\u037E\u3002\uFF01\uFF1F\uFF0E\uFF61\uFF1A\uFF1B\u0964\u0965\u061F\u06D4\u061B\u0589\u1362\u1367\u104B\u17D4\u0F0D]"
+                r"[\"'”’»)\]\u300D\u300F\uFF09\u3011\u300B\u3009]*$")
+#: Blanks that may follow a sentence's end: white space, no-break and ideographic spaces.
+PADDING = WHITE_SPACE_CHARS + "\u00A0\u3000"
+#: A sentence's end is looked for in this many last characters before the padding.
 TAIL = 10
 #: Three or more separators of a menu or a table row.
 NAVIGATION = r"([|»•›>].*){3}"
@@ -41,7 +45,8 @@ def line_passes(line: Column) -> Column:
     """Whether a line is running text; lines without a word pass."""
     notice = (F.length(line) <= LONGEST_NOTICE) & F.lower(line).rlike(NOTICES)
     marked = line.rlike(NAVIGATION) | line.rlike(SHOUTED) | (count_symbols(line) > MAX_SYMBOL_SHARE * F.length(line))
-    return ~has_word(line) | (F.substring(line, -TAIL, TAIL).rlike(SENTENCE_END) & ~(line.rlike(ANY_MARK) & marked) & ~notice)
+    tail = F.substring(F.rtrim(line, F.lit(PADDING)), -TAIL, TAIL)
+    return ~has_word(line) | (tail.rlike(SENTENCE_END) & ~(line.rlike(ANY_MARK) & marked) & ~notice)
 
 
 def _window_hashes(words: Column) -> Column:

@@ -38,3 +38,10 @@ def test_lines_are_removed_before_the_verdict(spark):
            apply_line_rules(spark.createDataFrame([(t, "", 0) for t in cases], SCHEMA)).collect()}
     assert got == cases
     assert apply_line_rules(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sentences_of_other_scripts_and_padded_lines_pass(spark):
+    lines = ["这是一个完整的句子。", "これは文です！", "「これは文ですか？」", "यह एक वाक्य है।", "هل هذه جملة؟", "یہ ایک جملہ ہے۔",
+             "A padded sentence." + " " * 30, "A padded sentence.\u3000\u00a0\t" + " " * 12 + "\r"]
+    df = spark.createDataFrame([(t, "", 0) for t in [*lines, "没有句号的菜单", "no end" + " " * 30]], SCHEMA)
+    assert {r.text for r in apply_line_rules(df).collect() if r.kept and r.clean_text == r.text} == set(lines)
