@@ -61,8 +61,12 @@ def band_keys(smallest: np.ndarray) -> np.ndarray:
 
 
 def pack_low_bits(smallest: np.ndarray) -> np.ndarray:
-    """The two low bits of each minimum as two bit planes: texts x 2 x 64-bit words."""
-    planes = [np.packbits((smallest.T >> bit) & 1, axis=1) for bit in (np.uint32(0), np.uint32(1))]
+    """Two bits of each minimum as two bit planes: texts x 2 x 64-bit words.
+
+    The low bits of a minimum depend only on those of its shingle, so they are taken after mixing.
+    """
+    mixed = mix(smallest.T.astype(np.uint64))
+    planes = [np.packbits(((mixed >> bit) & np.uint64(1)).astype(np.uint8), axis=1) for bit in (np.uint64(0), np.uint64(1))]
     width = -(-planes[0].shape[1] // 8) * 8
     padded = np.zeros((smallest.shape[1], 2, width), np.uint8)
     for k, plane in enumerate(planes):

@@ -87,3 +87,13 @@ def test_only_the_largest_cluster_is_not_compared_with_itself(spark, monkeypatch
     met = {(a.doc_id, b.doc_id) for (low, high), rows in tasks.items() for a in rows for b in rows
            if a.doc_id < b.doc_id and (low == high or a.part != b.part)}
     assert met == {(a, b) for a in range(100) for b in range(a + 1, 100) if b >= 60}
+
+
+def test_short_texts_at_the_limit_reach_the_exact_test():
+    rnd = np.random.default_rng(4)
+    for shared, extra in ((4, 1), (8, 2)):
+        sets = rnd.integers(0, 1 << 64, (3000, shared + extra), np.uint64)
+        offsets = np.arange(3001)
+        longer = nd.pack_low_bits(nd.minima(sets.reshape(-1), offsets * (shared + extra)))
+        shorter = nd.pack_low_bits(nd.minima(sets[:, :shared].reshape(-1), offsets * shared))
+        assert all(nd.estimate(a, b[None])[0] >= 0.8 - nd.SLACK for a, b in zip(longer, shorter))
