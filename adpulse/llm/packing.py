@@ -14,6 +14,7 @@ over all groups.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUP_DOCUMENTS = 4096
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _PACKED = "sequence string, slot int, doc_id long, first_word long, n_words long, text string"
 
 
@@ -57,11 +59,13 @@ def _packer(capacity: int):
         group = table["group"][0].as_py()
         pieces, cut = [], []
         for row in table.select(["doc_id", "source", "cluster", "text"]).sort_by([("doc_id", "ascending")]).to_pylist():
-            words = (row["text"] or "").encode().split()
-            for first in range(0, len(words), capacity):
-                part = words[first:first + capacity]
-                pieces.append((len(part), row["source"], row["cluster"]))
-                cut.append((row["doc_id"], first, len(part), b" ".join(part).decode()))
+            text = (row["text"] or "").encode()
+            words = [word.start() for word in _WORD.finditer(text)]
+            ends = [*words[capacity::capacity], len(text)]
+            for first, start, end in zip(range(0, len(words), capacity), [0, *ends], ends):
+                n_words = min(capacity, len(words) - first)
+                pieces.append((n_words, row["source"], row["cluster"]))
+                cut.append((row["doc_id"], first, n_words, text[start:end].decode()))
         rows = [(f"{group}-{number}", slot, *cut[k])
                 for number, own in enumerate(best_fit(pieces, capacity)) for slot, k in enumerate(own)]
         kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
@@ -75,7 +79,8 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, source: str | None = "
     """Sequences of at most ``capacity`` words: ``sequence, slot, doc_id, first_word, n_words, text``.
 
     Returns one row per piece. A document longer than a sequence is cut into pieces of full
-    length and a rest. Words are separated by white space and joined by one space.
+    length and a rest. Words are separated by white space, which stays as it is: a piece ends
+    where the first word of the next begins, and a document's pieces in order are its exact text.
     ``cluster`` names a column that is equal for duplicates; without it, equal texts are.
     ``source=None`` lets documents of one source meet, which fills sequences better where
     few sources hold most documents.

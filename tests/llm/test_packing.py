@@ -8,7 +8,7 @@ SCHEMA = "doc_id long, text string, source string, cluster long, group string"
 def test_every_word_once_and_no_conflicts(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 150)
     rnd = random.Random(2)
-    rows = [(i, " ".join(f"w{rnd.randrange(9)}" for _ in range(rnd.choice([1, 5, 20, 40, 99, 100, 101, 730]))),
+    rows = [(i, rnd.choice(["", "\n  "]) + "".join(f"w{rnd.randrange(9)}" + rnd.choice([" ", "\n\n", "\t", "é  "]) for _ in range(rnd.choice([1, 5, 20, 40, 99, 100, 101, 730]))),
              rnd.choice(["a", "a", "b", "c", None]), rnd.randrange(200), "g") for i in range(500)]
     rows += [(900, None, "a", 1, "g"), (901, " \n", "a", 1, None), (None, "no id", "b", 2, "g"), rows[3], rows[3]]
     df = spark.createDataFrame(rows, SCHEMA)
@@ -28,7 +28,7 @@ def test_every_word_once_and_no_conflicts(spark, monkeypatch):
     for i, row in by_id.items():
         copies = 3 if i == rows[3][0] else 1
         pieces = sorted(texts.get(i, []), key=lambda r: r.first_word)[::copies]
-        assert " ".join(r.text for r in pieces) == " ".join((row[1] or "").split())
+        assert "".join(r.text for r in pieces) == (row[1] if (row[1] or "").split() else "")
     assert packing.pack_documents(df.limit(0)).count() == 0
 
 
