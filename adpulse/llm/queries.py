@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.benchmark_leaks import find_benchmark_passages
 from adpulse.llm.bounded_ring import assign_shards
+from adpulse.llm.conversation_repair import repair_conversations
 from adpulse.llm.license_scan import scan_licenses
 from adpulse.llm.line_rules import apply_line_rules
 from adpulse.llm.near_duplicates import near_duplicates
@@ -14,6 +15,7 @@ from adpulse.llm.packing import pack_documents
 from adpulse.llm.perplexity_filter import judge_documents
 from adpulse.llm.repeated_passages import remove_repeated_passages
 from adpulse.llm.site_boilerplate import drop_site_boilerplate
+from adpulse.llm.source_divergence import source_divergence
 from adpulse.llm.url_filter import Rule, judge_urls
 
 #: Known good and bad parts of the web: host, start of the path, verdict.
@@ -88,3 +90,21 @@ def benchmark_passages_in_documents(spark: SparkSession, folder: str) -> DataFra
 def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 words."""
     return pack_documents(_table(spark, folder, "documents"))
+
+
+def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words are from other sources of its language, and its 50 most typical terms."""
+    return source_divergence(_table(spark, folder, "documents"), min_docs=30, top_terms=50)
+
+
+def conversation_repairs(messages: DataFrame) -> DataFrame:
+    """One row per conversation: its faults, the cheapest edits, and a hash of the repaired ``role:text`` lines."""
+    faults = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    lines = F.array_join(F.transform("messages", lambda m: F.concat(m["role"], F.lit(":"), m["text"])), "\n")
+    parts = repair_conversations(messages).withColumn("lines", F.when(F.size("messages") > 0, lines)).drop("messages")
+    in_order = F.array_sort(F.collect_list(F.struct("part", "edits", "lines")))
+    spanning = (parts.where("n_parts > 1").groupBy("conv_id").agg(*[F.sum(c).alias(c) for c in faults], in_order.alias("parts"))
+                .select("conv_id", *faults, F.array_join("parts.edits", "").alias("edits"), F.array_join("parts.lines", "\n").alias("lines")))
+    whole = parts.where("n_parts = 1").select(spanning.columns)
+    return whole.unionByName(spanning).select("conv_id", *faults, F.col("edits").alias("audit"),
+                                              F.sha2(F.coalesce("lines", F.lit("")), 256).alias("repaired_sha256"))
