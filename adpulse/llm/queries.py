@@ -14,6 +14,7 @@ from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.packing import pack_documents
 from adpulse.llm.perplexity_filter import judge_documents
 from adpulse.llm.repeated_passages import remove_repeated_passages
+from adpulse.llm.repeated_substrings import remove_repeated_substrings
 from adpulse.llm.site_boilerplate import drop_site_boilerplate
 from adpulse.llm.source_divergence import source_divergence
 from adpulse.llm.url_filter import Rule, judge_urls
@@ -108,3 +109,9 @@ def conversation_repairs(messages: DataFrame) -> DataFrame:
     whole = parts.where("n_parts = 1").select(spanning.columns)
     return whole.unionByName(spanning).select("conv_id", *faults, F.col("edits").alias("audit"),
                                               F.sha2(F.coalesce("lines", F.lit("")), 256).alias("repaired_sha256"))
+
+
+def repeated_substring_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document what is left without strings of 100 bytes that stand earlier in the corpus."""
+    cleaned = remove_repeated_substrings(_table(spark, folder, "documents"), length=100)
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
