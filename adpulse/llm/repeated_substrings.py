@@ -7,9 +7,10 @@ stretch of text. Equal windows can only lie in stretches of the same anchor.
 
 Texts travel in blocks of a few megabytes. Each block first asks which of its anchors
 other blocks have too. Stretches with such an anchor are then dealt by it, each distinct
-one once per block. Tasks build a suffix array over the distinct stretches of an anchor:
-suffixes that start with the same window are neighbours there, and all but the earliest
-one are repeats.
+one once per block. Tasks build a suffix array over the distinct stretches of an anchor,
+read as words of eight bytes counted from the anchor. Suffixes that share all whole words
+of a window are neighbours there; of those that share the whole window, all but the
+earliest one are repeats.
 
 An anchor with very many different stretches, say the start of a notice that stands in a
 third of all texts, would fill one task. Its windows are dealt one by one instead, by a
@@ -19,6 +20,7 @@ hash of the whole window, so that each meets only its equals.
 from __future__ import annotations
 
 from itertools import groupby
+from struct import unpack_from
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +32,10 @@ from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.words import mix, slices
 from adpulse.session import RunTables, materialize
 
-GRAM = 24
-BLOCK_BYTES = 4 << 20
+GRAM, WORD = 24, 8
+BLOCK_BYTES = 2 << 20
 #: Text whose stretches one task compares.
-RANGE_BYTES = 16 << 20
+RANGE_BYTES = 8 << 20
 #: Different stretches of one anchor, summed over blocks, beyond which its windows are dealt one by one.
 MANY_STRETCHES = 4096
 LAST_ID = np.iinfo(np.int64).max
@@ -44,8 +46,8 @@ _PLACE = np.uint64(0xFFFFFFFF)
 
 _BLOCK = "ids array<long>, lengths array<long>, texts binary, size long"
 _QUESTION = pa.schema({"block": pa.int64(), "hash_range": pa.int32(), "anchors": pa.binary(), "counts": pa.binary()})
-_STRETCH = pa.schema({"hash_range": pa.int32(), "anchor": pa.int64(), "stretch": pa.binary(), "windows": pa.int32(),
-                      "doc_id": pa.int64(), "block": pa.int64(), "place": pa.int64()})
+_STRETCH = pa.schema({"hash_range": pa.int32(), "anchor": pa.int64(), "stretch": pa.binary(), "at": pa.int32(),
+                      "windows": pa.int32(), "doc_id": pa.int64(), "block": pa.int64(), "place": pa.int64()})
 
 
 def _pack(batches):
@@ -97,7 +99,7 @@ class _Block:
         self.text = pa.decompress(row["texts"], row["size"], "zstd", asbytes=True)
         self.data = np.frombuffer(self.text, np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum(row["lengths"], dtype=np.int64)])
-        self.starts = self.sizes = np.zeros(0, np.int64)
+        self.starts = self.sizes = self.at = np.zeros(0, np.int64)
         self.anchors = np.zeros(0, np.uint64)
         n = len(self.data) - length + 1
         if n > 0:
@@ -113,7 +115,8 @@ class _Block:
             edges = np.flatnonzero(new)
             used = inside[edges[:-1]]
             self.starts, self.sizes = edges[:-1][used], np.diff(edges)[used]
-            self.anchors = grams[found[self.starts].astype(np.int64)]
+            places = found[self.starts].astype(np.int64)
+            self.anchors, self.at = grams[places], places - self.starts
         # the first of equal stretches stands for all of the block
         first: dict[bytes, int] = {}
         ends = self.starts + self.sizes + length - 1
@@ -152,6 +155,7 @@ class _Block:
         texts = [self.text[a:b] for a, b in zip(starts.tolist(), (starts + sizes + self.length - 1).tolist())]
         return pa.RecordBatch.from_arrays(
             [pa.array(_range(keys, ranges).astype(np.int32)), pa.array(keys.view(np.int64)), pa.array(texts + [b""] * len(once), pa.binary()),
+             pa.array(np.concatenate([self.at[whole], np.zeros(len(once), np.int64)]).astype(np.int32)),
              pa.array(np.concatenate([sizes, np.ones(len(once), np.int64)]).astype(np.int32)), pa.array(self.doc_of(places)),
              pa.array(np.full(len(keys), self.id, np.int64)), pa.array(places)], schema=_STRETCH)
 
@@ -206,18 +210,36 @@ def _totals(table: pa.Table) -> pa.Table:
 
 
 def repeated_windows(stretches: list[tuple[bytes, tuple]], length: int) -> list[bytearray]:
-    """For each distinct stretch, with its earliest place, the windows that stand earlier in another one."""
-    text, where, found = bytearray(), [], [bytearray(len(s) - length + 1) for s, _ in stretches]
-    for k, (stretch, _) in enumerate(stretches):
-        where += [(k, i) for i in range(len(stretch) - length + 1)] + [None] * length
-        text += stretch + b"\0"
-    starts = [i for i in suffix_array(text) if where[i]]
-    for _, equal in groupby(starts, key=lambda i: text[i:i + length]):
-        equal = [where[i] for i in equal]
-        if len(equal) > 1:
-            earliest = min(equal, key=lambda w: (*stretches[w[0]][1][:2], stretches[w[0]][1][2] + w[1]))
-            for k, i in equal:
-                found[k][i] = (k, i) != earliest
+    """For each distinct stretch the windows that stand earlier in another one.
+
+    A stretch comes with the place of its anchor in it and its earliest place in the corpus.
+    """
+    words, where, found = [], [], []
+    whole = (length - WORD + 1) // WORD
+    for k, (stretch, (at, *_)) in enumerate(stretches):
+        found.append(bytearray(len(stretch) - length + 1))
+        first = at % WORD
+        count = (len(stretch) - first) // WORD
+        words += unpack_from(f"<{count}Q", stretch, first)
+        words.append(-1)
+        where += [(k, first + WORD * i) for i in range(count - whole + 1)]
+        where += [None] * min(whole, count + 1)
+    starts = [i for i in suffix_array(words) if where[i]]
+    for _, alike in groupby(starts, key=lambda i: words[i:i + whole]):
+        alike = [where[i] for i in alike]
+        if len(alike) == 1:
+            continue
+        for head in range(WORD):
+            earliest: dict[bytes, tuple] = {}
+            for k, i in alike:
+                i -= head
+                if 0 <= i < len(found[k]):
+                    stretch, (_, doc, block, place) = stretches[k]
+                    window, here = stretch[i:i + length], (doc, block, place + i, k, i)
+                    other = earliest.setdefault(window, here)
+                    if other is not here:
+                        earliest[window], (*_, k2, i2) = (other, here) if other < here else (here, other)
+                        found[k2][i2] = 1
     return found
 
 
@@ -225,7 +247,7 @@ def _comparer(length: int):
     def compare(table: pa.Table) -> pa.Table:
         """Per stretch one byte for each of its windows: whether it stands earlier elsewhere."""
         table = table.sort_by([(c, "ascending") for c in ("anchor", "doc_id", "block", "place")])
-        rows = list(zip(*(table[c].to_pylist() for c in ("anchor", "stretch", "windows", "doc_id", "block", "place"))))
+        rows = list(zip(*(table[c].to_pylist() for c in ("anchor", "stretch", "windows", "at", "doc_id", "block", "place"))))
         out = []
         for _, same in groupby(rows, key=lambda r: r[0]):
             distinct: dict[bytes, tuple] = {}
@@ -282,7 +304,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
         totals = (asked.groupBy("hash_range").applyInArrow(_totals, "block long, hash_range int, totals binary")
                   .groupBy("block").agg(F.collect_list(F.struct("hash_range", "totals")).alias("totals")))
         known = tables.store(blocks.join(tables.store(totals, "anchor-totals"), "block", "left"), "known-blocks")
-        dealt = known.mapInArrow(stretch, "hash_range int, anchor long, stretch binary, windows int, doc_id long, block long, place long")
+        dealt = known.mapInArrow(stretch, "hash_range int, anchor long, stretch binary, at int, windows int, doc_id long, block long, place long")
         found = (dealt.groupBy("hash_range").applyInArrow(_comparer(length), "block long, place long, windows int, repeats binary")
                  .where(F.expr("instr(hex(repeats), '1') > 0"))
                  .groupBy("block").agg(F.collect_list(F.struct("place", "windows", "repeats")).alias("found")))
