@@ -116,7 +116,8 @@ class _Block:
             used = inside[edges[:-1]]
             self.starts, self.sizes = edges[:-1][used], np.diff(edges)[used]
             places = found[self.starts].astype(np.int64)
-            self.anchors, self.at = grams[places], places - self.starts
+            # the smallest hashes are small: mixed again, they spread over all ranges
+            self.anchors, self.at = mix(grams[places]), places - self.starts
         # the first of equal stretches stands for all of the block
         first: dict[bytes, int] = {}
         ends = self.starts + self.sizes + length - 1
