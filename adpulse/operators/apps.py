@@ -59,6 +59,23 @@ def app_report(log: DataFrame, names: DataFrame, default: str | None = "unknown"
     return resolved.groupBy(name.alias("appname"), *dims).agg(*merge_partials(rules))
 
 
+def funnel_with_totals(log: DataFrame, names: DataFrame, default: str = "unknown",
+                       dims: tuple[str, ...] = ("provincename", "cityname", "client")) -> DataFrame:
+    """Exclusive funnel per area, app name and operating system, with every subtotal and the grand total.
+
+    A column that a row sums over is NULL, which no real value is; rows without an app have the name ''.
+    The log is reduced to one row per combination before names are looked up and totals are formed,
+    so the sixteen groupings never multiply its events.
+    """
+    app_id = F.when(F.col("appname") == "", F.col("appid"))
+    partial = log.groupBy(F.col("appname").alias("given"), app_id.alias("lookup_id"), *dims).agg(*metric_partials("exclusive"))
+    lookup = names.select(F.col("appid").alias("lookup_id"), F.col("appname").alias("mapped"))
+    name = (F.when(F.col("given") != "", F.col("given")).when(F.col("lookup_id") == "", "")
+            .otherwise(F.coalesce("mapped", F.lit(default))))
+    keys = [*dims[:2], "appname", *dims[2:]]
+    return partial.join(lookup, "lookup_id", "left").withColumn("appname", name).cube(*keys).agg(*merge_partials("exclusive"))
+
+
 def name_resolution(log: DataFrame, names: DataFrame) -> DataFrame:
     """For rows without a name but with an id: per id, its dictionary name and row count."""
     counts = (log.where((F.col("appname") == "") & (F.col("appid") != ""))

@@ -7,6 +7,8 @@ allows it, so a placeholder id on many events costs one row in that join.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,3 +131,67 @@ def win_price_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
                   F.percentile_approx("winprice", [0.1, 0.5, 0.9], accuracy).alias("p")))
     return found.select("adplatformproviderid", "adspacetype", "wins",
                         *[(F.get("p", i) / 1000).alias(name) for i, name in enumerate(("p10", "p50", "p90"))])
+
+
+def channel_steps(events: DataFrame, labels: DataFrame) -> DataFrame:
+    """How often people move between ad platforms on the way to a click: ``source, target, steps``.
+
+    A person's impressions and clicks of one advertiser are put in order of time, impressions first within a
+    second, by platform. Each click ends a path, and what follows the last click is a path without one; paths
+    run from 'start' through the platforms to 'click' or 'lost'. Equal events of a second are counted before
+    they are put in order, and order is found within days first, so a user merged from many people never
+    brings more than a day's seconds into one window.
+    """
+    who = ["user_key", "advertisersid"]
+    place = F.struct("requestdate", "is_click", "platform")
+    moments = (events.where(f"requestdate <> '' AND ({IMPRESSION_SQL} OR {CLICK_SQL})")
+               .withColumns({"is_click": F.expr(CLICK_SQL), "platform": F.expr(f"IF({CLICK_SQL}, 0, adplatformproviderid)")})
+               .groupBy("primary_id", "advertisersid", "requestdate", "is_click", "platform").agg(F.count(F.lit(1)).alias("n"))
+               .join(user_of_primary(labels), "primary_id")
+               .groupBy(*who, "requestdate", "is_click", "platform").agg(F.sum("n").alias("n"))
+               .select(*who, F.substring("requestdate", 1, 10).alias("day"), place.alias("place"), "n"))
+    by_day = Window.partitionBy(*who).orderBy("day")
+    days = (moments.groupBy(*who, "day").agg(F.min("place").alias("first"))
+            .select(*who, "day", F.lead("first").over(by_day).alias("next_day"), F.lag("first").over(by_day).isNull().alias("first_day")))
+    in_day = Window.partitionBy(*who, "day").orderBy("place")
+    linked = (moments.select("*", F.lead("place").over(in_day).alias("later"), F.lag("place").over(in_day).isNull().alias("first"))
+              .join(days, [*who, "day"]).withColumn("next", F.coalesce("later", "next_day")))
+    here, there = (f"IF({p}.is_click, 'click', CAST({p}.platform AS STRING))" for p in ("place", "next"))
+    leaving = "IF(place.is_click, 'start', CAST(place.platform AS STRING))"
+    steps = F.expr(f"""array(
+        struct({leaving} AS source, {here} AS target, n - 1 AS steps),
+        struct({leaving} AS source, IF(next IS NULL, 'lost', {there}) AS target, IF(next IS NULL AND place.is_click, 0L, 1L) AS steps),
+        struct('start' AS source, {here} AS target, IF(first AND first_day, 1L, 0L) AS steps))""")
+    return linked.select(F.inline(steps)).where("steps > 0").groupBy("source", "target").agg(F.sum("steps").alias("steps"))
+
+
+def _removal_effects(steps: pd.DataFrame) -> pd.DataFrame:
+    """Solve the chain once: its inverse tells how often each state is visited from each other one."""
+    platforms = sorted(set(steps["target"]) - {"click", "lost"}, key=int)
+    states = {name: k for k, name in enumerate(["start", *platforms])}
+    counts, clicks = np.zeros((len(states), len(states))), np.zeros(len(states))
+    totals = np.zeros(len(states))
+    for source, target, n in steps.itertuples(index=False):
+        totals[states[source]] += n
+        if target == "click":
+            clicks[states[source]] += n
+        elif target != "lost":
+            counts[states[source], states[target]] += n
+    totals = np.maximum(totals, 1)
+    visits = np.linalg.inv(np.eye(len(states)) - counts / totals[:, None])
+    reach = visits @ (clicks / totals)
+    # a path lost at a platform is one that would have gone on to a click from there
+    effect = visits[0, 1:] / np.diag(visits)[1:] * reach[1:] / reach[0] if clicks.sum() else np.full(len(platforms), np.nan)
+    return pd.DataFrame({"adplatformproviderid": [int(p) for p in platforms], "impressions": counts.sum(axis=0)[1:].astype("int64"),
+                         "removal_effect": effect, "clicks_lost": effect * clicks.sum()})
+
+
+def channel_removal_effect(steps: DataFrame) -> DataFrame:
+    """Per ad platform: its impressions, and the share and number of clicks that would be lost without it.
+
+    ``steps`` is the output of ``channel_steps``: at most one row per pair of platforms, solved in one task.
+    Without any click the effects are NULL.
+    """
+    schema = "adplatformproviderid int, impressions bigint, removal_effect double, clicks_lost double"
+    found = steps.groupBy().applyInPandas(_removal_effects, schema)
+    return found.select("adplatformproviderid", "impressions", *[F.when(~F.isnan(c), F.col(c)).alias(c) for c in ("removal_effect", "clicks_lost")])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adpulse.functions import geo, jsonp
+from adpulse.session import tune
 
 
 def log_points(log: DataFrame) -> DataFrame:
@@ -65,11 +66,13 @@ def with_districts(log: DataFrame, cells: DataFrame, precision: int = 8) -> Data
 
 def with_business(responses: DataFrame, nested_pois: bool = False) -> DataFrame:
     """Add ``business`` (NULL when the answer has none) to each geocoder response."""
+    tune(responses.sparkSession)
     return responses.withColumn("business", jsonp.business_text(F.col("status"), F.col("body"), nested_pois))
 
 
 def failed_responses(responses: DataFrame) -> DataFrame:
     """Responses without a business, with the reason: 'status', 'malformed' or 'empty'."""
+    tune(responses.sparkSession)
     business = jsonp.business_text(F.col("status"), F.col("body"))
     return (responses.select("lat", "long", "status", "fetched_at",
                              jsonp.failure_reason(F.col("status"), F.col("body"), business).alias("reason"))

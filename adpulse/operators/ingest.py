@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse import schema as S
-from adpulse.functions.parsing import DOUBLE_PATTERN, EDGE_CONTROL, INT_PATTERN
+from adpulse.functions.parsing import DOUBLE_PATTERN, EDGE_CONTROL, INT_PATTERN, hex_double
 
 FIELDS = "fields"
 FIELD_COUNT = "field_count"
+HEX_DOUBLES = "hex_doubles"
+DOUBLE_FIELDS = [i for i, name in enumerate(S.LOG_FIELDS) if S.type_name(name) == "double"]
 
 
 def split_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -36,7 +38,8 @@ def _typed_field_sql(name: str, index: int) -> str:
     if kind == "double":
         trimmed = f"regexp_replace({raw}, '{_sql_escape(EDGE_CONTROL)}', '')"
         return (f"coalesce(CASE WHEN {trimmed} RLIKE '{_sql_escape(DOUBLE_PATTERN)}' "
-                f"THEN try_cast(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) END, 0.0D) AS `{name}`")
+                f"THEN try_cast(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) END, "
+                f"get({HEX_DOUBLES}, {DOUBLE_FIELDS.index(index)}), 0.0D) AS `{name}`")
     return f"{raw} AS `{name}`"
 
 
@@ -47,8 +50,7 @@ def _unreadable_sql(name: str, index: int) -> str:
         ok = f"({raw} RLIKE '{INT_PATTERN}' AND try_cast({raw} AS INT) IS NOT NULL)"
     else:
         trimmed = f"regexp_replace({raw}, '{_sql_escape(EDGE_CONTROL)}', '')"
-        ok = (f"({trimmed} RLIKE '{_sql_escape(DOUBLE_PATTERN)}' AND "
-              f"try_cast(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) IS NOT NULL)")
+        ok = f"({trimmed} RLIKE '{_sql_escape(DOUBLE_PATTERN)}')"
     return f"({raw} <> '' AND NOT {ok})"
 
 
@@ -63,6 +65,9 @@ def parse_log(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] =
     front of the log columns.
     """
     split = split_lines(lines, line_col).where(F.col(FIELD_COUNT) >= S.NUM_FIELDS)
+    # hexadecimal doubles are so rare that only lines that may hold one are searched for them
+    doubles = F.transform(F.array(*[F.get(FIELDS, F.lit(i)) for i in DOUBLE_FIELDS]), lambda text: hex_double(text))
+    split = split.withColumn(HEX_DOUBLES, F.when(F.lower(line_col).contains("0x"), doubles))
     exprs = [f"`{k}`" for k in keep] + [_typed_field_sql(n, i) for i, n in enumerate(S.LOG_FIELDS)]
     return split.selectExpr(*exprs)
 

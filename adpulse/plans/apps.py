@@ -11,7 +11,7 @@ from adpulse.operators import apps as ops
 from adpulse.operators import ingest as ingest_ops
 from adpulse.plans import tables
 from adpulse.plans.ingest import PARSED_LOG_SQL
-from adpulse.plans.reports import EXCLUSIVE_METRICS_SQL
+from adpulse.plans.reports import CANONICAL_LOG_SQL, EXCLUSIVE_METRICS_SQL
 from adpulse.sources import dictionaries, sinks
 from adpulse.sources.logs import read_lines, read_lines_table
 
@@ -85,6 +85,14 @@ APP_AREA_FUNNEL_SQL = _app_funnel_sql("SELECT * FROM adlog",
                                       f"SELECT appid AS id, appname AS name FROM ({APP_DICT_SQL})",
                                       "'unknown'", "provincename, cityname")
 
+FUNNEL_WITH_TOTALS_SQL = f"""
+WITH d AS ({APP_DICT_SQL}), log AS ({CANONICAL_LOG_SQL.replace("FROM adlog", ", coalesce(appid, '') AS appid, coalesce(appname, '') AS given FROM adlog")}),
+named AS (SELECT log.*, CASE WHEN given <> '' THEN given WHEN log.appid = '' THEN '' ELSE coalesce(d.appname, 'unknown') END AS appname
+          FROM log LEFT JOIN d ON d.appid = log.appid)
+SELECT provincename, cityname, appname, client, {EXCLUSIVE_METRICS_SQL}
+FROM named GROUP BY CUBE (provincename, cityname, appname, client)
+"""
+
 APP_NAME_RESOLUTION_SQL = f"""
 WITH d AS ({APP_DICT_SQL})
 SELECT l.appid, d.appname AS dict_name, count(*) AS rows
@@ -139,6 +147,11 @@ def app_area_funnel(spark: SparkSession, base: str) -> DataFrame:
                           dims=("provincename", "cityname"))
 
 
+def funnel_with_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Exclusive funnel by province, city, app and operating system, with all subtotals and the grand total."""
+    return ops.funnel_with_totals(tables.log(spark, base), app_dictionary(spark, base))
+
+
 def _parsed_lines(spark: SparkSession, base: str) -> DataFrame:
     return ingest_ops.parse_log(read_lines_table(spark, tables.table_path(base, "adlog_lines")))
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import device_ids_sql, has_device_id, primary_device_id
+from adpulse.functions.times import moment, moment_sql
 from adpulse.operators import audience as ops
+from adpulse.operators import reach, sessions
 from adpulse.plans import tables
 from adpulse.plans.identity import RESOLVE_IDENTITIES_SQL, resolve_identities
 from adpulse.plans.tags import USER_TAG_COUNTS_SQL, user_tag_counts
-from adpulse.session import materialize
+from adpulse.session import materialize, scratch_path
 
 # Every identified event with its user.
 _USER_EVENTS_SQL = f"""
@@ -37,6 +39,15 @@ FROM c LEFT JOIN i ON i.user_key = c.user_key AND i.advertisersid = c.advertiser
 GROUP BY c.n
 """
 
+USER_SESSIONS_SQL = f"""
+WITH e AS (SELECT *, {moment_sql('requestdate')} AS t FROM ({_USER_EVENTS_SQL})),
+n AS (SELECT *, coalesce(t > lag(t) OVER w + INTERVAL 30 MINUTE, true) AS new FROM e WHERE t IS NOT NULL WINDOW w AS (PARTITION BY user_key ORDER BY t)),
+v AS (SELECT *, sum(new::INT) OVER (PARTITION BY user_key ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM n)
+SELECT user_key, min(t) AS started, max(t) AS ended, count(*) AS events, count(*) FILTER (requestmode = 2 AND iseffective = 1) AS impressions,
+       count(*) FILTER (requestmode = 3 AND iseffective = 1) AS clicks
+FROM v GROUP BY user_key, visit
+"""
+
 CLICKER_TAG_INDEX_SQL = f"""
 WITH t AS ({USER_TAG_COUNTS_SQL}),
 c AS (SELECT DISTINCT user_key FROM ({_USER_EVENTS_SQL}) WHERE requestmode = 3 AND iseffective = 1),
@@ -71,6 +82,24 @@ def click_attribution(spark: SparkSession, base: str) -> DataFrame:
     return ops.click_attribution(_events(spark, base), resolve_identities(spark, base))
 
 
+def user_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Each user's visits: runs of events without a pause of more than 30 minutes."""
+    events = _events(spark, base).withColumn("moment", moment(F.col("requestdate")))
+    return sessions.user_sessions(events, resolve_identities(spark, base))
+
+
+def channel_removal_effect(spark: SparkSession, base: str) -> DataFrame:
+    """The clicks that would be lost without each ad platform, all impressions before a click considered."""
+    return ops.channel_removal_effect(ops.channel_steps(_events(spark, base), resolve_identities(spark, base)))
+
+
+def reach_over_any_days(spark: SparkSession, base: str) -> DataFrame:
+    """Device ids per province over every run of days, answered from stored daily summaries alone."""
+    stored = scratch_path(spark, "daily-reach")
+    reach.add_days(reach.daily_sketches(tables.log(spark, base)), stored)
+    return reach.reach_over_days(reach.stored_days(spark, stored)).withColumnRenamed("area", "provincename")
+
+
 def clicker_tag_index(spark: SparkSession, base: str) -> DataFrame:
     """How much more common each profile tag is among people who click than among everyone."""
     labels = resolve_identities(spark, base)

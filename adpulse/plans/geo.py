@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.geo import geohash_sql
 from adpulse.operators import geo as ops
+from adpulse.operators.nearest import nearest_answers
 from adpulse.plans import tables
 from adpulse.session import materialize
 from adpulse.sources import sinks
@@ -68,6 +69,17 @@ SELECT * FROM ({LOG_POINTS_SQL}) p
 WHERE NOT EXISTS (SELECT 1 FROM geo_responses r WHERE r.status = 200 AND r.lat = p.lat AND r.long = p.long)
 """
 
+NEAREST_DISTRICT_SQL = f"""
+WITH a AS (SELECT lat, long, arg_max(business, (fetched_at, business)) AS business FROM ({RESPONSE_BUSINESS_SQL}) r
+           WHERE business IS NOT NULL GROUP BY lat, long),
+p AS (SELECT lat, long, radians(lat::DOUBLE) AS y, radians(long::DOUBLE) AS x, business FROM ({LOG_POINTS_SQL}) LEFT JOIN a USING (lat, long)),
+pairs AS (SELECT p.lat, p.long, {{'d': 2 * 6371000 * asin(sqrt(sin((p.y - q.y) / 2) ** 2 + cos(p.y) * cos(q.y) * sin((p.x - q.x) / 2) ** 2)),
+                                 'lat': q.lat, 'long': q.long, 'business': q.business}} AS m
+          FROM p LEFT JOIN (FROM p WHERE business IS NOT NULL) q ON true WHERE p.business IS NULL)
+SELECT lat, long, best.lat AS near_lat, best.long AS near_long, best.business, best.d AS distance_m
+FROM (SELECT lat, long, min(m) AS best FROM pairs GROUP BY lat, long)
+"""
+
 BUSINESS_STORE_SQL = f"""
 WITH d AS ({BUSINESS_DICTIONARY_SQL})
 SELECT geohash AS key, business AS value FROM d
@@ -104,6 +116,11 @@ def cell_dictionary(spark: SparkSession, base: str) -> DataFrame:
     return ops.business_dictionary(_points(spark, base), _responses(spark, base))
 
 
+def nearest_known_district(spark: SparkSession, base: str) -> DataFrame:
+    """Each point without a usable answer with the district of the nearest point that has one."""
+    return nearest_answers(_points(spark, base), ops.point_answers(_responses(spark, base)))
+
+
 def points_missing_response(spark: SparkSession, base: str) -> DataFrame:
     """In-box log points without a status-200 answer: the ones still to geocode."""
     return ops.points_missing_response(_points(spark, base), _responses(spark, base))

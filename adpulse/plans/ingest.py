@@ -54,8 +54,7 @@ def _sql_unreadable(name: str, index: int) -> str:
         ok = f"(regexp_full_match({text}, '{INT_TEXT}') AND TRY_CAST({text} AS INTEGER) IS NOT NULL)"
     else:
         trimmed = _sql_trim(text)
-        ok = (f"(regexp_full_match({trimmed}, '{DOUBLE_TEXT}') AND "
-              f"TRY_CAST(regexp_replace({trimmed}, '[fFdD]$', '') AS DOUBLE) IS NOT NULL)")
+        ok = f"regexp_full_match({trimmed}, '{DOUBLE_TEXT}')"
     return f"count_if({text} <> '' AND NOT {ok})"
 
 

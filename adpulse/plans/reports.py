@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.functions.times import moment_sql
 from adpulse.operators.funnel import area_counts, funnel_report, funnel_rules_diff
+from adpulse.operators.outliers import hourly_outliers as find_outliers
 from adpulse.plans import tables
 from adpulse.schema import AREA_KEYS
 from adpulse.sources import sinks
@@ -98,6 +100,18 @@ WITH log AS ({CANONICAL_LOG_SQL})
 SELECT provincename, cityname, count(*) AS count FROM log GROUP BY provincename, cityname
 """
 
+HOURLY_OUTLIERS_SQL = f"""
+WITH r AS (SELECT coalesce(provincename, '') AS provincename, date_trunc('hour', {moment_sql('requestdate')}) AS hour, requestmode FROM adlog),
+c AS (SELECT provincename, hour, count(*) AS n FROM r WHERE requestmode = 1 AND hour IS NOT NULL GROUP BY ALL),
+h AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM c),
+g AS (SELECT p.provincename, h.hour, coalesce(n, 0) AS requests FROM (SELECT DISTINCT provincename FROM r) p CROSS JOIN h
+      LEFT JOIN c ON c.provincename = p.provincename AND c.hour = h.hour),
+u AS (SELECT *, median(requests) OVER (PARTITION BY provincename) AS usual FROM g),
+s AS (SELECT *, median(abs(requests - usual)) OVER (PARTITION BY provincename) AS spread FROM u)
+SELECT provincename, strftime(hour, '%Y-%m-%d %H') AS hour, requests, usual, spread
+FROM s WHERE abs(requests - usual) > 5 * greatest(spread, 1)
+"""
+
 
 # ---- queries -------------------------------------------------------------
 
@@ -147,6 +161,11 @@ def funnel_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return funnel_report(hours, ["hour"], "exclusive")
 
 
+def hourly_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Hours in which a province sent far more or far fewer requests than usual."""
+    return find_outliers(tables.log(spark, base))
+
+
 def area_rules_diff(spark: SparkSession, base: str) -> DataFrame:
     """Independent vs exclusive valid requests, wins, spend and cost per area."""
     return funnel_rules_diff(tables.log(spark, base), AREA_KEYS)

@@ -28,6 +28,8 @@ PLANNER_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # a JSON object may repeat a name; the last value counts
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 DEFAULT_CONF = {

@@ -1,5 +1,5 @@
 from adpulse.operators import apps as ops
-from adpulse.plans import apps
+from adpulse.plans import apps, reports
 from adpulse.sources import dictionaries
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -65,3 +65,13 @@ def test_text_dictionary_layouts(spark, tmp_out):
     with open(stop_path, "w") as fh:
         fh.write("about\nAbout\nabout\nmusic \n\n")
     assert sorted(r.word for r in read_stopwords(spark, stop_path).collect()) == ["", "About", "about", "music "]
+
+
+def test_funnel_with_totals(spark, sf_small, odd_dir):
+    for base in (sf_small, odd_dir):
+        rows = spark_rows(apps.funnel_with_totals(spark, base))
+        assert_same_rows(rows, duck_rows(duck(base), apps.FUNNEL_WITH_TOTALS_SQL))
+        by_area = [(*r[:2], *r[4:]) for r in rows if None not in r[:2] and r[2:4] == (None, None)]
+        assert_same_rows(by_area, spark_rows(reports.area_funnel_exclusive(spark, base)))
+        by_app = [(r[2], *r[4:]) for r in rows if r[2] and r[:2] == (None, None) and r[3] is None]
+        assert_same_rows(by_app, spark_rows(apps.app_funnel_typed(spark, base)))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions import geo
 from adpulse.operators import geo as ops
+from adpulse.operators.nearest import nearest_answers
 from adpulse.plans import geo as plans
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
@@ -85,3 +86,18 @@ def test_geocode_each_missing_point_once(spark, tmp_out):
     for name in os.listdir(calls):
         asked += open(os.path.join(calls, name)).read().split()
     assert sorted(asked) == ["30.1,100.1", "30.2,100.2"]
+
+
+def test_nearest_known_district(spark, sf_small, odd_dir):
+    for base in (sf_small, odd_dir):
+        assert_same_rows(spark_rows(plans.nearest_known_district(spark, base)), duck_rows(duck(base), plans.NEAREST_DISTRICT_SQL))
+
+
+def test_nearest_answer_across_cells_and_ties(spark):
+    points = [("30.0", "100.0"), ("30.00", "100.0"), ("30.0099", "100.0"), ("30.0101", "100.0"), ("50.0", "130.0"), ("29.99", "100.0")]
+    answers = spark.createDataFrame([("30.0", "100.0", "a"), ("30.0101", "100.0", "b"), ("12.0", "80.0", "not in the log")],
+                                    "lat string, long string, business string")
+    df = spark.createDataFrame(points, "lat string, long string")
+    got = {r.lat: (r.business, round(r.distance_m)) for r in nearest_answers(df, answers).collect()}
+    assert got == {"30.00": ("a", 0), "30.0099": ("b", 22), "50.0": ("b", 3346594), "29.99": ("a", 1112)}
+    assert {tuple(r)[2:] for r in nearest_answers(df, answers.where("false")).collect()} == {(None,) * 4}

@@ -1,4 +1,6 @@
+from adpulse.operators.outliers import hourly_outliers as find_outliers
 from adpulse.plans import reports
+from adpulse.sources.logs import normalize_log
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -43,3 +45,18 @@ def test_null_and_spaced_areas_are_their_own_groups(spark):
     funnel = {(r.provincename, r.cityname): (r.raw_requests, r.valid_requests, r.ad_requests)
               for r in funnel_report(log, ["provincename", "cityname"]).collect()}
     assert funnel == {("", "C"): (2, 2, 2), ("X ", "C"): (1, 1, 0), ("X", "C"): (0, 0, 0)}
+
+
+def test_hourly_outliers(spark, sf_mid, odd_dir):
+    for base in (sf_mid, odd_dir):
+        assert_same_rows(spark_rows(reports.hourly_outliers(spark, base)), duck_rows(duck(base), reports.HOURLY_OUTLIERS_SQL))
+
+
+def test_planted_outliers_are_found(spark):
+    # 20 made-up hours with 10 requests each in p, but 40 in one and none in another; q sends 3 requests in all
+    sent = {h: 10 for h in range(20)} | {5: 40, 7: 0}
+    rows = [("p", f"2026-03-01 {h:02}:30:00", 1) for h, n in sent.items() for _ in range(n)]
+    rows += [("q", "2026-03-01 07:00:00", 1)] * 3 + [("q", "2026-03-01 07:00:00", 2)] * 50 + [("p", "2026-03-01 25:00:00", 1)] * 50
+    log = normalize_log(spark.createDataFrame(rows, "provincename string, requestdate string, requestmode int"))
+    assert sorted(tuple(r) for r in find_outliers(log).collect()) == [
+        ("p", "2026-03-01 05", 40, 10.0, 0.0), ("p", "2026-03-01 07", 0, 10.0, 0.0)]

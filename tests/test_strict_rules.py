@@ -11,9 +11,10 @@ from adpulse.functions.geo import decimal_value
 from adpulse.functions.jsonp import business_text, failure_reason
 from adpulse.functions.parsing import parse_double, parse_int
 from adpulse.operators.geo import geocode_points
-from adpulse.operators.ingest import parse_log
+from adpulse.operators.ingest import parse_errors, parse_log
 from adpulse.operators.tagging import tag_counts
 from adpulse.plans import reports
+from adpulse.schema import LOG_FIELDS
 from adpulse.sources.logs import normalize_log, read_log, read_raw_text
 from adpulse.streaming.profiles import process_batch
 
@@ -31,6 +32,7 @@ def test_geocoder_answers(spark):
         '{"result":{"business":"A"}} {"x":1}': (None, "malformed"),
         '{"result":{"business":"A"}},{"x":1}': (None, "malformed"),
         "{'result':{'business':'A'}}": (None, "malformed"),
+        '{"a":1,"a":2,"result":{"business":"A","business":"B"}}': ("B", None),
         '["A"]': (None, "malformed"),
         '"A"': (None, "malformed"),
         "": (None, "malformed"),
@@ -49,6 +51,20 @@ def test_numbers_end_where_the_text_ends(spark):
     assert [tuple(r)[1:] for r in got] == [(1, 1.0, 1.0), (None, 1.0, None), (None, 1.0, None)]
 
 
+def test_hexadecimal_doubles_need_a_binary_exponent(spark):
+    good = ["0x1p3", "-0X1.8P-1", "0x.8p1", "0x00.000p5", "0x1.fffffffffffffp1023", "0x1p-1074", "+0xABC.DEFp+2", "0x123456789abcdef0123p0"]
+    bad = ["0x10", "0x1.8", "0xp3", "0x.p3", "1p3", "0x1p", "0x1p1.5", "0xg"]
+    texts = [*good, "\t0x1p3d ", "0x1p99999999999", *bad]
+    want = [*(float.fromhex(t) for t in good), 8.0, float("inf"), *[None] * len(bad)]
+    df = spark.createDataFrame(enumerate(texts), "k int, t string")
+    assert [r.d for r in df.select("k", parse_double(F.col("t")).alias("d")).orderBy("k").collect()] == want
+    line = F.concat_ws(",", *[F.when(F.lit(name in ("adprice", "adxrate", "pw")), F.col("t")).otherwise("") for name in LOG_FIELDS]).alias("line")
+    rows = parse_log(df.select("k", line), keep=("k",)).orderBy("k").collect()
+    assert [(r.adprice, r.adxrate, r.pw) for r in rows] == [(w or 0.0, w or 0.0, 0) for w in want]
+    errors = {r.column: r.bad for r in parse_errors(df.select(line)).collect() if r.bad}
+    assert errors == {"adprice": len(bad), "adxrate": len(bad), "pw": len(texts)}
+
+
 def test_an_empty_app_id_in_the_dictionary_gives_a_tag(spark):
     log = normalize_log(spark.createDataFrame([("", "", "a"), ("x", "", "b")], "appid string, appname string, imei string"))
     names = spark.createDataFrame([("", "Nameless")], "appid string, appname string")
