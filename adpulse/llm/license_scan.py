@@ -4,8 +4,10 @@ Notices are short word templates. Every pair of neighbouring words of a text is
 looked up among the templates' pairs; a hit votes for the diagonal ``place in text -
 place in template``. A notice that stands in the text unchanged puts all its votes
 on one diagonal, and one with words added or missing on neighbouring ones. So Spark joins
-the pairs with the template table, counts votes per diagonal, adds those of close
-diagonals, and accepts spans with enough of the template in about its length.
+the pairs with the template table, counts votes per diagonal and merges close diagonals.
+A merged span is verified: each place of the template counts once, however often its
+words are repeated nearby, and of templates that match at the same place only the best
+stays. So a notice of one licence is not taken for its near twin of another.
 
 The phrases that name a licence are templates too, but must be complete.
 """
@@ -27,7 +29,7 @@ PHRASES = {
     "mit license": "mit",
 }
 #: Sentences that licences ask to be put into works, as words, with the label they give.
-NOTICES = {
+NOTICES = {  # of up to 64 words, one bit each
     "licensed under the apache license version 2 0": "apache-2.0",
     "you may not use this file except in compliance with the license": "apache-2.0",
     "this work is licensed under the gnu general public license version 3": "gpl-3.0",
@@ -42,6 +44,8 @@ NOTICES = {
 }
 #: Votes of diagonals at most this far apart count together.
 DRIFT = 2
+#: Spans that start at most this many words apart are readings of the same words.
+SAME_PLACE = 4
 #: Share of a notice's word pairs that a span must have.
 MIN_SHARE = 0.7
 #: Stands for a document itself among the word pairs and brings its id, so that texts without any hit stay.
@@ -99,14 +103,16 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     # few pairs meet a template; dealt by row once, they need no other shuffle
     diagonal = (pairs.join(F.broadcast(template_pairs(spark)), "pair").repartition("row")
                 .groupBy("row", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("start"))
-                .agg(F.count(F.lit(1)).alias("votes"), F.max("at").alias("last"), F.max("doc_id").alias("doc_id")))
+                .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("places"), F.max("doc_id").alias("doc_id")))
     close = Window.partitionBy("row", "template").orderBy("start").rangeBetween(-DRIFT, DRIFT)
-    share = F.least(F.lit(1.0), F.when(F.col("phrase"), F.col("votes")).otherwise(F.sum("votes").over(close)) / F.col("pairs"))
-    length = F.max("last").over(close) - F.min("start").over(close) + 1
-    spans = diagonal.select("row", "doc_id", "label", "phrase", "start", "template", share.alias("share"),
-                            (length <= F.col("pairs") + 2 * DRIFT).alias("compact"))
+    places = F.when(F.col("phrase"), F.col("places")).otherwise(F.bit_or("places").over(close))
+    spans = diagonal.withColumn("share", F.bit_count(places) / F.col("pairs"))
+    notice = ~F.col("phrase") & (F.col("template") != "")
+    nearby = Window.partitionBy("row").orderBy("start").rangeBetween(-SAME_PLACE, SAME_PLACE)
+    best = F.max(F.when(notice, F.struct("share", "pairs"))).over(nearby)
+    spans = spans.withColumn("best", F.coalesce(F.struct("share", "pairs") >= best, F.lit(False)))
     base = F.col("phrase") & (F.col("share") == 1)
-    found = base | (~F.col("phrase") & F.col("compact") & (F.col("share") >= MIN_SHARE) & (F.col("template") != ""))
+    found = base | (notice & F.col("best") & (F.col("share") >= MIN_SHARE))
     names = lambda test: F.array_join(F.sort_array(F.collect_set(F.when(test, F.col("label")))), ",")
     return spans.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"),

@@ -22,6 +22,10 @@ def test_phrases_equal_plain_search_and_notices_add_labels(spark):
         "licensed under the Apache License, Version 2.0": "apache,apache-2.0",
         "Licensed under our Apache License, version 2.0": "apache,apache-2.0",
         "Licensed, under\nCC BY-NC 4.0": "cc-by,cc-by-nc-4.0",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published": "gpl",
+        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": "lgpl",
+        "you may redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "lgpl",
+        "any person any person any person any person any person of charge of charge of charge of charge": "",
         "of the of the under the license to any person": "",
         "mit license " * 3000: "mit",
     }
