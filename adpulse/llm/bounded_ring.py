@@ -63,7 +63,8 @@ def assign_shards(docs: DataFrame, size: Column, shards: int = 16, headroom: flo
     """
     spark = docs.sparkSession
     place = F.shiftrightunsigned(F.xxhash64(*[F.col(k) for k in keys]), 64 - PLACE_BITS).cast("int")
-    rows = docs.select(*[c for c in docs.columns if c not in ("shard", "slot", "ring_place")], place.alias("ring_place"))
+    # the document's columns travel in one struct, so that no name can clash
+    rows = docs.select(F.struct("*").alias("doc"), place.alias("ring_place"))
     per_place = docs.select(place.alias("ring_place"), size.alias("load")).groupBy("ring_place").agg(
         F.sum("load").alias("load"), F.count(F.lit(1)).alias("n"))
     found = {r.ring_place: (r.load, r.n) for r in per_place.collect()}  # at most PLACES rows
@@ -76,7 +77,7 @@ def assign_shards(docs: DataFrame, size: Column, shards: int = 16, headroom: flo
     plan = (spark.range(1).select(F.posexplode(F.split(F.lit(entries), " ")).alias("ring_place", "entry"))
             .select("ring_place", F.split("entry", ",")[0].cast("int").alias("shard"),
                     F.split("entry", ",")[1].cast("long").alias("before")))
-    in_place = Window.partitionBy("ring_place").orderBy(*[F.col(k) for k in keys if k != "text"])
-    return (rows.join(F.broadcast(plan), "ring_place")
-            .withColumn("slot", F.col("before") + F.row_number().over(in_place) - 1)
-            .drop("ring_place", "before"))
+    in_place = Window.partitionBy("ring_place").orderBy(*[F.col("doc")[k] for k in keys if k != "text"])
+    return rows.join(F.broadcast(plan), "ring_place").select(
+        *[F.col("doc")[c].alias(c) for c in docs.columns if c not in ("shard", "slot")], "shard",
+        (F.col("before") + F.row_number().over(in_place) - 1).alias("slot"))

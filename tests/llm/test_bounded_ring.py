@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.bounded_ring import assign_shards, settle
 
-SCHEMA = "doc_id long, text string, shard string, load int"
+SCHEMA = "doc_id long, text string, shard string, before int"
 
 
 def test_sizes_are_bounded_and_slots_have_no_gaps(spark):
@@ -16,6 +16,7 @@ def test_sizes_are_bounded_and_slots_have_no_gaps(spark):
     for own in shards:
         assert sorted(r.slot for r in own) == list(range(len(own)))
         assert 0.97 * mean < sum(r["size"] for r in own) < 1.01 * mean
+    assert {(r.doc_id, r.before) for r in got} == {(r[0], r[3]) for r in rows}
     assert assign_shards(df.limit(0), F.lit(1)).count() == 0
 
 
