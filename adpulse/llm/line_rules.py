@@ -14,18 +14,16 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WHITE_SPACE_CHARS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-#: Latin, Greek, East Asian, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer and Tibetan marks, and closing quotes after them.
-SENTENCE_END = (r"[.!?…:;\u037E\u3002\uFF01\uFF1F\uFF0E\uFF61\uFF1A\uFF1B\u0964\u0965\u061F\u06D4\u061B\u0589\u1362\u1367\u104B\u17D4\u0F0D]"
-                r"[\"'”’»)\]\u300D\u300F\uFF09\u3011\u300B\u3009]*$")
-#: Blanks that may follow a sentence's end: white space, no-break and ideographic spaces.
-PADDING = WHITE_SPACE_CHARS + "\u00A0\u3000"
-#: A sentence's end is looked for in this many last characters before the padding.
-TAIL = 10
+#: Latin, Greek, East Asian, Indic, Arabic, Armenian, Ethiopic, Burmese, Khmer and Tibetan marks that end a sentence.
+SENTENCE_ENDS = ".!?…:;\u037E\u3002\uFF01\uFF1F\uFF0E\uFF61\uFF1A\uFF1B\u0964\u0965\u061F\u06D4\u061B\u0589\u1362\u1367\u104B\u17D4\u0F0D"
+#: What may follow a sentence's end: closing quotes and brackets, white space, no-break and ideographic spaces.
+AFTER_END = "\"'”’»)]\u300D\u300F\uFF09\u3011\u300B\u3009" + WHITE_SPACE_CHARS + "\u00A0\u3000"
 #: Three or more separators of a menu or a table row.
 NAVIGATION = r"([|»•›>].*){3}"
 #: Notices that pages repeat; lower case.
 NOTICES = r"(cookie|javascript|privacy policy|terms of (use|service)|all rights reserved|lorem ipsum)"
-LONGEST_NOTICE = 300
+#: A line is a notice if it has one of these per so many characters, and an article about them is not.
+NOTICE_CHARS = 300
 #: Five exclamation marks or more: a shouted line.
 SHOUTED = r"(!.*){5}"
 #: Lines without any of these need none of the tests on marks.
@@ -43,10 +41,10 @@ def has_word(line: Column) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether a line is running text; lines without a word pass."""
-    notice = (F.length(line) <= LONGEST_NOTICE) & F.lower(line).rlike(NOTICES)
+    notice = F.lower(line).rlike(NOTICES) & (F.regexp_count(F.lower(line), F.lit(NOTICES)) * NOTICE_CHARS >= F.length(line))
     marked = line.rlike(NAVIGATION) | line.rlike(SHOUTED) | (count_symbols(line) > MAX_SYMBOL_SHARE * F.length(line))
-    tail = F.substring(F.rtrim(line, F.lit(PADDING)), -TAIL, TAIL)
-    return ~has_word(line) | (tail.rlike(SENTENCE_END) & ~(line.rlike(ANY_MARK) & marked) & ~notice)
+    last = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1)
+    return ~has_word(line) | ((last != "") & F.contains(F.lit(SENTENCE_ENDS), last) & ~(line.rlike(ANY_MARK) & marked) & ~notice)
 
 
 def _window_hashes(words: Column) -> Column:
@@ -66,7 +64,8 @@ def apply_line_rules(docs: DataFrame, text: str = "text", max_loss: float = 0.5)
     A null text counts as empty, loses nothing and is kept; existing columns of these
     names are replaced, and all other columns and rows stay.
     """
-    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost", "kept", "hashes")
+    added = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text", "lost", "kept")
+    hashes = "_".join(["hashes", *docs.columns])  # a name that no column has
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.split(whole, "\n", -1)
     with_word = F.filter(lines, has_word)
@@ -79,13 +78,13 @@ def apply_line_rules(docs: DataFrame, text: str = "text", max_loss: float = 0.5)
         F.when(has_word(whole), F.split(F.btrim(whole, F.lit(WHITE_SPACE_CHARS)), WHITE_SPACE, -1))
         .otherwise(F.array().cast("array<string>")).alias("n_words"))
     # Repeated windows: only texts with equal hashes sort them, with their places.
-    hashed = counted.withColumn("hashes", _window_hashes(F.col("n_words")))
-    ranked = hashed.withColumn("hashes", F.when(
-        F.size(F.array_distinct("hashes")) < F.size("hashes"),
-        F.sort_array(F.transform("hashes", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
-    same = lambda x, k: F.coalesce(F.get("hashes", k)["h"] == x["h"], F.lit(False))
+    hashed = counted.withColumn(hashes, _window_hashes(F.col("n_words")))
+    ranked = hashed.withColumn(hashes, F.when(
+        F.size(F.array_distinct(hashes)) < F.size(hashes),
+        F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
+    same = lambda x, k: F.coalesce(F.get(hashes, k)["h"] == x["h"], F.lit(False))
     places = ranked.withColumn("n_repeat_words", F.sort_array(F.transform(
-        F.filter("hashes", lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))).drop("hashes")
+        F.filter(hashes, lambda x, k: same(x, k - 1) | same(x, k + 1)), lambda x: x["i"]))).drop(hashes)
     covered = F.transform("n_repeat_words", lambda p, k: F.least(
         F.lit(3), F.coalesce(F.get(F.col("n_repeat_words"), k + 1) - p, F.lit(3))))
     return places.withColumns({

@@ -3,7 +3,7 @@ from collections import Counter
 
 from adpulse.llm.line_rules import apply_line_rules
 
-SCHEMA = "text string, n_words string, lost int"
+SCHEMA = "text string, hashes string, lost int"
 
 
 def plain_counts(text):
@@ -22,7 +22,7 @@ def test_counts_equal_plain_python(spark):
     got = apply_line_rules(spark.createDataFrame([(t, "old", 7) for t in texts], SCHEMA)).collect()
     for r in got:
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_counts(r.text), r.text
-    assert len(got) == len(texts)
+    assert len(got) == len(texts) and {r.hashes for r in got} == {"old"}
 
 
 def test_lines_are_removed_before_the_verdict(spark):
@@ -30,6 +30,9 @@ def test_lines_are_removed_before_the_verdict(spark):
     cases = {
         f"{good}\n{good}": (f"{good}\n{good}", True),
         f"{good}\nHome | News | Sport | Contact.": (good, True),
+        f"{good}\n{'We and our partners use cookies to make this site better for you. ' * 8}\n{good * 9}": (f"{good}\n{good * 9}", True),
+        f"The baker sold one cookie. {good * 9}": (f"The baker sold one cookie. {good * 9}", True),
+        f"{good}))))))))))))": (f"{good}))))))))))))", True),
         f"{good}\nWe use cookies.\n{good}": (f"{good}\n{good}", True),
         f"BUY!! NOW!! THE!! BEST!! ONE.\n{'no end ' * 30}\n{good}": (good, False),
         "All $$$ of ### it &&& is *** symbols.": ("", False),
