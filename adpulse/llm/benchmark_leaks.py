@@ -6,6 +6,10 @@ all of them lie on diagonals ``place in text - place in passage`` at most e apar
 So shared q-grams are counted in bands of diagonals that overlap by half, only bands
 that reach the bound are looked at, and an alignment within the band decides.
 
+Long stretches that repeat a few characters, such as rulers and rows of dots, would share
+q-grams with every such passage at every place. No passage reaches from one end of such a
+stretch to the other, so its middle is left out: what can be found in it, the ends show too.
+
 The benchmark is the query set: it is read in blocks of a fixed size, and each block is
 compared with all documents in one pass that shuffles nothing.
 """
@@ -28,6 +32,9 @@ EDIT_SHARE = 0.08
 BLOCK_CHARS = 4 << 20
 #: Bits of the table that rules out most q-grams of a text at once.
 SIEVE_BITS = 22
+#: Stretches that repeat so many characters or fewer are cut short, with a character in the gap that no text has.
+LONGEST_PERIOD = 16
+MARK = "\U0010FFFF"
 
 
 def plain(text: str | None) -> str:
@@ -56,6 +63,31 @@ def _runs(letters: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def without_middles(text: str, reach: int) -> tuple[str, list[tuple[int, int]]]:
+    """``text`` without the middles of long stretches that repeat up to ``LONGEST_PERIOD`` characters.
+
+    ``reach`` characters stay at either end, with a mark between them that no passage holds. Also returns where the
+    marks are, and how many characters each stands for.
+    """
+    if len(text) <= 2 * reach + 2 * LONGEST_PERIOD:
+        return text, []
+    letters = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+    middles, done = [], 0
+    for period in range(1, LONGEST_PERIOD + 1):
+        differ = np.flatnonzero(np.concatenate([[True], letters[period:] != letters[:-period], [True]]))
+        long = np.flatnonzero(np.diff(differ) > 2 * reach + 2 * LONGEST_PERIOD)
+        middles += [(int(differ[k]) + reach + period, int(differ[k + 1]) - reach - 1 + period - 1) for k in long]
+    parts, marks, length = [], [], 0
+    for start, end in sorted(middles):
+        start = max(start, done)
+        if end > start:
+            parts += [text[done:start], MARK]
+            length += start - done + 1
+            marks.append((length - 1, end - start - 1))
+            done = end
+    return "".join([*parts, text[done:]]), marks
+
+
 class Passages:
     """One block of the benchmark, indexed by q-gram."""
 
@@ -64,6 +96,7 @@ class Passages:
         self.texts = [t for _, t in items]
         lengths = np.array([len(t) for t in self.texts])
         self.edits = np.minimum((lengths * EDIT_SHARE).astype(int), lengths // GRAM - 1)
+        self.reach = int((lengths + 5 * self.edits + 3).max()) + LONGEST_PERIOD
         self.bound = lengths + 1 - GRAM * (self.edits + 1)
         hashes = [gram_hashes(t) for t in self.texts]
         item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
@@ -93,13 +126,15 @@ class Passages:
 
     def find(self, text: str) -> list[tuple[int, int, int]]:
         """(item id, place, edits) of each passage in ``text``; near places of one passage count once."""
+        text, marks = without_middles(text, self.reach)
         found: dict[int, list[tuple[int, int]]] = {}
         for i, diagonal in self.candidates(text):
             allowed = int(self.edits[i])
             edits, place = align(self.texts[i], text, diagonal - allowed, 4 * allowed + 2)
             if edits <= allowed and all(abs(place - p) > allowed for _, p in found.get(i, [])):
                 found.setdefault(i, []).append((edits, place))
-        return [(self.ids[i], place, edits) for i, places in found.items() for edits, place in places]
+        return [(self.ids[i], place + sum(left_out for at, left_out in marks if at < place), edits)
+                for i, places in found.items() for edits, place in places]
 
 
 def align(passage: str, text: str, first: int, width: int) -> tuple[int, int]:
@@ -154,7 +189,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Texts are compared in lower case with single spaces; ``place`` counts characters of
     that form. Passages under ten characters are too short to tell and never found, nor is
-    anything in null or empty texts. Repeated rows on either side give repeated finds.
+    anything in null or empty texts. In a long stretch that repeats a few characters, a passage of the
+    same kind is reported near its ends only. Repeated rows on either side give repeated finds.
     """
     schema = "doc_id long, item_id long, place long, edits long"
     result = docs.sparkSession.createDataFrame([], schema)

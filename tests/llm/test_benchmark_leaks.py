@@ -1,4 +1,5 @@
 import random
+import time
 
 from adpulse.llm import benchmark_leaks as bl
 
@@ -53,3 +54,34 @@ def test_benchmark_in_several_blocks_and_empty_tables(spark, monkeypatch):
 def test_equal_runs_hash_equally():
     a, b = bl.gram_hashes("xy0123456789z"), bl.gram_hashes("0123456789")
     assert a[2] == b[0] and len(a) == 4 and len(set(a.tolist())) == 4
+
+
+def edit_distance_inside(passage, text):
+    """Least edits that turn ``passage`` into any part of ``text``."""
+    row = [0] * (len(text) + 1)
+    for k, letter in enumerate(passage, 1):
+        new = [k]
+        for j, other in enumerate(text):
+            new.append(min(row[j] + (letter != other), row[j + 1] + 1, new[j] + 1))
+        row = new
+    return min(row)
+
+
+def test_repetitive_texts_equal_a_full_search():
+    rnd = random.Random(7)
+    items = [(k, rnd.choice(["-", "- ", "+--"]) * rnd.randint(10, 30) + " what follows the ruler " + "." * rnd.randint(0, 40)) for k in range(8)]
+    items += [(90, "=" * 60), (91, "ab" * 30)]
+    passages = bl.Passages([(i, bl.plain(t)) for i, t in items])
+    for _ in range(60):
+        text = bl.plain("".join(rnd.choice(["-" * rnd.randint(1, 900), "- " * 400, "." * 500, "=" * 800, "ab" * 500, "some words ",
+                                            edit(rnd, items[rnd.randrange(8)][1], rnd.randrange(6))]) for _ in range(4)))
+        found = {i for i, _, _ in passages.find(text)}
+        assert found == {i for i, t, e in zip(passages.ids, passages.texts, passages.edits) if edit_distance_inside(t, text) <= e}
+
+
+def test_places_after_a_long_ruler_and_its_cost():
+    passages = bl.Passages([(1, "-" * 150 + " the title under the ruler"), (2, "name three rivers of asia")])
+    text = "-" * 1_000_000 + " the title under the ruler. name three rivers of asia"
+    start = time.perf_counter()
+    found = {i: place for i, place, _ in passages.find(text)}
+    assert found == {1: 999_850, 2: 1_000_028} and time.perf_counter() - start < 5
