@@ -6,10 +6,11 @@ sequence, so a sequence stays varied and shows no text twice. Open sequences are
 in order of the room they have left, each with a bitmap of its sources and one of its
 clusters; the search starts at the tightest fit and moves on until both bitmaps allow.
 
-Documents are dealt to packing groups by hash, and each group is packed by itself in one
-task. Groups have a fixed size, so their number grows with the corpus and at most
-the last few sequences of each stay partly empty. Sources and clusters of any size are spread
-over all groups.
+Documents are first cut into pieces no longer than a sequence. Pieces are dealt to packing groups
+by hash, and each group is packed by itself in one task. Groups have a fixed number of pieces, so
+a task never holds more than these, however long the documents are; the number of groups grows
+with the corpus, and at most the last few sequences of each stay partly empty. Sources and
+clusters of any size are spread over all groups.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_DOCUMENTS = 4096
+#: Pieces that one task packs, about.
+GROUP_PIECES = 4096
+BATCH_BYTES = 4 << 20
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _PACKED = "sequence string, slot int, doc_id long, first_word long, n_words long, text string"
 
@@ -54,24 +57,37 @@ def best_fit(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[int
     return sequences
 
 
+def _cutter(capacity: int):
+    schema = pa.schema({"doc_id": pa.int64(), "source": pa.int64(), "cluster": pa.int64(), "first_word": pa.int64(),
+                        "n_words": pa.int64(), "text": pa.string()})
+
+    def cut(batches):
+        """Pieces of at most ``capacity`` words, each up to where the next one's first word begins."""
+        for batch in batches:
+            pieces, size = [], 0
+            for k in range(batch.num_rows):
+                doc_id, source, cluster, text = (batch[c][k].as_py() for c in ("doc_id", "source", "cluster", "text"))
+                text = (text or "").encode()
+                words = [word.start() for word in _WORD.finditer(text)]
+                ends = [*words[capacity::capacity], len(text)]
+                pieces += [(doc_id, source, cluster, first, min(capacity, len(words) - first), text[start:end].decode())
+                           for first, start, end in zip(range(0, len(words), capacity), [0, *ends], ends)]
+                size += len(text)
+                if pieces and (size > BATCH_BYTES or k == batch.num_rows - 1):
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), schema.types)], schema=schema)
+                    pieces, size = [], 0
+    return cut
+
+
 def _packer(capacity: int):
     def pack(table: pa.Table) -> pa.Table:
         group = table["group"][0].as_py()
-        pieces, cut = [], []
-        for row in table.select(["doc_id", "source", "cluster", "text"]).sort_by([("doc_id", "ascending")]).to_pylist():
-            text = (row["text"] or "").encode()
-            words = [word.start() for word in _WORD.finditer(text)]
-            ends = [*words[capacity::capacity], len(text)]
-            for first, start, end in zip(range(0, len(words), capacity), [0, *ends], ends):
-                n_words = min(capacity, len(words) - first)
-                pieces.append((n_words, row["source"], row["cluster"]))
-                cut.append((row["doc_id"], first, n_words, text[start:end].decode()))
-        rows = [(f"{group}-{number}", slot, *cut[k])
-                for number, own in enumerate(best_fit(pieces, capacity)) for slot, k in enumerate(own)]
-        kinds = [pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string()]
-        columns = list(zip(*rows)) or [[]] * 6
-        return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)],
-                        ["sequence", "slot", "doc_id", "first_word", "n_words", "text"])
+        table = table.sort_by([("doc_id", "ascending"), ("first_word", "ascending")])
+        sequences = best_fit(list(zip(*(table[c].to_pylist() for c in ("n_words", "source", "cluster")))), capacity)
+        places = [(f"{group}-{number}", slot, k) for number, own in enumerate(sequences) for slot, k in enumerate(own)]
+        names, slots, order = zip(*places)
+        packed = table.take(pa.array(order)).select(["doc_id", "first_word", "n_words", "text"])
+        return packed.add_column(0, "sequence", pa.array(names)).add_column(1, "slot", pa.array(slots, pa.int32()))
     return pack
 
 
@@ -92,6 +108,9 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, source: str | None = "
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        (F.xxhash64(source) if source else F.lit(None).cast("long")).alias("source"),
                        F.xxhash64(together).alias("cluster"), F.col("text").alias("text"))
-    groups = 1 + docs.count() // GROUP_DOCUMENTS
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster"), F.lit(groups)))
+    # a piece more per document than its bytes need, at an average of eight bytes a word
+    size = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    groups = 1 + (size.n + (size.bytes or 0) // (8 * capacity)) // GROUP_PIECES
+    pieces = rows.mapInArrow(_cutter(capacity), "doc_id long, source long, cluster long, first_word long, n_words long, text string")
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "cluster", "first_word"), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(_packer(capacity), _PACKED)

@@ -6,7 +6,7 @@ SCHEMA = "doc_id long, text string, source string, cluster long, group string"
 
 
 def test_every_word_once_and_no_conflicts(spark, monkeypatch):
-    monkeypatch.setattr(packing, "GROUP_DOCUMENTS", 150)
+    monkeypatch.setattr(packing, "GROUP_PIECES", 150)
     rnd = random.Random(2)
     rows = [(i, rnd.choice(["", "\n  "]) + "".join(f"w{rnd.randrange(9)}" + rnd.choice([" ", "\n\n", "\t", "é  "]) for _ in range(rnd.choice([1, 5, 20, 40, 99, 100, 101, 730]))),
              rnd.choice(["a", "a", "b", "c", None]), rnd.randrange(200), "g") for i in range(500)]
