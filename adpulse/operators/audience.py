@@ -102,6 +102,28 @@ def lookalike_users(user_tags: DataFrame, clickers: DataFrame, labels: DataFrame
             .orderBy(F.desc("score"), "user_key"))
 
 
+def audience_overlap(user_tags: DataFrame, labels: DataFrame, share: float = 0.01) -> DataFrame:
+    """For every two tags that at least ``share`` of all users carry: how many users carry both.
+
+    ``user_tags`` has each ``user_key, tag`` once. ``lift`` is 1 when two tags are independent. Users with
+    the same sizeable tags are counted first, and each such set then gives its pairs. At most the mean
+    number of tags per user divided by ``share`` tags are sizeable, which bounds the sets and the result.
+    """
+    everyone = labels.where("id = user_key").agg(F.count(F.lit(1)))
+    sizes = (user_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("users")).select("*", everyone.scalar().alias("everyone"))
+             .where(F.col("users") / F.col("everyone") >= share))
+    sizes = materialize(sizes, "audience-sizes")
+    sets = (user_tags.join(sizes.select("tag"), "tag").groupBy("user_key").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
+            .groupBy("tags").agg(F.count(F.lit(1)).alias("n")))
+    both = (sets.select("n", "tags", F.explode("tags").alias("tag_a")).select("n", "tag_a", F.explode("tags").alias("tag_b"))
+            .where("tag_a < tag_b").groupBy("tag_a", "tag_b").agg(F.sum("n").alias("users_both")))
+    first = sizes.select(F.col("tag").alias("tag_a"), F.col("users").alias("users_a"), "everyone")
+    second = sizes.select(F.col("tag").alias("tag_b"), F.col("users").alias("users_b"))
+    return (both.join(first, "tag_a").join(second, "tag_b")
+            .select("tag_a", "tag_b", "users_a", "users_b", "users_both",
+                    F.expr("users_both * everyone / (users_a * users_b)").alias("lift")))
+
+
 def device_id_sharing(log: DataFrame) -> DataFrame:
     """Per device id: its events, the other ids it occurs with, and the most of these of one kind.
 

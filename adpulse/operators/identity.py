@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import device_ids
+from adpulse.operators.cuts import cut_vertices
 from adpulse.operators.graph import connected_components
 
 
@@ -91,3 +92,31 @@ def component_members(vertices: DataFrame, labels: DataFrame, column: str = "nam
 def person_groups(persons: DataFrame, labels: DataFrame) -> DataFrame:
     """Per component holding at least one person: member names sorted, NULL names left out."""
     return component_members(persons, labels, "name")
+
+
+def giant_user_cores(events: DataFrame) -> DataFrame:
+    """Ids without which their user falls apart: ``id, user_key, user_ids, pieces, largest_piece``.
+
+    The ids of an event stay linked when one is taken out. A ring through them has the same
+    effect as linking each to all others, with one edge per id.
+    """
+    rings = (events.select(F.sort_array(F.array_distinct("ids")).alias("ids")).where(F.size("ids") > 1).distinct()
+             .select("ids", F.posexplode("ids").alias("place", "src"))
+             .select("src", F.expr("ids[(place + 1) % size(ids)]").alias("dst")))
+    return (cut_vertices(rings)
+            .select("id", F.col("component").alias("user_key"), F.col("vertices").alias("user_ids"), "pieces", "largest_piece"))
+
+
+def split_users(events: DataFrame, labels: DataFrame, placeholders: DataFrame) -> DataFrame:
+    """Users merged anew without ``placeholders`` (column ``id``): ``id, old_key, new_key`` for every id.
+
+    ``labels`` is the id -> user table of the same events. ``new_key`` is the smallest id of the new user,
+    and NULL for a placeholder.
+    """
+    pairs = (events.select(F.sort_array(F.array_distinct("ids")).alias("ids")).where(F.size("ids") > 1).distinct()
+             .select("ids", F.explode("ids").alias("src")).select("src", F.explode("ids").alias("dst")).where("src < dst").distinct())
+    for end in ("src", "dst"):
+        pairs = pairs.join(placeholders.select(F.col("id").alias(end)), end, "left_anti")
+    real = labels.select("id").join(placeholders, "id", "left_anti")
+    return (labels.join(connected_components(pairs, real), "id", "left")
+            .select("id", F.col("user_key").alias("old_key"), F.col("component").alias("new_key")))

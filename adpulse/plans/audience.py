@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.ids import device_ids_sql, has_device_id, primary_device_id
 from adpulse.functions.times import moment, moment_sql
 from adpulse.operators import audience as ops
-from adpulse.operators import reach, sessions
+from adpulse.operators import identity, reach, sessions
 from adpulse.plans import tables
 from adpulse.plans.identity import RESOLVE_IDENTITIES_SQL, resolve_identities
 from adpulse.plans.tags import USER_TAG_COUNTS_SQL, user_tag_counts
@@ -67,6 +67,33 @@ SELECT held.id, any_value(events) AS events, coalesce(sum(n), 0)::BIGINT AS link
 FROM held LEFT JOIN kinds USING (id) GROUP BY held.id
 """
 
+# Device ids that occur with this many others of one kind stand for no device.
+PLACEHOLDER_KINDS = 5
+
+SPLIT_USERS_SQL = f"""
+WITH RECURSIVE bad AS MATERIALIZED (SELECT id FROM ({DEVICE_ID_SHARING_SQL}) WHERE most_of_a_kind >= {PLACEHOLDER_KINDS}),
+held AS (SELECT n, id FROM (SELECT n, unnest(ids) AS id FROM (SELECT row_number() OVER () AS n, {device_ids_sql()} AS ids FROM adlog))
+         WHERE id NOT IN (SELECT id FROM bad)),
+e AS MATERIALIZED (SELECT DISTINCT a.id AS src, b.id AS dst FROM held a JOIN held b USING (n)),
+reach(id, other) AS (
+  SELECT src, dst FROM e
+  UNION
+  SELECT reach.id, e.dst FROM reach JOIN e ON e.src = reach.other
+)
+SELECT u.id, any_value(u.user_key) AS old_key, min(reach.other) AS new_key
+FROM ({RESOLVE_IDENTITIES_SQL}) u LEFT JOIN reach ON reach.id = u.id GROUP BY u.id
+"""
+
+AUDIENCE_OVERLAP_SQL = f"""
+WITH t AS MATERIALIZED ({USER_TAG_COUNTS_SQL}),
+n AS (SELECT count(DISTINCT user_key) AS everyone FROM ({RESOLVE_IDENTITIES_SQL})),
+s AS (SELECT tag, count(*) AS users, any_value(everyone) AS everyone FROM t, n GROUP BY tag HAVING count(*) * 100 >= any_value(everyone)),
+k AS (SELECT user_key, tag, users, everyone FROM t JOIN s USING (tag))
+SELECT a.tag AS tag_a, b.tag AS tag_b, any_value(a.users) AS users_a, any_value(b.users) AS users_b, count(*) AS users_both,
+       count(*) * any_value(a.everyone) / (any_value(a.users) * any_value(b.users)) AS lift
+FROM k a JOIN k b ON a.user_key = b.user_key AND a.tag < b.tag GROUP BY a.tag, b.tag
+"""
+
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
     return tables.log(spark, base).where(has_device_id()).withColumn("primary_id", primary_device_id())
@@ -129,6 +156,25 @@ def device_id_sharing(spark: SparkSession, base: str) -> DataFrame:
     return ops.device_id_sharing(tables.log(spark, base))
 
 
+def split_giant_users(spark: SparkSession, base: str, most: int = PLACEHOLDER_KINDS) -> DataFrame:
+    """Which user each device id belongs to, before and after placeholder ids stop linking people.
+
+    An id that occurs with ``most`` or more others of one kind is a placeholder. These ids are kept for
+    review, with their counts, in a table ``placeholder-ids-*`` in the checkpoint folder.
+    """
+    log = tables.log(spark, base)
+    placeholders = materialize(ops.device_id_sharing(log).where(F.col("most_of_a_kind") >= most), "placeholder-ids")
+    events = identity.identified_events(log, keep=())
+    return identity.split_users(events, identity.resolve_identities(events), placeholders.select("id"))
+
+
+def audience_overlap(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """How many users every two sizeable tag audiences have in common."""
+    labels = resolve_identities(spark, base)
+    user_tags = materialize(user_tag_counts(spark, base, labels).select("user_key", "tag"), "user-tags")
+    return ops.audience_overlap(user_tags, labels, share)
+
+
 def win_price_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Low, typical and high prices of won auctions per ad platform and slot type."""
     return ops.win_price_quantiles(tables.log(spark, base))

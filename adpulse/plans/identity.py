@@ -102,6 +102,11 @@ def component_sizes(spark: SparkSession, base: str) -> DataFrame:
     return ops.component_sizes(events, ops.resolve_identities(events))
 
 
+def giant_user_cores(spark: SparkSession, base: str) -> DataFrame:
+    """The device ids that hold a merged user together, and what it would fall into without each."""
+    return ops.giant_user_cores(_events(spark, base, keep=()))
+
+
 def reach_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Per province and city: distinct merged users with an event there, and the events."""
     events = _events(spark, base, keep=("provincename", "cityname"))
@@ -128,5 +133,3 @@ def person_groups(spark: SparkSession, base: str) -> DataFrame:
     """Each component holding a person, with its members' names sorted."""
     persons = tables.table(spark, base, "persons").select("id", "name")
     return ops.person_groups(persons, _person_labels(spark, base))
-
-

@@ -130,17 +130,21 @@ def materialize(df, name: str):
 class RunTables:
     """Intermediate tables of one run, removed when the ``with`` block ends.
 
-    ``store`` writes a table under the checkpoint root and reads it back.
-    Whatever must outlive the block is written with ``materialize``.
+    ``store`` writes a table under the checkpoint root and reads it back; ``folder``
+    names a new path for callers that write there themselves. Whatever must
+    outlive the block is written with ``materialize``.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.paths: list[str] = []
 
+    def folder(self, name: str) -> str:
+        self.paths.append(scratch_path(self.spark, name))
+        return self.paths[-1]
+
     def store(self, df, name: str):
-        path = scratch_path(self.spark, name)
-        self.paths.append(path)
+        path = self.folder(name)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 

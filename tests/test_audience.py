@@ -18,6 +18,8 @@ CASES = [
     (plans.clicker_tag_index, plans.CLICKER_TAG_INDEX_SQL),
     (plans.device_id_sharing, plans.DEVICE_ID_SHARING_SQL),
     (plans.user_sessions, plans.USER_SESSIONS_SQL),
+    (plans.split_giant_users, plans.SPLIT_USERS_SQL),
+    (plans.audience_overlap, plans.AUDIENCE_OVERLAP_SQL),
 ]
 
 

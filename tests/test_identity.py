@@ -132,6 +132,32 @@ def test_component_members_keep_duplicates(spark):
     assert got == {1: ["a", "b", "b"], 9: [], 7: []}
 
 
+def _pieces(sets):
+    """The groups of ids that share sets, transitively."""
+    groups = []
+    for ids in map(set, sets):
+        apart = [g for g in groups if not g & ids]
+        groups = [*apart, ids.union(*(g for g in groups if g & ids))]
+    return groups
+
+
+def test_cores_equal_taking_each_id_out(spark):
+    rnd = random.Random(1)
+    # made-up id sets for the test: sparse enough for chains, rings and hubs, with repeats inside a set
+    sets = [[str(rnd.randrange(60)) for _ in range(rnd.choice((1, 2, 2, 3, 4)))] for _ in range(32)]
+    want = set()
+    for user in _pieces(sets):
+        for i in user:
+            left = [s for s in ([j for j in s if j != i] for s in sets if s[0] in user) if s]
+            pieces = _pieces(left)
+            if len(pieces) > 1:
+                want.add((i, min(user), len(user), len(pieces), max(map(len, pieces))))
+    assert len(want) > 5
+    events = spark.createDataFrame([(s,) for s in sets], "ids array<string>")
+    assert {tuple(r) for r in ops.giant_user_cores(events).collect()} == want
+    assert ops.giant_user_cores(events.where("size(ids) = 1")).isEmpty()
+
+
 def test_approx_reach_on_hand_rows(spark):
     # made-up events, some without any device id, for the test
     rows = [("1", "P", "C", "a", ""), ("2", "P", "C", "A", "m"), ("3", "P", "C", "", ""), ("4", "Q", "", "", ""),
