@@ -8,6 +8,9 @@ nothing, pending app tags to ``APP`` + the dictionary name, pending cell tags to
 ``BS`` + each district of the cell. Plain tags pass through; unresolved
 pending tags are dropped. A last aggregate adds up rows that resolved to the
 same tag. Every lookup is joined once, against aggregated rows.
+
+Counts per key have many rows, so there only tags that need a lookup take this way.
+The others come from a scan of their own columns, and are counted with one shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from adpulse.functions.tags import APP_PENDING, CELL_COLUMN, CELL_PENDING, PROFI
 from adpulse.operators.geo import with_cell
 from adpulse.session import tune
 
+#: Taggers whose tags need no lookup.
+PLAIN_TAGGERS = ("ad_slot", "channel", "device", "area")
+
 
 def drop_stop_words(words: DataFrame, stop: DataFrame, column: str = "word") -> DataFrame:
     """Remove rows whose ``column`` equals a stop word exactly (case and spaces count)."""
@@ -64,6 +70,11 @@ def tag_counts(log: DataFrame, keys: Sequence[str] = (), taggers: Sequence[str]
     """
     tune(log.sparkSession)
     keys = list(keys)
+    plain = [t for t in taggers if t in PLAIN_TAGGERS]
+    if keys and 0 < len(plain) < len(taggers):
+        # no two taggers give the same tag, so their counts need no adding up
+        looked_up = [t for t in taggers if t not in PLAIN_TAGGERS]
+        return tag_counts(log, keys, plain).unionByName(tag_counts(log, keys, looked_up, names, stop, cells))
     rows = log.where(has_device_id())
     if "business" in taggers:
         rows = with_cell(rows, out=CELL_COLUMN, only_in_box=True)
