@@ -6,6 +6,8 @@ All but the last return the columns of ``documents``: ``doc_id, text, lang, sour
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from adpulse.llm.near_duplicates import near_duplicates
 from adpulse.llm.packing import pack_documents
 from adpulse.llm.perplexity_filter import keep_likely_documents
 from adpulse.llm.site_boilerplate import drop_site_boilerplate
-from adpulse.session import materialize
+from adpulse.session import RunTables, materialize
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +55,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each stage's result is written before the next reads it."""
+def _finished(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The table that an earlier run completed for a stage, if there is one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, resume_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``; each stage's result is written before the next reads it.
+
+    The tables between the stages are removed at the end. With ``resume_dir``, a shared folder for this
+    input alone, they stay there instead, and a run that failed goes on after the last stage it finished.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with RunTables(spark) as tables:
+        for number, (title, stage) in enumerate(STAGES, 1):
+            name = title.replace(" ", "-")
+            if resume_dir is None:
+                write = tables.store if number < len(STAGES) else materialize
+                docs = write(stage(spark, docs, sf_dir), name)
+                continue
+            path = _finished(spark, resume_dir, name)
+            if path is None:
+                path = f"{resume_dir}/{name}-{uuid.uuid4().hex[:12]}"
+                stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
     return docs

@@ -1,7 +1,10 @@
 import os
 import random
 
+import pytest
+
 import corpus_pipeline
+from adpulse.session import checkpoint_root
 
 
 def test_stages_take_effect_on_what_the_one_before_kept(spark, tmp_out):
@@ -30,3 +33,29 @@ def test_stages_take_effect_on_what_the_one_before_kept(spark, tmp_out):
     assert set(left["benchmark leaks"]) == set(left["near duplicates"]) - {101}
     packed = {r.doc_id for r in corpus_pipeline.run(spark, tmp_out).collect()}
     assert packed == {i for i, t in left["benchmark leaks"].items() if t}
+
+
+def test_a_failed_run_goes_on_and_a_finished_one_leaves_its_result(spark, tmp_out, monkeypatch):
+    spark.range(5).write.parquet(os.path.join(tmp_out, "documents.parquet"))
+    calls = []
+
+    def first(spark, docs, folder):
+        calls.append("first")
+        return docs.where("id > 0")
+
+    def second(spark, docs, folder):
+        calls.append("second")
+        if calls.count("second") == 1:
+            raise RuntimeError("made-up failure for the test")
+        return docs.where("id > 1")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("stage one", first), ("stage two", second)])
+    resume = os.path.join(tmp_out, "resume")
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, tmp_out, resume)
+    assert corpus_pipeline.run(spark, tmp_out, resume).count() == 3
+    assert calls == ["first", "second", "second"]
+
+    assert corpus_pipeline.run(spark, tmp_out).count() == 3
+    left = os.listdir(checkpoint_root(spark).removeprefix("file:"))
+    assert not [name for name in left if name.startswith("stage-one")] and any(name.startswith("stage-two") for name in left)
