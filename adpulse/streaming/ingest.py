@@ -30,9 +30,11 @@ def start(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         lines = number_lines(batch.withColumn("row_id", F.monotonically_increasing_id())).persist()
-        write_snapshot(parse_log(lines, keep=("file_name",)), out_dir, batch_id)
-        write_snapshot(dropped_lines(lines), quarantine_dir, batch_id)
-        lines.unpersist()
+        try:
+            write_snapshot(parse_log(lines, keep=("file_name",)), out_dir, batch_id)
+            write_snapshot(dropped_lines(lines), quarantine_dir, batch_id)
+        finally:
+            lines.unpersist()
 
     writer = raw.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(sink)
     if available_now:

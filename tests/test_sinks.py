@@ -7,7 +7,7 @@ from adpulse.operators.funnel import funnel_report
 from adpulse.plans import apps, reports
 from adpulse.sources import sinks
 from adpulse.sources.logs import normalize_log
-from tests.helpers import part_files
+from tests.helpers import assert_same_rows, part_files, spark_rows
 
 
 def _funnel_rows(spark):
@@ -57,11 +57,12 @@ def test_jdbc_append_on_embedded_derby(spark, sf_small):
     reports.area_counts_db_job(spark, log_path, url, "AREA_COUNTS", props)
     want = reports.area_event_counts(spark, sf_small)
     back = spark.read.jdbc(url, "AREA_COUNTS", properties=props)
-    assert back.count() == want.count()
-    assert back.agg(F.sum("count")).collect()[0][0] == want.agg(F.sum("count")).collect()[0][0]
+    assert_same_rows(spark_rows(back.select(want.columns)), spark_rows(want))
     reports.area_funnel_db_job(spark, log_path, url, "AREA_FUNNEL", props)
     reports.area_funnel_db_job(spark, log_path, url, "AREA_FUNNEL", props)
-    assert spark.read.jdbc(url, "AREA_FUNNEL", properties=props).count() == 2 * want.count()
+    funnel = reports.area_funnel_independent(spark, sf_small)
+    back = spark.read.jdbc(url, "AREA_FUNNEL", properties=props)
+    assert_same_rows(spark_rows(back.select(funnel.columns)), 2 * spark_rows(funnel))
 
 
 class FileStore:
