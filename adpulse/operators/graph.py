@@ -13,14 +13,19 @@ large share of the edges. The tables of a run live in the shared checkpoint
 folder, so lineage stays one step long and a lost executor costs at most one
 step; all but the labels are removed when the run ends.
 
+Most components are small and become stars early. Each round first sets these
+aside, so later rounds carry only the edges of components still being merged.
+
 Vertex ids may be of any orderable type (strings, longs); every component
-is labelled with its smallest vertex.
+is labelled with its smallest vertex. Ids other than integers are numbered in
+their own order first, and the rounds move numbers instead of long ids.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from adpulse.session import RunTables, materialize, tune
 
@@ -57,8 +62,8 @@ def small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     return _oriented(spokes.unionByName(hubs), "a", "b")
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every component is a star around its smallest vertex."""
+def _unsettled(e: DataFrame) -> DataFrame:
+    """``x``: vertices with a smaller neighbour that keep their component from being a star around its smallest vertex."""
     # One aggregate per vertex: its smaller neighbours (as a leaf) and whether
     # it is also somebody's smaller neighbour (a centre).
     roles = (e.select(F.col("v").alias("x"), F.col("u").alias("partner"), F.lit(False).alias("centre"))
@@ -67,8 +72,53 @@ def _is_star_forest(e: DataFrame) -> bool:
     per_vertex = roles.groupBy("x").agg(F.min("partner").alias("lo"), F.max("partner").alias("hi"),
                                         F.max(F.col("centre").cast("int")).alias("centre"))
     leaf = F.col("lo").isNotNull()
-    bad = per_vertex.where(leaf & ((F.col("lo") != F.col("hi")) | (F.col("centre") == 1)))
-    return bad.isEmpty()
+    return per_vertex.where(leaf & ((F.col("lo") != F.col("hi")) | (F.col("centre") == 1))).select("x")
+
+
+def _mark_open(e: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """``v, u, open``: edges are open unless their whole component is a star."""
+    # A centre that is settled, and whose neighbours all are, has no other vertex in its component.
+    centres = (e.join(unsettled, e["v"] == unsettled["x"]).select(F.col("u").alias("c"))
+               .unionByName(unsettled.select(F.col("x").alias("c"))).distinct())
+    return e.join(centres, e["u"] == centres["c"], "left").select("v", "u", F.col("c").isNotNull().alias("open"))
+
+
+def _star_forest(e: DataFrame, tables: RunTables) -> DataFrame:
+    """``v, u``: every vertex but the smallest of its component once, beside that smallest vertex."""
+    stars = None
+    while True:
+        unsettled = tables.store(_unsettled(e), "cc-unsettled")
+        if unsettled.isEmpty():
+            return e if stars is None else stars.unionByName(e)
+        marked = tables.store(_mark_open(e, unsettled), "cc-marked")
+        done, e = marked.where(~F.col("open")).select("v", "u"), marked.where("open").select("v", "u")
+        stars = done if stars is None else stars.unionByName(done)
+        large = tables.store(large_star(e, tables.store(smallest_neighbours(e), "cc-smallest")), "cc-large")
+        e = tables.store(small_star(large, tables.store(smallest_neighbours(large), "cc-smallest")), "cc-edges")
+
+
+def number_vertices(ids: DataFrame, tables: RunTables) -> DataFrame:
+    """``id, n`` for every distinct ``id`` but NULL; a smaller id has a smaller number."""
+    return tables.store(ids.where(F.col("id").isNotNull()).distinct().orderBy("id")
+                        .select("id", F.monotonically_increasing_id().alias("n")), "vertex-numbers")
+
+
+def numbered_edges(edges: DataFrame, numbers: DataFrame) -> DataFrame:
+    """``src, dst`` as numbers; self-loops and edges with a NULL end are left out."""
+    first, second = (numbers.select(F.col("id").alias(end), F.col("n").alias(f"{end}_n")) for end in ("src", "dst"))
+    return (edges.where("src <> dst").join(first, "src").join(second, "dst")
+            .select(F.col("src_n").alias("src"), F.col("dst_n").alias("dst")))
+
+
+def edge_ends(edges: DataFrame) -> DataFrame:
+    """``id``: both ends of every edge, repeats included."""
+    loop = F.col("src").eqNullSafe(F.col("dst"))
+    return edges.select(F.explode(F.when(loop, F.array("src")).otherwise(F.array("src", "dst"))).alias("id"))
+
+
+def has_integer_ends(edges: DataFrame) -> bool:
+    """True when ``src`` and ``dst`` are integers, which need no numbers."""
+    return all(isinstance(edges.schema[end].dataType, IntegralType) for end in ("src", "dst"))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
@@ -85,21 +135,18 @@ def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
         # Written first: the rounds then plan over two plain columns, however
         # large the expressions that produced the edges were.
         base = tables.store(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")), "cc-input")
-        e = tables.store(_oriented(base, "src", "dst"), "cc-edges")
-        previous, size = None, e.count()
-        # A star forest is a fixed point of a round, so the exact test is only
-        # worth running once the edge count (read from the file footers) holds.
-        while size and not (size == previous and _is_star_forest(e)):
-            large = tables.store(large_star(e, tables.store(smallest_neighbours(e), "cc-smallest")), "cc-large")
-            e = tables.store(small_star(large, tables.store(smallest_neighbours(large), "cc-smallest")), "cc-edges")
-            previous, size = size, e.count()
-        labels = (e.select(F.col("v").alias("id"), F.col("u").alias("component"))
-                  .unionByName(e.select(F.col("u").alias("id"), F.col("u").alias("component")))
-                  .distinct())
-        ends = base.select(F.col("src").alias("id")).unionByName(base.select(F.col("dst").alias("id")))
+        ids = edge_ends(base)
         if vertices is not None:
-            ends = ends.unionByName(vertices.select(F.col(vertex).alias("id")))
-        all_ids = ends.where(F.col("id").isNotNull()).distinct()
-        lonely = all_ids.join(labels.select("id"), "id", "left_anti")
+            ids = ids.unionByName(vertices.select(F.col(vertex).alias("id")))
+        if has_integer_ends(base):
+            ids = ids.where(F.col("id").isNotNull()).distinct()
+            keys = _star_forest(tables.store(_oriented(base, "src", "dst"), "cc-edges"), tables)
+            labels = ids.join(keys, ids["id"] == keys["v"], "left").select("id", F.coalesce("u", "id").alias("component"))
+        else:
+            numbers = number_vertices(ids, tables)
+            forest = _star_forest(tables.store(_oriented(numbered_edges(base, numbers), "src", "dst"), "cc-edges"), tables)
+            keys = forest.join(numbers.select(F.col("n").alias("u"), F.col("id").alias("key")), "u").select("v", "key")
+            labels = (numbers.join(keys, numbers["n"] == keys["v"], "left")
+                      .select("id", F.coalesce("key", "id").alias("component")))
         # written once: callers often use the labels twice (members and joins)
-        return materialize(labels.unionByName(lonely.select("id", F.col("id").alias("component"))), "cc-labels")
+        return materialize(labels, "cc-labels")

@@ -82,6 +82,25 @@ def test_two_bridged_stars_and_a_pair(spark):
     assert connected_components(empty).count() == 0
 
 
+def test_rounds_carry_numbers_of_open_components_only(spark, monkeypatch):
+    rounds, store = [], RunTables.store
+
+    def noted(self, df, name):
+        table = store(self, df, name)
+        if name == "cc-edges":
+            rounds.append((set(dict(table.dtypes).values()), table.count()))
+        return table
+
+    monkeypatch.setattr(RunTables, "store", noted)
+    pairs = [(f"a{i}", f"b{i}") for i in range(30)]
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(6)]
+    labels = connected_components(spark.createDataFrame(pairs + chain + [("d", "d"), ("e", None)], "src string, dst string"))
+    want = _union_find(pairs + chain, {v for e in pairs + chain for v in e} | {"d", "e"})
+    assert {r.id: r.component for r in labels.collect()} == want
+    assert rounds[0] == ({"bigint"}, 36)
+    assert len(rounds) > 1 and all(kinds == {"bigint"} and size <= 12 for kinds, size in rounds[1:])
+
+
 def test_hub_joins_are_split(spark):
     """With half of all edges on one hub, both joins of a round split the hub's partition."""
     wanted = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
