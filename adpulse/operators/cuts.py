@@ -12,6 +12,7 @@ below it tell how large they are.
 The number of rounds grows with the longest way from the best linked vertex,
 which is short where hubs merge many groups. Each round writes its level as a
 folder of one table, so plans stay small and a lost executor costs one round.
+Ids other than integers are numbered first, so that rounds move numbers.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.operators.graph import connected_components
+from adpulse.operators.graph import connected_components, edge_ends, has_integer_ends, number_vertices, numbered_edges
 from adpulse.session import RunTables, materialize, tune
 
 
@@ -87,9 +88,19 @@ def cut_vertices(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFr
     and ``largest_piece``. Direction, repeats, self-loops and edges with a NULL end change nothing.
     """
     spark = tune(edges.sparkSession)
+    edges = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
+    if not has_integer_ends(edges):
+        with RunTables(spark) as tables:
+            base = tables.store(edges, "cut-input")
+            numbers = number_vertices(edge_ends(base), tables)
+            found = cut_vertices(numbered_edges(base, numbers))
+            names = numbers.withColumnRenamed("id", "name")
+            for column in ("id", "component"):
+                found = found.join(names, found[column] == names["n"]).withColumn(column, F.col("name")).drop("n", "name")
+            return materialize(found, "cuts")
     with RunTables(spark) as tables:
-        plain = (edges.select(F.greatest(src, dst).alias("v"), F.least(src, dst).alias("u"))
-                 .where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst))).distinct())
+        plain = (edges.select(F.greatest("src", "dst").alias("v"), F.least("src", "dst").alias("u"))
+                 .where("src <> dst").distinct())
         e = tables.store(plain, "cut-edges")
         labels = connected_components(e, src="v", dst="u")
         arcs = e.select(F.col("v").alias("a"), F.col("u").alias("b"))

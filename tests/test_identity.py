@@ -177,6 +177,15 @@ def test_cores_equal_taking_each_id_out(spark):
     assert ops.giant_user_cores(events.where("size(ids) = 1")).isEmpty()
 
 
+def test_core_search_moves_numbers(spark, monkeypatch):
+    kinds, store = {}, RunTables.store
+    monkeypatch.setattr(RunTables, "store", lambda self, df, name: kinds.update({name: {t for _, t in df.dtypes}}) or store(self, df, name))
+    # made-up id sets for the test: b joins three others
+    events = spark.createDataFrame([(["b", x],) for x in "acd"], "ids array<string>")
+    assert [tuple(r) for r in ops.giant_user_cores(events).collect()] == [("b", "a", 4, 3, 1)]
+    assert kinds["cut-arcs"] == {"bigint"}
+
+
 def test_approx_reach_on_hand_rows(spark):
     # made-up events, some without any device id, for the test
     rows = [("1", "P", "C", "a", ""), ("2", "P", "C", "A", "m"), ("3", "P", "C", "", ""), ("4", "Q", "", "", ""),
