@@ -4,6 +4,9 @@ The id -> user table (``labels``) is carried from batch to batch. New events
 enter the component search as their own edges plus one link from each id seen
 before to its user's key. A user's other ids stay out of it, so a batch that
 touches a user of a million ids searches no more than the batch itself holds.
+
+A micro-batch of several days numbers all ids once, in their own order. The days
+then move numbers, and the stored users and changes get their ids back at the end.
 """
 
 from __future__ import annotations
@@ -12,15 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.operators.graph import connected_components
-from adpulse.operators.identity import identified_events, identity_edges
+from adpulse.operators.graph import connected_components, number_vertices
+from adpulse.operators.identity import identified_events
 from adpulse.schema import ANY_LOG_SCHEMA
 from adpulse.session import RunTables
 from adpulse.sources.logs import normalize_log
 from adpulse.streaming.snapshots import read_snapshot, write_snapshot
 
 LABELS = "id string, user_key string"
-CHANGES = "day string, old_key string, new_key string, users_merged bigint, ids_before bigint, ids_after bigint"
+NUMBERED_LABELS = "id bigint, user_key bigint"
+NUMBERED_CHANGES = "day string, old_key bigint, new_key bigint, users_merged bigint, ids_before bigint, ids_after bigint"
 
 
 def merge_users(labels: DataFrame, edges: DataFrame, tables: RunTables) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -59,6 +63,15 @@ def user_changes(labels: DataFrame, moves: DataFrame, added: DataFrame) -> DataF
             .select("old_key", "new_key", "users_merged", "ids_before", "ids_after"))
 
 
+def _translated(rows: DataFrame, lookup: DataFrame, source: str, target: str, *columns: str) -> DataFrame:
+    """``rows`` with the values of ``columns`` replaced: ``source`` of ``lookup`` by its ``target``."""
+    order = rows.columns
+    for column in columns:
+        found = lookup.select(F.col(source).alias(column), F.col(target).alias("__found"))
+        rows = rows.join(found, column).withColumn(column, F.col("__found")).drop("__found")
+    return rows.select(order)
+
+
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     """Add one micro-batch, day by day in ascending order, to the stored users and their audit table.
 
@@ -70,16 +83,23 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
     root = state_dir.rstrip("/")
     with RunTables(spark) as tables:
         dated = normalize_log(batch).withColumn("day", F.substring("requestdate", 1, 10))
-        events = tables.store(identified_events(dated, keep=("day",)), "events")
-        labels = (read_snapshot(spark, f"{root}/labels", batch_id - 1) if batch_id
+        pairs = F.transform("ids", lambda x: F.struct("day", F.col("primary_id").alias("src"), x.alias("dst")))
+        named = tables.store(identified_events(dated, keep=("day",)).select(F.inline(pairs)).distinct(), "day-edges")
+        stored = (read_snapshot(spark, f"{root}/labels", batch_id - 1) if batch_id
                   else spark.createDataFrame([], LABELS))
-        changes = spark.createDataFrame([], CHANGES)
-        for (day,) in events.select("day").distinct().orderBy("day").collect():
+        # an event's ids include its primary id, and a user's ids its key
+        numbers = number_vertices(stored.select("id").unionByName(named.select(F.col("dst").alias("id"))), tables)
+        edges = tables.store(_translated(named, numbers, "id", "n", "src", "dst"), "numbered-edges")
+        labels = (tables.store(_translated(stored, numbers, "id", "n", "id", "user_key"), "labels") if batch_id
+                  else spark.createDataFrame([], NUMBERED_LABELS))
+        changes = spark.createDataFrame([], NUMBERED_CHANGES)
+        for (day,) in edges.select("day").distinct().orderBy("day").collect():
             before = labels
-            merged, moves, added = merge_users(before, identity_edges(events.where(F.col("day") == day)), tables)
+            merged, moves, added = merge_users(before, edges.where(F.col("day") == day).select("src", "dst"), tables)
             labels = tables.store(merged, "labels")
             changes = changes.unionByName(user_changes(before, moves, added).select(F.lit(day).alias("day"), "*"))
-        write_snapshot(labels, f"{root}/labels", batch_id)
+        write_snapshot(_translated(labels, numbers, "n", "id", "id", "user_key"), f"{root}/labels", batch_id)
+        changes = _translated(tables.store(changes, "changes"), numbers, "n", "id", "old_key", "new_key")
         write_snapshot(changes, f"{root}/changes", batch_id)
 
 

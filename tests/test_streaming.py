@@ -112,3 +112,17 @@ def test_known_ids_of_a_user_stay_out_of_the_search(spark, monkeypatch):
         merged, _, _ = users.merge_users(labels, edges, tables)
         assert {(r.user_key, r["count"]) for r in merged.groupBy("user_key").count().collect()} == {("IM:A", 1001)}
     assert searched == [3]
+
+
+def test_days_of_a_batch_move_numbers(spark, tmp_out, monkeypatch):
+    kinds, store = {}, users.RunTables.store
+    monkeypatch.setattr(users.RunTables, "store",
+                        lambda self, df, name: kinds.update({name: {t for _, t in df.dtypes}}) or store(self, df, name))
+    # made-up device ids for the test: the second day links the users of the first
+    rows = [("2026-01-01", "a", ""), ("2026-01-01", "", "m"), ("2026-01-02", "a", "m")]
+    users.process_batch(spark.createDataFrame(rows, "requestdate string, imei string, mac string"), 0, tmp_out)
+    changes = spark.read.parquet(f"{tmp_out}/changes").select("day", "old_key", "new_key", "users_merged", "ids_before", "ids_after")
+    assert sorted(tuple(r) for r in changes.collect()) == [("2026-01-02", "IM:A", "IM:A", 2, 1, 2), ("2026-01-02", "MC:M", "IM:A", 2, 1, 2)]
+    labels = spark.read.parquet(f"{tmp_out}/labels").select("id", "user_key")
+    assert sorted(tuple(r) for r in labels.collect()) == [("IM:A", "IM:A"), ("MC:M", "IM:A")]
+    assert kinds["labels"] == kinds["moves"] == {"bigint"}
