@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.suffix_array import suffix_array
 from adpulse.llm.words import mix, slices
-from adpulse.session import RunTables, materialize
+from adpulse.session import materialize
 
 GRAM, WORD = 24, 8
 BLOCK_BYTES = 2 << 20
@@ -279,36 +279,38 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A null text is an empty one. Rows without an id count as later than all others; rows that share an id
     have the order of the table. Other columns are ignored.
+
+    The compressed texts are written under the checkpoint root. The search runs when the result is read,
+    so store a result that is used more than once.
     """
     if length <= GRAM:
         raise ValueError(f"length must be more than {GRAM}")
     spark = docs.sparkSession
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
-    with RunTables(spark) as tables:
-        blocks = tables.store(rows.mapInArrow(_pack, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "byte-blocks")
-        size = blocks.agg(F.sum("size")).first()[0] or 0
-        ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // RANGE_BYTES)
-
-        def ask(batches):
-            for _, block in _blocks(batches, length):
-                yield block.questions(ranges)
-
-        def stretch(batches):
-            for row, block in _blocks(batches, length):
-                yield block.stretches(row["totals"] or [], ranges)
-
-        def clean(batches):
-            for row, block in _blocks(batches, length):
-                yield block.cleaned(block.repeats(row["totals"] or [], row["found"] or []))
-
-        asked = blocks.mapInArrow(ask, "block long, hash_range int, anchors binary, counts binary")
-        totals = (asked.groupBy("hash_range").applyInArrow(_totals, "block long, hash_range int, totals binary")
-                  .groupBy("block").agg(F.collect_list(F.struct("hash_range", "totals")).alias("totals")))
-        known = tables.store(blocks.join(tables.store(totals, "anchor-totals"), "block", "left"), "known-blocks")
-        dealt = known.mapInArrow(stretch, "hash_range int, anchor long, stretch binary, at int, windows int, doc_id long, block long, place long")
-        found = (dealt.groupBy("hash_range").applyInArrow(_comparer(length), "block long, place long, windows int, repeats binary")
-                 .where(F.expr("instr(hex(repeats), '1') > 0"))
-                 .groupBy("block").agg(F.collect_list(F.struct("place", "windows", "repeats")).alias("found")))
-        cleaned = known.join(tables.store(found, "repeats"), "block", "left").mapInArrow(
-            clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-        return materialize(cleaned, "without-repeats")
+    blocks = materialize(rows.mapInArrow(_pack, _BLOCK).withColumn("block", F.monotonically_increasing_id()), "byte-blocks")
+    size = blocks.agg(F.sum("size")).first()[0] or 0
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + size // RANGE_BYTES)
+
+    def ask(batches):
+        for _, block in _blocks(batches, length):
+            yield block.questions(ranges)
+
+    def stretch(batches):
+        for row, block in _blocks(batches, length):
+            yield block.stretches(row["totals"] or [], ranges)
+
+    def clean(batches):
+        for row, block in _blocks(batches, length):
+            yield block.cleaned(block.repeats(row["totals"] or [], row["found"] or []))
+
+    asked = blocks.mapInArrow(ask, "block long, hash_range int, anchors binary, counts binary")
+    totals = (asked.groupBy("hash_range").applyInArrow(_totals, "block long, hash_range int, totals binary")
+              .groupBy("block").agg(F.collect_list(F.struct("hash_range", "totals")).alias("totals")))
+    # Both uses stand in one plan, so that the texts are shuffled once and not written a second time.
+    known = blocks.join(totals, "block", "left")
+    dealt = known.mapInArrow(stretch, "hash_range int, anchor long, stretch binary, at int, windows int, doc_id long, block long, place long")
+    found = (dealt.groupBy("hash_range").applyInArrow(_comparer(length), "block long, place long, windows int, repeats binary")
+             .where(F.expr("instr(hex(repeats), '1') > 0"))
+             .groupBy("block").agg(F.collect_list(F.struct("place", "windows", "repeats")).alias("found")))
+    return known.join(found, "block", "left").mapInArrow(
+        clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

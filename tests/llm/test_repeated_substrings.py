@@ -1,11 +1,13 @@
 """Removal of repeated byte strings against a brute-force version, and suffix arrays against sorting."""
 
+import os
 import random
 
 import pytest
 
 from adpulse.llm import repeated_substrings as rs
 from adpulse.llm.suffix_array import suffix_array
+from adpulse.session import checkpoint_root
 
 SCHEMA = "place long, text string, doc_id long, kept string"
 
@@ -50,6 +52,14 @@ def test_equals_brute_force(spark, monkeypatch, many):
     check(spark, passages(many), 40)
 
 
+def test_texts_are_written_once(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    docs = spark.createDataFrame([(0, "ab" * 90, 1, "x"), (0, "ab" * 90, 2, "x")], SCHEMA)
+    assert {r.n_removed for r in rs.remove_repeated_substrings(docs).collect()} == {80 + 98, 180}
+    assert [name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before] == ["byte-blocks"]
+
+
 def test_empty_table(spark):
     assert rs.remove_repeated_substrings(spark.createDataFrame([], SCHEMA)).count() == 0
 
