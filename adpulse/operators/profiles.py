@@ -1,8 +1,9 @@
 """User profiles: merged device ids with, per tag, the number of the user's events carrying it.
 
-Tags are counted per primary id first (an aggregate over the log), then the
-counts are attached to users through the id -> user table and added up per
-(user, tag). Only then is each user folded into one row.
+Events get their user first, through the id -> user table, and tags are counted
+per (user, tag) right away: an event crosses that join as one row of short columns,
+its tags would cross it as many. Counts that are kept per primary id, because users
+still change, are attached to users later. Only then is each user folded into one row.
 """
 
 from __future__ import annotations
@@ -10,11 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.functions.ids import has_device_id, primary_device_id
 from adpulse.operators.identity import user_of_primary
 
 
+def events_of_users(log: DataFrame, labels: DataFrame) -> DataFrame:
+    """The canonical ``log`` with each event's ``user_key``; events without a device id are left out."""
+    events = log.where(has_device_id()).withColumn("primary_id", primary_device_id())
+    return events.join(user_of_primary(labels), "primary_id").drop("primary_id")
+
+
 def user_tag_counts(primary_counts: DataFrame, labels: DataFrame) -> DataFrame:
-    """``user_key, tag, count`` from per-primary-id tag counts and the id -> user table."""
+    """``user_key, tag, count`` from per-primary-id tag counts and the id -> user table.
+
+    An id may have several counts of a tag, and ids missing in ``labels`` are left out.
+    """
     return (primary_counts.join(user_of_primary(labels), "primary_id")
             .groupBy("user_key", "tag").agg(F.sum("count").cast("bigint").alias("count")))
 

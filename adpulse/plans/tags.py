@@ -152,17 +152,20 @@ def event_tag_counts(spark: SparkSession, base: str) -> DataFrame:
     return _per_tag(spark, base, PROFILE_TAGGERS, names=app_dictionary(spark, base), stop=_stop(spark, base))
 
 
-def _primary_counts(spark: SparkSession, base: str, with_business: bool) -> DataFrame:
-    log = tables.log(spark, base).withColumn("primary_id", primary_device_id())
+def _counts_per(key: str, log: DataFrame, spark: SparkSession, base: str, with_business: bool) -> DataFrame:
     taggers = list(PROFILE_TAGGERS) + (["business"] if with_business else [])
     cells = _cells(spark, base) if with_business else None
-    return tag_counts(log, ["primary_id"], taggers, names=app_dictionary(spark, base),
-                      stop=_stop(spark, base), cells=cells)
+    return tag_counts(log, [key], taggers, names=app_dictionary(spark, base), stop=_stop(spark, base), cells=cells)
+
+
+def _user_counts(spark: SparkSession, base: str, labels: DataFrame, with_business: bool) -> DataFrame:
+    return _counts_per("user_key", prof.events_of_users(tables.log(spark, base), labels), spark, base, with_business)
 
 
 def primary_id_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Tag counts per primary device id (business tags included), without merging users."""
-    return _primary_counts(spark, base, with_business=True)
+    log = tables.log(spark, base).withColumn("primary_id", primary_device_id())
+    return _counts_per("primary_id", log, spark, base, with_business=True)
 
 
 def _labels(spark: SparkSession, base: str) -> DataFrame:
@@ -174,7 +177,7 @@ def user_tag_counts(spark: SparkSession, base: str, labels: DataFrame | None = N
 
     ``labels`` is the id -> user table, for callers that already have it.
     """
-    return prof.user_tag_counts(_primary_counts(spark, base, False), labels or _labels(spark, base))
+    return _user_counts(spark, base, labels or _labels(spark, base), with_business=False)
 
 
 def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
@@ -185,13 +188,13 @@ def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
 def user_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Per merged user: sorted ids and the tag -> event-count map."""
     labels = _labels(spark, base)
-    return prof.user_profiles(prof.user_tag_counts(_primary_counts(spark, base, False), labels), labels)
+    return prof.user_profiles(_user_counts(spark, base, labels, with_business=False), labels)
 
 
 def user_profiles_with_business(spark: SparkSession, base: str) -> DataFrame:
     """User profiles whose tags also include business districts of each event's cell."""
     labels = _labels(spark, base)
-    return prof.user_profiles(prof.user_tag_counts(_primary_counts(spark, base, True), labels), labels)
+    return prof.user_profiles(_user_counts(spark, base, labels, with_business=True), labels)
 
 
 def _users_sql() -> str:
@@ -226,7 +229,6 @@ def user_profiles_job(spark: SparkSession, log_path: str, dict_path: str, stop_p
     cells = dictionaries.kv_pairs(spark.read.parquet(store_path)) if store_path else None
     taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
     labels = identity.resolve_identities(identity.identified_events(log, keep=()))
-    counts = tag_counts(log.withColumn("primary_id", primary_device_id()), ["primary_id"], taggers,
-                        names=names, stop=stop, cells=cells)
-    profiles = prof.user_profiles(prof.user_tag_counts(counts, labels), labels)
+    counts = tag_counts(prof.events_of_users(log, labels), ["user_key"], taggers, names=names, stop=stop, cells=cells)
+    profiles = prof.user_profiles(counts, labels)
     sinks.write_profiles(profiles, out_path, fmt=fmt, mode=mode)

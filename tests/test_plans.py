@@ -1,5 +1,7 @@
 """Plan checks: no Python in the hot path, lookups broadcast after pre-aggregation."""
 
+import re
+
 from adpulse.plans import apps, geo, identity, ingest, reports, tags
 
 
@@ -29,3 +31,10 @@ def test_tags_counted_before_lookup(spark, sf_small):
     join_at = plan.index("BroadcastHashJoin")
     log_side = plan[join_at:].split("BroadcastExchange")[0]
     assert log_side.index("HashAggregate") < log_side.index("Generate")
+
+
+def test_user_tags_are_shuffled_once_they_have_their_user(spark, sf_small):
+    labels = spark.createDataFrame([("IM:1", "IM:1")], "id string, user_key string")
+    plan = _plan(tags.user_tag_counts(spark, sf_small, labels))
+    assert re.search(r"hashpartitioning\(user_key#\d+, tag#\d+", plan)
+    assert not re.search(r"hashpartitioning\(primary_id#\d+, tag#\d+", plan)
