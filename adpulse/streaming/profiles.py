@@ -32,16 +32,9 @@ from adpulse.streaming.snapshots import read_latest, read_snapshot, write_snapsh
 from adpulse.streaming.users import LABELS, merge_users
 
 
-def _counts_for(spark: SparkSession, root: str, batch_id: int, ids: DataFrame) -> DataFrame:
-    """Tag counts per primary id over all batches so far, for the given ids only.
-
-    Counts are stored as one delta table per batch; batches up to
-    ``batch_id`` are read and the rows of other ids are skipped before the sum.
-    """
-    deltas = spark.read.parquet(f"{root}/counts").where(F.col("batch") <= batch_id)
-    wanted = ids.select(F.col("id").alias("primary_id"))
-    return (deltas.join(wanted, "primary_id", "left_semi")
-            .groupBy("primary_id", "tag").agg(F.sum("count").cast("bigint").alias("count")))
+def _stored_counts(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    """The tag counts per primary id of every batch up to ``batch_id``, not yet added up."""
+    return spark.read.parquet(f"{root}/counts").where(F.col("batch") <= batch_id).drop("batch")
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFrame,
@@ -75,8 +68,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str, names: DataFr
             touched = moves.select(F.col("new_key").alias("user_key")).unionByName(added.select("user_key")).distinct()
             local = tables.store(read_snapshot(spark, f"{root}/labels", batch_id).join(touched, "user_key", "left_semi"),
                                  "touched-users")
-            counts = _counts_for(spark, root, batch_id, local)
-            rebuilt = prof.user_profiles(prof.user_tag_counts(counts, local), local)
+            # the counts are added up once, per user; other users' ids are not in ``local``
+            rebuilt = prof.user_profiles(prof.user_tag_counts(_stored_counts(spark, root, batch_id), local), local)
             if prev_profiles is not None:
                 stale = moves.select(F.col("old_key").alias("user_key"))
                 rebuilt = prev_profiles.join(stale, "user_key", "left_anti").unionByName(rebuilt)

@@ -2,7 +2,10 @@
 
 import re
 
+from adpulse.operators.profiles import user_tag_counts
 from adpulse.plans import apps, geo, identity, ingest, reports, tags
+from adpulse.streaming import profiles as live_profiles
+from adpulse.streaming.snapshots import write_snapshot
 
 
 def _plan(df):
@@ -38,3 +41,13 @@ def test_user_tags_are_shuffled_once_they_have_their_user(spark, sf_small):
     plan = _plan(tags.user_tag_counts(spark, sf_small, labels))
     assert re.search(r"hashpartitioning\(user_key#\d+, tag#\d+", plan)
     assert not re.search(r"hashpartitioning\(primary_id#\d+, tag#\d+", plan)
+
+
+def test_stored_counts_are_added_up_once(spark, tmp_out):
+    for batch, count in enumerate([2, 3, 100]):
+        counts = spark.createDataFrame([("IM:1", "T", count), ("IM:2", "T", count), ("IM:3", "T", 7)], "primary_id string, tag string, count long")
+        write_snapshot(counts, f"{tmp_out}/counts", batch)
+    labels = spark.createDataFrame([("IM:1", "IM:1"), ("IM:2", "IM:1")], "id string, user_key string")
+    got = user_tag_counts(live_profiles._stored_counts(spark, tmp_out, 1), labels)
+    assert [tuple(r) for r in got.collect()] == [("IM:1", "T", 10)]
+    assert not re.search(r"hashpartitioning\(primary_id#\d+, tag#\d+", _plan(got))
