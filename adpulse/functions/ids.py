@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from adpulse.schema import DEVICE_ID_COLUMNS
 
 
+def _each_id(value: Callable[[Column, Column], Column]) -> list[Column]:
+    """``value(id, kind)`` for each id column in priority order, NULL where it is empty; ``kind`` numbers the columns."""
+    return [F.when(F.col(c) != "", value(F.concat(F.lit(prefix), F.upper(F.col(c))), F.lit(kind)))
+            for kind, (c, prefix) in enumerate(DEVICE_ID_COLUMNS)]
+
+
 def device_ids() -> Column:
     """The event's non-empty device ids, upper-cased and prefixed, in priority order.
 
@@ -15,15 +23,40 @@ def device_ids() -> Column:
     appearing on the same event. The same id can appear twice if two columns
     hold it.
     """
-    items = [F.when(F.col(c) != "", F.concat(F.lit(prefix), F.upper(F.col(c))))
-             for c, prefix in DEVICE_ID_COLUMNS]
-    return F.array_compact(F.array(*items))
+    return F.array_compact(F.array(*_each_id(lambda name, _: name)))
 
 
 def primary_device_id() -> Column:
     """The event's first device id in priority order (NULL when it has none)."""
-    return F.coalesce(*[F.when(F.col(c) != "", F.concat(F.lit(prefix), F.upper(F.col(c))))
-                        for c, prefix in DEVICE_ID_COLUMNS])
+    return F.coalesce(*_each_id(lambda name, _: name))
+
+
+def device_ids_with_kind() -> Column:
+    """``device_ids`` as structs ``name, kind``."""
+    return F.array_compact(F.array(*_each_id(lambda name, kind: F.struct(name.alias("name"), kind.alias("kind")))))
+
+
+def id_number(name: Column, kind: Column, seed: int) -> Column:
+    """A number for a device id: a hash whose last four bits are the id's kind.
+
+    Two ids may share a number under one ``seed``; ``operators.identity.number_device_ids`` finds a seed without that.
+    """
+    return F.xxhash64(F.lit(seed), name).bitwiseAND(F.lit(-16).cast("bigint")).bitwiseOR(kind.cast("bigint"))
+
+
+def kind_of_number(number: Column) -> Column:
+    """The kind of the device id behind a number."""
+    return number.bitwiseAND(F.lit(15).cast("bigint")).cast("int")
+
+
+def device_numbers(seed: int) -> Column:
+    """``device_ids`` as numbers."""
+    return F.array_compact(F.array(*_each_id(lambda name, kind: id_number(name, kind, seed))))
+
+
+def primary_device_number(seed: int) -> Column:
+    """``primary_device_id`` as a number."""
+    return F.coalesce(*_each_id(lambda name, kind: id_number(name, kind, seed)))
 
 
 def has_device_id() -> Column:

@@ -12,9 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.ids import device_ids
+from adpulse.functions.ids import kind_of_number
 from adpulse.functions.metrics import WIN_SQL
-from adpulse.operators.identity import user_of_primary
+from adpulse.operators.identity import number_device_ids, user_of_primary
 from adpulse.session import materialize
 
 IMPRESSION_SQL = "(requestmode = 2 AND iseffective = 1)"
@@ -124,23 +124,36 @@ def audience_overlap(user_tags: DataFrame, labels: DataFrame, share: float = 0.0
                     F.expr("users_both * everyone / (users_a * users_b)").alias("lift")))
 
 
-def device_id_sharing(log: DataFrame) -> DataFrame:
+def id_sharing(events: DataFrame) -> DataFrame:
     """Per device id: its events, the other ids it occurs with, and the most of these of one kind.
 
-    Equal id sets are counted first; each then gives its pairs, at most the
-    square of the number of id columns. An id paired with itself carries its events.
+    ``events`` has ``ids`` as numbers, and so has the result. Equal id sets are
+    counted first; each then gives its pairs, at most the square of the number
+    of id columns, one for both directions. An id paired with itself carries its events.
     """
-    sets = (log.select(F.array_distinct(device_ids()).alias("ids")).where(F.size("ids") > 0)
-            .groupBy("ids").agg(F.count(F.lit(1)).alias("n")))
+    sets = events.select(F.array_distinct("ids").alias("ids")).groupBy("ids").agg(F.count(F.lit(1)).alias("n"))
     pairs = (sets.select("n", "ids", F.explode("ids").alias("id")).select("n", "id", F.explode("ids").alias("other"))
-             .groupBy("id", "other").agg(F.sum("n").alias("n")))
+             .where("id <= other").groupBy("id", "other").agg(F.sum("n").alias("n")))
+    both = pairs.select(F.expr("""inline(IF(id = other, array(struct(id, other, n)),
+                                            array(struct(id, other, n), struct(other AS id, id AS other, n))))"""))
     itself = F.col("id") == F.col("other")
-    kinds = (pairs.groupBy("id", F.substring_index("other", ":", 1).alias("kind"))
+    kinds = (both.groupBy("id", kind_of_number(F.col("other")).alias("kind"))
              .agg(F.max(F.when(itself, F.col("n"))).alias("events"), F.count_if(~itself).alias("linked")))
     return kinds.groupBy("id").agg(F.max("events").alias("events"), F.sum("linked").alias("linked_ids"),
                                    F.max("linked").alias("most_of_a_kind"))
 
 
+def name_shared_ids(sharing: DataFrame, names: DataFrame) -> DataFrame:
+    """``id_sharing`` with the device ids in place of their numbers."""
+    return sharing.join(names, "id").select(F.col("name").alias("id"), "events", "linked_ids", "most_of_a_kind")
+
+
+def device_id_sharing(log: DataFrame) -> DataFrame:
+    """``id_sharing`` of every device id of the canonical ``log``."""
+    ids = number_device_ids(log)
+    return name_shared_ids(id_sharing(ids.events(log)), ids.names)
+
+
 def win_price_quantiles(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Per ad platform and slot type: won auctions and their 10th, 50th and 90th percentile price.
 

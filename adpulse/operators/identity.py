@@ -10,21 +10,29 @@ report exists to spot that.
 Aggregations that need the user of an event are done per primary id first
 and only then joined with the id -> user table, so the join carries one
 row per distinct primary id instead of one per event.
+
+Reports that count users, or name them only at the end, work on numbers
+(``merged_users``): a device id is a long text that does not compress, and it
+would cross every shuffle with each event and each tag of its user.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.ids import device_ids
+from adpulse.functions.ids import device_ids, device_ids_with_kind, device_numbers, id_number, primary_device_number
 from adpulse.operators.cuts import cut_vertices
 from adpulse.operators.graph import connected_components
+from adpulse.session import materialize
 
 
-def identified_events(log: DataFrame, keep: tuple[str, ...] = ("sessionid",)) -> DataFrame:
-    """Events with at least one device id: ``keep`` columns, ``primary_id`` and ``ids``."""
-    with_ids = log.select(*[F.col(c) for c in keep], device_ids().alias("ids"))
+def identified_events(log: DataFrame, keep: tuple[str, ...] = ("sessionid",), ids: Column | None = None) -> DataFrame:
+    """Events with at least one device id: ``keep`` columns, ``primary_id`` and ``ids`` (texts unless given otherwise)."""
+    with_ids = log.select(*[F.col(c) for c in keep], (device_ids() if ids is None else ids).alias("ids"))
     return (with_ids.where(F.size("ids") > 0)
             .select(*keep, F.get(F.col("ids"), 0).alias("primary_id"), "ids"))
 
@@ -41,6 +49,48 @@ def resolve_identities(events: DataFrame) -> DataFrame:
     return labels.select("id", F.col("component").alias("user_key"))
 
 
+class NumberedIds(NamedTuple):
+    """The distinct device ids of a log, ``names`` (``id, name``), each with a number ``id`` of its own under ``seed``."""
+    names: DataFrame
+    seed: int
+
+    def events(self, log: DataFrame) -> DataFrame:
+        """``primary_id, ids`` of every identified event, as numbers."""
+        return identified_events(log, keep=(), ids=device_numbers(self.seed))
+
+    def primary_id(self) -> Column:
+        """The number of an event's primary id (NULL when it has none)."""
+        return primary_device_number(self.seed)
+
+
+def number_device_ids(log: DataFrame) -> NumberedIds:
+    """Give every device id of the canonical ``log`` a number; no two ids share one."""
+    names = log.select(F.inline(device_ids_with_kind())).distinct()
+    for seed in count():
+        numbered = materialize(names.select(id_number(F.col("name"), F.col("kind"), seed).alias("id"), "name"), "device-ids")
+        if numbered.groupBy("id").agg(F.count(F.lit(1)).alias("names")).where("names > 1").isEmpty():
+            return NumberedIds(numbered, seed)
+
+
+def merged_users(log: DataFrame) -> tuple[DataFrame, NumberedIds]:
+    """``resolve_identities`` in numbers, and the device ids behind them.
+
+    A ``user_key`` is the number of one of the user's ids, not of the smallest; ``user_names`` has that one.
+    """
+    ids = number_device_ids(log)
+    return resolve_identities(ids.events(log)), ids
+
+
+def named_ids(labels: DataFrame, names: DataFrame) -> DataFrame:
+    """``id, user_key`` with the device id in place of its number."""
+    return labels.join(names, "id").select(F.col("name").alias("id"), "user_key")
+
+
+def user_names(labels: DataFrame, names: DataFrame) -> DataFrame:
+    """``user_key, name``: the smallest device id of every user whose key is a number."""
+    return named_ids(labels, names).groupBy("user_key").agg(F.min("id").alias("name"))
+
+
 def user_of_primary(labels: DataFrame) -> DataFrame:
     """The id -> user table keyed for joining events by their primary id."""
     return labels.select(F.col("id").alias("primary_id"), "user_key")
@@ -120,3 +170,15 @@ def split_users(events: DataFrame, labels: DataFrame, placeholders: DataFrame) -
     real = labels.select("id").join(placeholders, "id", "left_anti")
     return (labels.join(connected_components(pairs, real), "id", "left")
             .select("id", F.col("user_key").alias("old_key"), F.col("component").alias("new_key")))
+
+
+def name_split_users(split: DataFrame, names: DataFrame) -> DataFrame:
+    """``split_users`` of numbers with device ids in their place, the smallest id of a user as its key."""
+    named = materialize(split.join(names, "id").select("name", "old_key", "new_key"), "split-users")
+    # a new user lies within one old user, so the old user's smallest id is the smallest of its parts'
+    parts = named.groupBy("old_key", "new_key").agg(F.min("name").alias("new_name"))
+    old = parts.groupBy("old_key").agg(F.min("new_name").alias("old_name"))
+    keys = parts.join(old, "old_key").select(F.col("old_key").alias("o"), F.col("new_key").alias("n"), "old_name", "new_name")
+    return (named.join(keys, (named["old_key"] == keys["o"]) & named["new_key"].eqNullSafe(keys["n"]))
+            .select(F.col("name").alias("id"), F.col("old_name").alias("old_key"),
+                    F.when(F.col("new_key").isNotNull(), F.col("new_name")).alias("new_key")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import device_ids_sql, has_device_id, primary_device_id
@@ -95,8 +95,9 @@ FROM k a JOIN k b ON a.user_key = b.user_key AND a.tag < b.tag GROUP BY a.tag, b
 """
 
 
-def _events(spark: SparkSession, base: str) -> DataFrame:
-    return tables.log(spark, base).where(has_device_id()).withColumn("primary_id", primary_device_id())
+def _events(spark: SparkSession, base: str, primary_id: Column | None = None) -> DataFrame:
+    primary_id = primary_device_id() if primary_id is None else primary_id
+    return tables.log(spark, base).where(has_device_id()).withColumn("primary_id", primary_id)
 
 
 def advertiser_frequency(spark: SparkSession, base: str) -> DataFrame:
@@ -163,9 +164,11 @@ def split_giant_users(spark: SparkSession, base: str, most: int = PLACEHOLDER_KI
     review, with their counts, in a table ``placeholder-ids-*`` in the checkpoint folder.
     """
     log = tables.log(spark, base)
-    placeholders = materialize(ops.device_id_sharing(log).where(F.col("most_of_a_kind") >= most), "placeholder-ids")
-    events = identity.identified_events(log, keep=())
-    return identity.split_users(events, identity.resolve_identities(events), placeholders.select("id"))
+    labels, ids = identity.merged_users(log)
+    events = ids.events(log)
+    placeholders = materialize(ops.id_sharing(events).where(F.col("most_of_a_kind") >= most), "placeholder-numbers")
+    materialize(ops.name_shared_ids(placeholders, ids.names), "placeholder-ids")
+    return identity.name_split_users(identity.split_users(events, labels, placeholders.select("id")), ids.names)
 
 
 def audience_overlap(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
