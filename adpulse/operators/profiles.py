@@ -8,16 +8,19 @@ still change, are attached to users later. Only then is each user folded into on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adpulse.functions.ids import has_device_id, primary_device_id
 from adpulse.operators.identity import user_of_primary
 
 
-def events_of_users(log: DataFrame, labels: DataFrame) -> DataFrame:
-    """The canonical ``log`` with each event's ``user_key``; events without a device id are left out."""
-    events = log.where(has_device_id()).withColumn("primary_id", primary_device_id())
+def events_of_users(log: DataFrame, labels: DataFrame, primary_id: Column | None = None) -> DataFrame:
+    """The canonical ``log`` with each event's ``user_key``; events without a device id are left out.
+
+    ``primary_id`` is the event's primary id as ``labels`` has it, where that is not its text.
+    """
+    events = log.where(has_device_id()).withColumn("primary_id", primary_device_id() if primary_id is None else primary_id)
     return events.join(user_of_primary(labels), "primary_id").drop("primary_id")
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.functions.geo import geohash_sql
@@ -152,16 +154,12 @@ def event_tag_counts(spark: SparkSession, base: str) -> DataFrame:
     return _per_tag(spark, base, PROFILE_TAGGERS, names=app_dictionary(spark, base), stop=_stop(spark, base))
 
 
-def _counts_per(key: str, log: DataFrame, spark: SparkSession, base: str, with_business: bool) -> DataFrame:
+def _counts_per(key: str, log: DataFrame, spark: SparkSession, base: str, with_business: bool = False) -> DataFrame:
     taggers = list(PROFILE_TAGGERS) + (["business"] if with_business else [])
     cells = _cells(spark, base) if with_business else None
     return tag_counts(log, [key], taggers, names=app_dictionary(spark, base), stop=_stop(spark, base), cells=cells)
 
 
-def _user_counts(spark: SparkSession, base: str, labels: DataFrame, with_business: bool) -> DataFrame:
-    return _counts_per("user_key", prof.events_of_users(tables.log(spark, base), labels), spark, base, with_business)
-
-
 def primary_id_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Tag counts per primary device id (business tags included), without merging users."""
     log = tables.log(spark, base).withColumn("primary_id", primary_device_id())
@@ -172,12 +170,14 @@ def _labels(spark: SparkSession, base: str) -> DataFrame:
     return identity.resolve_identities(identity.identified_events(tables.log(spark, base), keep=()))
 
 
-def user_tag_counts(spark: SparkSession, base: str, labels: DataFrame | None = None) -> DataFrame:
+def user_tag_counts(spark: SparkSession, base: str, labels: DataFrame | None = None, primary_id: Column | None = None) -> DataFrame:
     """One row per (user, tag) with the number of the user's events carrying it.
 
-    ``labels`` is the id -> user table, for callers that already have it.
+    ``labels`` is the id -> user table, for callers that already have it, and
+    ``primary_id`` an event's primary id as that table has it (its text by default).
     """
-    return _user_counts(spark, base, labels or _labels(spark, base), with_business=False)
+    events = prof.events_of_users(tables.log(spark, base), labels or _labels(spark, base), primary_id)
+    return _counts_per("user_key", events, spark, base)
 
 
 def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
@@ -185,16 +185,21 @@ def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
     return prof.audience_sizes(user_tag_counts(spark, base))
 
 
+def _profiles(log: DataFrame, count_tags: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    labels, ids = identity.merged_users(log)
+    counts = count_tags(prof.events_of_users(log, labels, ids.primary_id()))
+    found = prof.user_profiles(counts, identity.named_ids(labels, ids.names))
+    return found.withColumn("user_key", F.get("ids", F.lit(0)))
+
+
 def user_profiles(spark: SparkSession, base: str) -> DataFrame:
     """Per merged user: sorted ids and the tag -> event-count map."""
-    labels = _labels(spark, base)
-    return prof.user_profiles(_user_counts(spark, base, labels, with_business=False), labels)
+    return _profiles(tables.log(spark, base), lambda events: _counts_per("user_key", events, spark, base))
 
 
 def user_profiles_with_business(spark: SparkSession, base: str) -> DataFrame:
     """User profiles whose tags also include business districts of each event's cell."""
-    labels = _labels(spark, base)
-    return prof.user_profiles(_user_counts(spark, base, labels, with_business=True), labels)
+    return _profiles(tables.log(spark, base), lambda events: _counts_per("user_key", events, spark, base, with_business=True))
 
 
 def _users_sql() -> str:
@@ -228,7 +233,5 @@ def user_profiles_job(spark: SparkSession, log_path: str, dict_path: str, stop_p
     stop = dictionaries.read_stopwords(spark, stop_path)
     cells = dictionaries.kv_pairs(spark.read.parquet(store_path)) if store_path else None
     taggers = list(PROFILE_TAGGERS) + (["business"] if cells is not None else [])
-    labels = identity.resolve_identities(identity.identified_events(log, keep=()))
-    counts = tag_counts(prof.events_of_users(log, labels), ["user_key"], taggers, names=names, stop=stop, cells=cells)
-    profiles = prof.user_profiles(counts, labels)
+    profiles = _profiles(log, lambda events: tag_counts(events, ["user_key"], taggers, names=names, stop=stop, cells=cells))
     sinks.write_profiles(profiles, out_path, fmt=fmt, mode=mode)
