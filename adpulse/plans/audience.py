@@ -140,16 +140,17 @@ def lookalike_users(spark: SparkSession, base: str, advertiser: int | None = Non
 
     Without ``advertiser`` the one with the most clicks is taken (the smallest id among equals).
     """
-    events = _events(spark, base)
+    labels, ids = identity.merged_users(tables.log(spark, base))
+    events = _events(spark, base, ids.primary_id())
     if advertiser is None:
         clicks = events.where(ops.CLICK_SQL).groupBy("advertisersid").count()
         busiest = clicks.orderBy(F.desc("count"), "advertisersid").first()
         advertiser = busiest.advertisersid if busiest else None
-    labels = resolve_identities(spark, base)
     clickers = materialize(ops.clicking_users(events.where(F.col("advertisersid") == F.lit(advertiser)), labels), "clickers")
-    user_tags = materialize(user_tag_counts(spark, base, labels).select("user_key", "tag"), "user-tags")
-    found = ops.lookalike_users(user_tags, clickers, labels)
-    return found.select(F.lit(advertiser).cast("int").alias("advertisersid"), "*")
+    user_tags = materialize(user_tag_counts(spark, base, labels, ids.primary_id()).select("user_key", "tag"), "user-tags")
+    found = ops.lookalike_users(user_tags, clickers, labels).join(identity.user_names(labels, ids.names), "user_key")
+    return (found.select(F.lit(advertiser).cast("int").alias("advertisersid"), F.col("name").alias("user_key"), "score", "tags")
+            .orderBy(F.desc("score"), "user_key"))
 
 
 def device_id_sharing(spark: SparkSession, base: str) -> DataFrame:

@@ -28,6 +28,7 @@ def base(spark, tmp_path_factory):
 @pytest.mark.parametrize("query, column, want", [
     (audience.split_giant_users, "new_key", {"IM:A", "IM:C"}),
     (tags.user_profiles_with_business, "user_key", {"IM:A", "IM:C"}),
+    (audience.lookalike_users, "user_key", {"IM:A"}),
 ])
 def test_ids_are_merged_as_numbers(spark, base, monkeypatch, query, column, want):
     kinds, merge = set(), identity.connected_components
