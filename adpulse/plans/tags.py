@@ -182,7 +182,8 @@ def user_tag_counts(spark: SparkSession, base: str, labels: DataFrame | None = N
 
 def tag_audience_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Per tag: how many merged users carry it and the events behind it."""
-    return prof.audience_sizes(user_tag_counts(spark, base))
+    labels, ids = identity.merged_users(tables.log(spark, base))
+    return prof.audience_sizes(user_tag_counts(spark, base, labels, ids.primary_id()))
 
 
 def _profiles(log: DataFrame, count_tags: Callable[[DataFrame], DataFrame]) -> DataFrame:

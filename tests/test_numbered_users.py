@@ -30,6 +30,7 @@ def base(spark, tmp_path_factory):
     (tags.user_profiles_with_business, "user_key", {"IM:A", "IM:C"}),
     (audience.lookalike_users, "user_key", {"IM:A"}),
     (audience.audience_overlap, "users_both", {2}),
+    (tags.tag_audience_sizes, "users", {2}),
 ])
 def test_ids_are_merged_as_numbers(spark, base, monkeypatch, query, column, want):
     kinds, merge = set(), identity.connected_components
