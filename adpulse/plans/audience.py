@@ -130,9 +130,9 @@ def reach_over_any_days(spark: SparkSession, base: str) -> DataFrame:
 
 def clicker_tag_index(spark: SparkSession, base: str) -> DataFrame:
     """How much more common each profile tag is among people who click than among everyone."""
-    labels = resolve_identities(spark, base)
-    clickers = ops.clicking_users(_events(spark, base), labels)
-    return ops.clicker_tag_index(ops.tag_shares(user_tag_counts(spark, base, labels), clickers, labels))
+    labels, ids = identity.merged_users(tables.log(spark, base))
+    clickers = ops.clicking_users(_events(spark, base, ids.primary_id()), labels)
+    return ops.clicker_tag_index(ops.tag_shares(user_tag_counts(spark, base, labels, ids.primary_id()), clickers, labels))
 
 
 def lookalike_users(spark: SparkSession, base: str, advertiser: int | None = None) -> DataFrame:

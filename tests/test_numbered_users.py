@@ -31,6 +31,7 @@ def base(spark, tmp_path_factory):
     (audience.lookalike_users, "user_key", {"IM:A"}),
     (audience.audience_overlap, "users_both", {2}),
     (tags.tag_audience_sizes, "users", {2}),
+    (audience.clicker_tag_index, "clickers", {1}),
 ])
 def test_ids_are_merged_as_numbers(spark, base, monkeypatch, query, column, want):
     kinds, merge = set(), identity.connected_components
