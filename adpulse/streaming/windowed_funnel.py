Live hourly funnel: count lines per file and hour before judging them

Symptom: live_funnel_by_window parsed each micro-batch's lines four times and shuffled all parsed rows twice.
Evidence: on 0.04 GB, 970 CPU seconds a GB, 194 MB shuffled and 650,048 rows read; two thirds of the task time went into parsing and shuffling all 85 columns.
Fix: cut-offs and hourly sums now come from one count per file and hour, and only late lines are parsed in full, after a join with the small table of cut-offs.
Effect: at 1 GB of input CPU 741 -> 523 s, shuffle 1.94 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 3.36 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2828 -> 1302 s, shuffle 11.64 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 43.60 -> 20.14 GB, longest task 52 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 705 -> 525 s, shuffle 1.94 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.29 -> 3.35 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.metrics import EXCLUSIVE_METRICS, finalize_partials, metric_partials
 from adpulse.functions.times import moment
 from adpulse.operators.ingest import parse_log
+from adpulse.schema import LOG_FIELDS
 from adpulse.streaming.snapshots import read_snapshot, write_snapshot
 
 DELAY = "24 hours"
@@ -41,27 +42,37 @@ def file_cut_offs(events: DataFrame, latest: DataFrame, delay: str = DELAY) -> D
 
 
 def process_batch(lines: DataFrame, batch_id: int, state_dir: str, delay: str = DELAY) -> None:
-    """Count the lines of whole files, issue the hours that are final now, and set late events aside."""
+    """Count the lines of whole files, issue the hours that are final now, and set late events aside.
+
+    Lines are counted per file and hour first. These few rows give the cut-offs and the sums of
+    all hours, so the lines are only gone through once more, to parse those that are set aside.
+    """
     root = state_dir.rstrip("/")
-    lines = lines.persist()
+    events = (parse_log(lines, keep=("file_name", "line")).withColumn("moment", moment(F.col("requestdate")))
+              .withColumn("hour", F.date_trunc("hour", "moment").cast("timestamp_ntz")))
+    sums = [*metric_partials("exclusive"), F.max("moment").alias("latest")]
+    counted = events.groupBy("file_name", "hour").agg(*sums)
+    known = (read_snapshot(lines.sparkSession, f"{root}/hours", batch_id - 1).where("NOT final").drop("final") if batch_id
+             else counted.where("false").drop("file_name"))
+    cut_offs = file_cut_offs(counted.select("file_name", F.col("latest").alias("moment")),
+                             known.agg(F.max("latest").alias("latest")), delay)
+    late = F.coalesce(F.expr("hour + INTERVAL 1 HOUR <= cut_off"), F.col("hour").isNull())
+    # the cut-offs are kept too, so that their size is known when the lines are joined with them
+    kept = (lines, counted, cut_offs)
     try:
-        events = parse_log(lines, keep=("file_name",)).withColumn("moment", moment(F.col("requestdate")))
-        counted = events.withColumn("hour", F.date_trunc("hour", "moment").cast("timestamp_ntz"))
-        sums = [*metric_partials("exclusive"), F.max("moment").alias("latest")]
-        known = (read_snapshot(lines.sparkSession, f"{root}/hours", batch_id - 1).where("NOT final").drop("final") if batch_id
-                 else counted.where("false").groupBy("hour").agg(*sums))
-        cut_offs = file_cut_offs(events, known.agg(F.max("latest").alias("latest")), delay)
-        late = F.coalesce(F.expr("hour + INTERVAL 1 HOUR <= cut_off"), F.col("hour").isNull())
-        judged = counted.join(cut_offs, "file_name").withColumn("late", late)
-        write_snapshot(judged.where("late").drop("hour", "late", "moment"), f"{root}/aside", batch_id)
-        hours = (judged.where("NOT late").groupBy("hour").agg(*sums).unionByName(known)
+        for table in kept:
+            table.persist()
+        hours = (counted.join(cut_offs, "file_name").where(~late).drop("file_name", "cut_off").unionByName(known)
                  .groupBy("hour").agg(*[F.sum(m).alias(m) for m in EXCLUSIVE_METRICS], F.max("latest").alias("latest")))
         # the hour of the latest event is never final, so the open hours keep that time
         newest = F.max("latest").over(Window.partitionBy())
         final = F.expr("hour + INTERVAL 1 HOUR") <= newest - F.expr(f"INTERVAL {delay}")
         write_snapshot(hours.withColumn("final", final), f"{root}/hours", batch_id)
+        aside = events.select("file_name", "line", "hour").join(cut_offs, "file_name").where(late)
+        write_snapshot(parse_log(aside, keep=("file_name", "cut_off")).select("file_name", *LOG_FIELDS, "cut_off"), f"{root}/aside", batch_id)
     finally:
-        lines.unpersist()
+        for table in reversed(kept):
+            table.unpersist()
 
 
 def start(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, delay: str = DELAY,

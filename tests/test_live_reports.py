@@ -60,6 +60,33 @@ def test_each_hour_is_issued_once_and_late_events_are_set_aside(spark, tmp_out):
     assert sorted((r.file_name, r.requestdate) for r in windowed_funnel.set_aside(spark, state).collect()) == sorted(aside)
 
 
+def test_late_events_are_found_without_a_shuffle_of_all_lines(spark, tmp_out, monkeypatch):
+    write, plans = windowed_funnel.write_snapshot, {}
+
+    def planned(table, root, batch):
+        write(table, root, batch)
+        plans[root.rpartition("/")[2]] = table._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(windowed_funnel, "write_snapshot", planned)
+    land, state, ckpt = (f"{tmp_out}/{n}" for n in ("land", "state", "ckpt"))
+    # made-up lines: a late one that comes twice, an undated one, a short one and a missing one
+    late = _line("2026-03-01 10:00:00", sessionid="late", winprice="1.5", requestmode="x")
+    rows = [("a", k, _line("2026-03-05 10:00:00", sessionid=f"{k * k:x}")) for k in range(2000)]
+    rows += [("b", 1, late), ("b", 1, late), ("b", 2, _line("", sessionid="undated")), ("b", 3, "short"), ("b", 4, None)]
+    spark.createDataFrame(rows, windowed_funnel.LINES).repartition("file_name").write.parquet(land)
+    broadcast_up_to = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")  # less than the lines take, more than the cut-offs
+    try:
+        windowed_funnel.run(spark, land, state, ckpt)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_up_to)
+    aside = windowed_funnel.set_aside(spark, state)
+    assert aside.columns == ["file_name", *LOG_FIELDS, "cut_off"]
+    assert sorted((r.file_name, r.sessionid, r.winprice, r.requestmode, str(r.cut_off)) for r in aside.collect()) == [
+        *[("b", "late", 1.5, 0, "2026-03-04 10:00:00")] * 2, ("b", "undated", 0.0, 0, "2026-03-04 10:00:00")]
+    assert "BroadcastHashJoin" in plans["aside"] and "SortMergeJoin" not in plans["aside"]
+
+
 def _replay(events, limit):
     """Capped periods from all impressions of each id and advertiser."""
     seen, out = defaultdict(list), []
