Benchmark search: look for long repetitions only in texts that may have them

Symptom: op9_benchmark_decontamination spent over a third of its search comparing every text with itself at 16 distances, to find rulers and rows of dots.
Evidence: a profile over 8,000 documents; 451 CPU seconds a GB on 0.10 GB.
Fix: a repetition long enough to matter covers one of a few places in the text, so only texts that repeat themselves at such a place are compared in full.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 552 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3920 -> 2452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 97 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 264 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -63,13 +63,21 @@ def _runs(letters: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def may_repeat(text: str, reach: int) -> bool:
+    """False if ``without_middles`` has nothing to leave out.
+
+    What it shortens is so long that it covers one of the places looked at here, where its characters come again at once.
+    """
+    return any(text.find(text[k:k + LONGEST_PERIOD], k + 1, k + 2 * LONGEST_PERIOD) >= 0 for k in range(0, len(text), 2 * reach))
+
+
 def without_middles(text: str, reach: int) -> tuple[str, list[tuple[int, int]]]:
     """``text`` without the middles of long stretches that repeat up to ``LONGEST_PERIOD`` characters.
 
     ``reach`` characters stay at either end, with a mark between them that no passage holds. Also returns where the
     marks are, and how many characters each stands for.
     """
-    if len(text) <= 2 * reach + 2 * LONGEST_PERIOD:
+    if len(text) <= 2 * reach + 2 * LONGEST_PERIOD or not may_repeat(text, reach):
         return text, []
     letters = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
     middles, done = [], 0

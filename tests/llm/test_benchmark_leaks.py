@@ -79,6 +79,27 @@ def test_repetitive_texts_equal_a_full_search():
         assert found == {i for i, t, e in zip(passages.ids, passages.texts, passages.edits) if edit_distance_inside(t, text) <= e}
 
 
+def test_only_texts_that_may_repeat_are_searched_for_long_repetitions(monkeypatch):
+    rnd, reach = random.Random(8), 40
+    prose = " ".join("".join(rnd.choice("abdeghinorst") for _ in range(rnd.randrange(2, 9))) for _ in range(300))
+    assert not bl.may_repeat(prose, reach)
+    texts = []
+    for period in range(1, bl.LONGEST_PERIOD + 1):
+        # just long enough to be cut, at any place
+        ruler = ("".join(map(chr, range(0x61, 0x61 + period))) * 200)[:2 * reach + 2 * bl.LONGEST_PERIOD + period]
+        texts += [prose[:k] + ruler + prose[k:] for k in range(0, 2 * reach, 7)]
+    found = [bl.without_middles(t, reach) for t in texts]
+    monkeypatch.setattr(bl, "may_repeat", lambda *_: True)
+    assert found == [bl.without_middles(t, reach) for t in texts] and any(marks for _, marks in found)
+
+
+def test_repeated_rows_are_found_repeatedly(spark):
+    # made-up sentences
+    items = spark.createDataFrame([(1, "name three rivers of asia")] * 2, "item_id long, text string")
+    docs = spark.createDataFrame([(5, "name three rivers off asia")] * 2 + [(6, None)], "doc_id long, text string")
+    assert [(r.doc_id, r.item_id, r.edits) for r in bl.find_benchmark_passages(docs, items).collect()] == [(5, 1, 1)] * 4
+
+
 def test_places_after_a_long_ruler_and_its_cost():
     passages = bl.Passages([(1, "-" * 150 + " the title under the ruler"), (2, "name three rivers of asia")])
     text = "-" * 1_000_000 + " the title under the ruler. name three rivers of asia"
