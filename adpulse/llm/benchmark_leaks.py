Benchmark search: align passages with fewer array operations

Symptom: aligning candidate places took a fifth of the search in op9_benchmark_decontamination, with about ten small array operations for each character of a passage.
Evidence: a profile over 8,000 documents; 389 CPU seconds a GB on 0.10 GB, 332 in an earlier run.
Fix: the table row is kept less the number of its diagonal, which saves converting it back and forth at each character.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 552 -> 371 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3920 -> 2452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 97 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 264 -> 244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -158,12 +158,15 @@ def align(passage: str, text: str, first: int, width: int) -> tuple[int, int]:
     part = np.zeros(len(passage) + width, np.uint32)
     inside = np.frombuffer(text[low:max(0, first + len(part))].encode("utf-32-le", "replace"), np.uint32)
     part[low - first:low - first + len(inside)] = inside
-    rising = np.arange(width + 1)
-    row = np.zeros(width + 1, np.int64)
-    for k, letter in enumerate(letters):
-        new = row + (np.append(part[k:k + width], 0)[:width + 1] != letter)
-        new[:-1] = np.minimum(new[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(new - rising) + rising
+    # edits up to each diagonal less its number, so that skipping characters of the text costs nothing
+    row = -np.arange(width + 1)
+    for k, letter in enumerate(letters.tolist()):
+        new = row.copy()
+        new[:-1] += part[k:k + width] != letter
+        new[-1] += letter != 0
+        np.minimum(new[:-1], row[1:] + 2, out=new[:-1])
+        row = np.minimum.accumulate(new)
+    row = row + np.arange(width + 1)
     best = int(row.argmin())
     return int(row[best]), max(0, first + best)
 

@@ -67,6 +67,15 @@ def edit_distance_inside(passage, text):
     return min(row)
 
 
+def test_alignment_equals_a_full_table():
+    rnd = random.Random(9)
+    word = lambda n: "".join(rnd.choice("ab c") for _ in range(n))
+    for _ in range(200):
+        passage, text = word(rnd.randint(10, 30)), word(rnd.randint(0, 80))
+        edits, _ = bl.align(passage, text, -len(passage), len(passage) + len(text))
+        assert edits == edit_distance_inside(passage, text)
+
+
 def test_repetitive_texts_equal_a_full_search():
     rnd = random.Random(7)
     items = [(k, rnd.choice(["-", "- ", "+--"]) * rnd.randint(10, 30) + " what follows the ruler " + "." * rnd.randint(0, 40)) for k in range(8)]
